@@ -14,51 +14,56 @@ def _c(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decode_labels(c: str | Column, labels: Mapping, fallback: Column | None = None) -> Column:
-    """Map a code to its label; ``fallback`` (default null) for codes not listed."""
-    pairs = []
-    for key, value in labels.items():
-        pairs += [F.lit(key), F.lit(value)]
-    looked_up = F.try_element_at(F.create_map(*pairs), _c(c))
-    return looked_up if fallback is None else F.coalesce(looked_up, fallback)
-
-
-def classify(c: str | Column, rules: Sequence[tuple[str, Iterable[str]]], default: str) -> Column:
-    """First rule with a LIKE pattern found anywhere in the lower-cased text wins."""
-    text = F.lower(_c(c))
-    expr = None
+def _lit(value) -> str:
+    """A Python value as a SQL literal."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
+
+
+def decode_labels(c: str, labels: Mapping, fallback: str | None = None) -> Column:
+    """Map a code column to its label; ``fallback`` (a SQL expression) for codes not listed."""
+    cases = " ".join(f"WHEN {_lit(k)} THEN {_lit(v)}" for k, v in labels.items())
+    return F.expr(f"CASE {c} {cases} ELSE {fallback or 'NULL'} END")
+
+
+def classify(c: str, rules: Sequence[tuple[str, Iterable[str]]], default: str) -> Column:
+    """First rule with a LIKE pattern found anywhere in the lower-cased text wins.
+
+    ``c`` is a column name or SQL expression; null text gets ``default``.
+    """
+    text = f"lower({c})"
+    cases = []
     for label, patterns in rules:
-        cond = None
-        for pattern in patterns:
-            hit = text.like(f"%{pattern}%")
-            cond = hit if cond is None else (cond | hit)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.coalesce(expr.otherwise(F.lit(default)), F.lit(default))
+        cond = " OR ".join(f"{text} LIKE {_lit('%' + p + '%')}" for p in patterns)
+        cases.append(f"WHEN {cond} THEN {_lit(label)}")
+    return F.expr(f"CASE {' '.join(cases)} ELSE {_lit(default)} END")
 
 
-def job_type(position_name: str | Column) -> Column:
+def job_type(position_name: str) -> Column:
     """``COCINA``, ``SERVICIO`` or ``OTROS`` from a position name (null gives ``OTROS``)."""
     return classify(position_name, JOB_TYPE_RULES, JOB_TYPE_DEFAULT)
 
 
-def bucketize(c: str | Column, bounds: Sequence[tuple[int | None, str]],
+def bucketize(c: str, bounds: Sequence[tuple[int | None, str]],
               null_label: str | None = None) -> Column:
     """Label of the first bucket whose inclusive upper bound holds the value.
 
     A bound of ``None`` closes the list. A null value gets ``null_label``, or
     the last label when that is not given.
     """
-    value = _c(c)
-    expr = None
+    cases = []
     last = None
     for bound, label in bounds:
         last = label
         if bound is None:
             break
-        cond = value <= F.lit(bound)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return F.when(value.isNull(), F.lit(null_label if null_label is not None else last)) \
-        .otherwise(expr.otherwise(F.lit(last)))
+        cases.append(f"WHEN {c} <= {bound} THEN {_lit(label)}")
+    null = null_label if null_label is not None else last
+    return F.expr(f"CASE WHEN {c} IS NULL THEN {_lit(null)} {' '.join(cases)} "
+                  f"ELSE {_lit(last)} END")
 
 
 def digits(c: str | Column) -> Column:

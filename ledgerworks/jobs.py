@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerworks.plans import payroll
+from ledgerworks.plans import payroll, reports, workforce
+from ledgerworks.session import new_work_dir
 from ledgerworks.sources.tables import Sources
 
 
@@ -51,3 +52,117 @@ def cost_by_center(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_center_summary(spark: SparkSession, root: str) -> DataFrame:
     return payroll.cost_center_summary(_src(spark, root))
+
+
+# ----------------------------------------------------------------- workforce
+
+def roster(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.roster(_src(spark, root))
+
+
+def job_types(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.job_types(_src(spark, root))
+
+
+def infer_terminations(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.infer_terminations(_src(spark, root))
+
+
+def infer_hires(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.infer_hires(_src(spark, root))
+
+
+def active_roster(spark: SparkSession, root: str, period: str = "202605") -> DataFrame:
+    return workforce.active_roster(_src(spark, root), period)
+
+
+def latest_complete_period(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.latest_complete_period(_src(spark, root))
+
+
+def current_active_roster(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.current_active_roster(_src(spark, root))
+
+
+def stable_headcount(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.stable_headcount(_src(spark, root))
+
+
+def headcount_by_center(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.headcount_by_center(_src(spark, root))
+
+
+def approx_headcount_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.approx_headcount_by_period(_src(spark, root))
+
+
+def employees_without_center(spark: SparkSession, root: str, period_from: str = "202604",
+                             period_to: str = "202605") -> DataFrame:
+    """The list, also written as a fully quoted CSV file below the work folder."""
+    from ledgerworks.sources.sinks import export_csv
+    df = workforce.employees_without_center(_src(spark, root), period_from, period_to)
+    export_csv(df, new_work_dir(spark, "employees_without_center"))
+    return df
+
+
+# ----------------------------------------------------------------- reports
+
+def headcount_fact(spark: SparkSession, root: str) -> DataFrame:
+    return reports.headcount_fact(_src(spark, root))
+
+
+def cost_fact(spark: SparkSession, root: str) -> DataFrame:
+    return reports.cost_fact(_src(spark, root))
+
+
+def movements_by_period(spark: SparkSession, root: str) -> DataFrame:
+    return reports.movements_by_period(_src(spark, root))
+
+
+def movement_detail(spark: SparkSession, root: str) -> DataFrame:
+    return reports.movement_detail(_src(spark, root))
+
+
+def payroll_trends(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payroll_trends(_src(spark, root))
+
+
+def payroll_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payroll_kpis(_src(spark, root))
+
+
+def turnover_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return reports.turnover_monthly(_src(spark, root))
+
+
+def turnover_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    return reports.turnover_by_tenant(_src(spark, root))
+
+
+def termination_reasons(spark: SparkSession, root: str) -> DataFrame:
+    return reports.termination_reasons(_src(spark, root))
+
+
+def turnover_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.turnover_kpis(_src(spark, root))
+
+
+def active_breakdowns(spark: SparkSession, root: str) -> DataFrame:
+    return reports.active_breakdowns(_src(spark, root))
+
+
+def active_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.active_matrix(_src(spark, root))
+
+
+def active_employee_cost(spark: SparkSession, root: str) -> DataFrame:
+    return reports.active_employee_cost(_src(spark, root))
+
+
+def report_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    return reports.report_dimensions(_src(spark, root))
+
+
+def payroll_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard document; per-person sections are written below the work folder."""
+    return reports.payroll_snapshot(_src(spark, root), new_work_dir(spark, "payroll_snapshot"))

@@ -5,8 +5,9 @@ must count once) in a single shuffle keyed on company and employee; every
 later join and aggregation in this module is keyed on company and employee
 (plus run or period), so Spark reuses that partitioning instead of shuffling
 the lines again. Runs, items, cost centres and declarations are small catalogs
-and are broadcast after a row-count check. Per-period totals (one row per
-company and month) are broadcast back to the employee rows.
+that Spark broadcasts after checking their size. Per-period totals have one row
+per company and month, a size bounded by the calendar, and are broadcast back
+to the employee rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks import config as C
 from ledgerworks.functions.money import cents, div_round, from_units, share_of_pool
-from ledgerworks.functions.periods import (period_end, period_from_parts, shift_period)
+from ledgerworks.functions.periods import period_end
 from ledgerworks.operators.asof import asof_intervals, asof_join
 from ledgerworks.operators.core import pivot_sum, unpivot_nonzero
 from ledgerworks.sources.tables import Sources
@@ -26,17 +27,13 @@ MONEY = "decimal(18,2)"
 
 # --------------------------------------------------------------------------- runs
 
-def _month_rule(comment: Column) -> Column:
+def _month_rule(comment: str) -> Column:
     """Month number read from a comment: first matching rule, not first position."""
-    text = F.lower(comment)
-    expr = None
-    for name, month in C.MONTH_NAMES_FULL:
-        cond = F.locate(name, text) > 0
-        expr = F.when(cond, F.lit(month)) if expr is None else expr.when(cond, F.lit(month))
-    for name, month in C.MONTH_NAMES_SHORT:
-        cond = text.rlike(f"{name}({C.MONTH_SHORT_FOLLOWERS}|$)")
-        expr = expr.when(cond, F.lit(month))
-    return expr
+    text = f"lower({comment})"
+    cases = [f"WHEN instr({text}, '{name}') > 0 THEN {month}" for name, month in C.MONTH_NAMES_FULL]
+    cases += [f"WHEN {text} RLIKE '{name}({C.MONTH_SHORT_FOLLOWERS}|$)' THEN {month}"
+              for name, month in C.MONTH_NAMES_SHORT]
+    return F.expr("CASE " + " ".join(cases) + " END")
 
 
 def economic_period(src: Sources) -> DataFrame:
@@ -51,35 +48,34 @@ def economic_period(src: Sources) -> DataFrame:
     """
     def build() -> DataFrame:
         runs = src.table("pay_runs")
-        comment = F.col("comentario")
-        year = F.regexp_substr(comment, F.lit("20[0-9][0-9]")).cast("int")
-        month = _month_rule(comment)
-        is_final = F.coalesce(F.locate("final", F.lower(comment)) > 0, F.lit(False))
+        year = F.expr("CAST(regexp_substr(comentario, '20[0-9][0-9]') AS INT)")
+        month = _month_rule("comentario")
+        is_final = F.expr("coalesce(instr(lower(comentario), 'final') > 0, false)")
         parsed = runs.select(
             "empresa", F.col("codigo").alias("run_id"), F.col("periodo").alias("period"),
             F.col("clase").alias("run_class"), F.col("comentario").alias("comment"),
             year.alias("parsed_year"), month.alias("parsed_month"), is_final.alias("_final"))
-        econ = (F.when(F.col("_final") & F.col("parsed_year").isNotNull()
-                       & F.col("parsed_month").isNotNull(),
-                       period_from_parts("parsed_year", "parsed_month"))
-                .when(F.col("run_class") == C.RUN_CLASS_FINAL, shift_period("period", -1))
-                .otherwise(F.col("period")))
-        return (parsed.withColumn("economic_period", econ)
-                .withColumn("shifted", (F.col("economic_period") != F.col("period"))
-                            | F.coalesce(F.col("run_class") == C.RUN_CLASS_FINAL, F.lit(False)))
+        econ = F.expr(
+            "CASE WHEN _final AND parsed_year IS NOT NULL AND parsed_month IS NOT NULL "
+            "THEN format_string('%04d%02d', parsed_year, parsed_month) "
+            f"WHEN run_class = {C.RUN_CLASS_FINAL} "
+            "THEN date_format(add_months(to_date(period, 'yyyyMM'), -1), 'yyyyMM') "
+            "ELSE period END")
+        shifted = F.expr(f"economic_period <> period OR coalesce(run_class = {C.RUN_CLASS_FINAL}, false)")
+        return (parsed.withColumns({"economic_period": econ})
+                .withColumns({"shifted": shifted})
                 .drop("_final"))
     return src.memo("economic_period", build)
 
 
 def runs(src: Sources) -> DataFrame:
-    """Pay runs with their economic period, broadcast (a small, fixed catalog)."""
+    """Pay runs with their economic period (a small catalog)."""
     def build() -> DataFrame:
-        base = src.table("pay_runs").select(
-            "empresa", F.col("codigo").alias("run_id"), F.col("periodo").alias("period"),
-            F.col("clase").alias("run_class"), F.col("cierre").alias("closing_date"),
-            F.col("fechapago").alias("pay_date"))
+        base = src.table("pay_runs").selectExpr(
+            "empresa", "codigo AS run_id", "periodo AS period", "clase AS run_class",
+            "cierre AS closing_date", "fechapago AS pay_date")
         econ = economic_period(src).select("run_id", "economic_period")
-        return src.broadcast_if_small(base.join(econ, "run_id"), "runs")
+        return base.join(econ, "run_id")
     return src.memo("runs", build)
 
 
@@ -95,26 +91,24 @@ def lines(src: Sources) -> DataFrame:
 
 def employees(src: Sources) -> DataFrame:
     """Employee records keyed by company and id."""
-    return src.memo("employees", lambda: src.table("employees").select(
-        "empresa", F.col("codigo").alias("employee_id"), F.col("nombre").alias("employee_name"),
-        "cuil", "fchantig", "sexo", "sindicato"))
+    return src.memo("employees", lambda: src.table("employees").selectExpr(
+        "empresa", "codigo AS employee_id", "nombre AS employee_name", "cuil", "fchantig",
+        "sexo", "sindicato"))
 
 
 def items(src: Sources) -> DataFrame:
-    """Pay-item catalog (shared by all companies), broadcast."""
-    return src.memo("items", lambda: src.broadcast_if_small(src.table("pay_items").select(
-        F.col("codigo").alias("item_id"), F.col("nombre").alias("item_name"),
-        F.col("clase1").alias("item_class1"), F.col("categoria").alias("category"),
-        F.col("nombrenormalizado").alias("item_norm")), "items"))
+    """Pay-item catalog, shared by all companies."""
+    return src.memo("items", lambda: src.table("pay_items").selectExpr(
+        "codigo AS item_id", "nombre AS item_name", "clase1 AS item_class1",
+        "categoria AS category", "nombrenormalizado AS item_norm"))
 
 
 def run_lines(src: Sources) -> DataFrame:
     """De-duplicated lines of existing runs, with run facts and the item's class and category."""
     def build() -> DataFrame:
-        ln = lines(src).select("empresa", F.col("liquidac").alias("run_id"),
-                               F.col("empleado").alias("employee_id"),
-                               F.col("concepto").alias("item_id"), "cantidad", "vunitario",
-                               F.col("valortotal").alias("amount"))
+        ln = lines(src).selectExpr("empresa", "liquidac AS run_id", "empleado AS employee_id",
+                                   "concepto AS item_id", "cantidad", "vunitario",
+                                   "valortotal AS amount")
         r = runs(src)
         it = items(src)
         return (ln.join(r, ["empresa", "run_id"], "inner")
@@ -126,9 +120,7 @@ def run_lines(src: Sources) -> DataFrame:
 
 def _center_catalog(src: Sources) -> DataFrame:
     cat = src.table("cost_centers").dropDuplicates(["empresa", "codigo"])
-    return src.broadcast_if_small(cat.select(
-        "empresa", F.col("codigo").alias("code"), F.col("nombre").alias("name"),
-        F.lit(True).alias("_in_catalog")), "cost_centers")
+    return cat.selectExpr("empresa", "codigo AS code", "nombre AS name", "true AS _in_catalog")
 
 
 def paid_months(src: Sources) -> DataFrame:
@@ -144,9 +136,8 @@ def centers_in_force(src: Sources) -> DataFrame:
     code drops out and no older assignment takes its place.
     """
     def build() -> DataFrame:
-        hist = src.table("center_history").select(
-            "empresa", F.col("empleado").alias("employee_id"), F.col("ctrocosto").alias("code"),
-            "fecha")
+        hist = src.table("center_history").selectExpr(
+            "empresa", "empleado AS employee_id", "ctrocosto AS code", "fecha")
         intervals = asof_intervals(hist, ["empresa", "employee_id"], "fecha", ["code"],
                                    out="codes")
         probe = paid_months(src).withColumn("month_end", period_end("period"))

@@ -3,7 +3,13 @@
 :class:`Sources` gives every job the same view of the inputs: declared columns
 only, company ids trimmed and upper-cased (the ERP writes ``EMPR0002`` and
 ``Empr0002`` for the same company), and small dimension tables broadcast only
-after their row count has been checked.
+to joins by Spark's planner, which checks their size first.
+
+Broadcast decisions are left to Spark: at planning time from file sizes
+(``spark.sql.autoBroadcastJoinThreshold``) and at run time from the measured
+size of each shuffle stage (adaptive execution). A table that grows past the
+threshold is joined by sort-merge instead, so nothing unbounded is ever forced
+into executor memory.
 """
 
 from __future__ import annotations
@@ -15,13 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerworks.schemas import SCHEMAS
 
-# Dimension tables at or under this many rows are broadcast to joins; bigger ones
-# are left to the planner (sort-merge or a runtime broadcast by the adaptive planner).
-BROADCAST_MAX_ROWS = 2_000_000
-
-# Tables that stay small whatever the data volume (catalogs and per-period totals).
-DIMENSIONS = ("pay_runs", "pay_items", "cost_centers", "declarations")
-
 
 def company(c: str | Column = "empresa") -> Column:
     """Company id as compared everywhere: trimmed and upper-cased."""
@@ -38,14 +37,11 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: Mapping[str, DataFrame] | None = None,
-                 broadcast_max_rows: int = BROADCAST_MAX_ROWS):
+                 frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
         self._memo: dict[str, DataFrame] = {}
-        self._counts: dict[str, int] = {}
-        self.broadcast_max_rows = broadcast_max_rows
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -53,22 +49,25 @@ class Sources:
         return f"{self.root}/{name}.parquet"
 
     def raw(self, name: str) -> DataFrame:
-        """The table as stored, restricted to its declared columns."""
+        """The table as stored, read with its declared schema.
+
+        Passing the schema skips footer inference; a column a stored copy lacks
+        reads as null.
+        """
+        schema = SCHEMAS.get(name)
         if name in self._frames:
             df = self._frames[name]
-        else:
-            df = self.spark.read.parquet(self.path(name))
-        schema = SCHEMAS.get(name)
-        if schema is None:
-            return df
-        present = set(df.columns)
-        cols = []
-        for field in schema.fields:
-            if field.name in present:
-                cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-            else:  # a column the stored copy lacks reads as null
-                cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        return df.select(*cols)
+            if schema is None:
+                return df
+            present = set(df.columns)
+            return df.selectExpr(*[
+                f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" if f.name in present
+                else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
+                for f in schema.fields])
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.path(name))
 
     def table(self, name: str) -> DataFrame:
         """The table with company ids normalised."""
@@ -77,19 +76,7 @@ class Sources:
     def _normalised(self, name: str) -> DataFrame:
         df = self.raw(name)
         if "empresa" in df.columns:
-            df = df.withColumn("empresa", company("empresa"))
-        return df
-
-    def dim(self, name: str) -> DataFrame:
-        """A dimension table, broadcast when its checked row count allows it."""
-        return self.memo(f"dim:{name}", lambda: self.broadcast_if_small(self.table(name), name))
-
-    def broadcast_if_small(self, df: DataFrame, label: str) -> DataFrame:
-        """Broadcast ``df`` only after counting it; otherwise leave the join to the planner."""
-        if label not in self._counts:
-            self._counts[label] = df.count()
-        if self._counts[label] <= self.broadcast_max_rows:
-            return F.broadcast(df)
+            df = df.withColumns({"empresa": F.expr("upper(trim(empresa))")})
         return df
 
     def memo(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
