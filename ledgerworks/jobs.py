@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerworks.plans import payroll, reports, workforce
+from ledgerworks.plans import payables, payroll, reports, treasury, workforce
 from ledgerworks.session import new_work_dir
 from ledgerworks.sources.tables import Sources
 
@@ -166,3 +166,60 @@ def report_dimensions(spark: SparkSession, root: str) -> DataFrame:
 def payroll_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The dashboard document; per-person sections are written below the work folder."""
     return reports.payroll_snapshot(_src(spark, root), new_work_dir(spark, "payroll_snapshot"))
+
+
+# ----------------------------------------------------------------- payables
+
+def open_invoices(spark: SparkSession, root: str) -> DataFrame:
+    return payables.open_invoices(_src(spark, root))
+
+
+def supplier_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return payables.supplier_ledger(_src(spark, root))
+
+
+def payables_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return payables.payables_kpis(_src(spark, root))
+
+
+def payables_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    return payables.payables_by_tenant(_src(spark, root))
+
+
+def payables_aging(spark: SparkSession, root: str) -> DataFrame:
+    return payables.payables_aging(_src(spark, root))
+
+
+def top_suppliers(spark: SparkSession, root: str) -> DataFrame:
+    return payables.top_suppliers(_src(spark, root))
+
+
+def payables_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return payables.payables_by_type(_src(spark, root))
+
+
+def payables_detail(spark: SparkSession, root: str) -> DataFrame:
+    return payables.payables_detail(_src(spark, root))
+
+
+def payables_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard document; voucher rows are written below the work folder."""
+    return payables.payables_snapshot(_src(spark, root), new_work_dir(spark, "payables_snapshot"))
+
+
+# ----------------------------------------------------------------- treasury
+
+def issued_deferred_cheques(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.issued_deferred_cheques(_src(spark, root))
+
+
+def cheques_pending_at(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.cheques_pending_at(_src(spark, root))
+
+
+def own_cheque_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.own_cheque_portfolio(_src(spark, root))
+
+
+def own_cheque_balance_at(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.own_cheque_balance_at(_src(spark, root))

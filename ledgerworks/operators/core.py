@@ -69,3 +69,25 @@ def top_k_ranked(df: DataFrame, order: Sequence[Column], k: int | None,
         df = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w).cast("int"))
+
+
+def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """A 1-based position over the whole DataFrame under ``order``, computed in parallel.
+
+    The rows are range-partitioned by ``order`` and tagged with an increasing id
+    whose high bits are the partition index; the result is checkpointed so the
+    ids are fixed. Per-partition row counts (one row per partition) give each
+    partition's offset. No step gathers the rows into one task.
+    """
+    ided = (df.orderBy(*order)
+            .withColumn("_id", F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+    part = F.shiftright(F.col("_id"), 33)
+    counts = ided.groupBy(part.alias("_p")).agg(F.count("*").alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    local = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return (ided.withColumn("_p", part)
+            .join(F.broadcast(offsets.select("_p", "_off")), "_p")
+            .withColumn(rank_col, (F.col("_off") + local + 1).cast("bigint"))
+            .drop("_p", "_off", "_id"))
