@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerworks.plans import payables, payroll, reports, treasury, workforce
+from ledgerworks.plans import payables, payroll, refresh, reports, treasury, workforce
+from ledgerworks.schemas import FINANCE_TABLES, PAYROLL_TABLES
+from ledgerworks.sources.ingest import load_tables
 from ledgerworks.session import new_work_dir
 from ledgerworks.sources.tables import Sources
 
@@ -223,3 +225,29 @@ def own_cheque_portfolio(spark: SparkSession, root: str) -> DataFrame:
 
 def own_cheque_balance_at(spark: SparkSession, root: str) -> DataFrame:
     return treasury.own_cheque_balance_at(_src(spark, root))
+
+
+# ----------------------------------------------------------------- loads and refreshes
+
+def load_payroll_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load the nine payroll tables into a new stored area; returns the per-table counts."""
+    return load_tables(spark, root, new_work_dir(spark, "payroll_load"), PAYROLL_TABLES)
+
+
+def load_finance_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load purchases, payment links and cash-ledger lines; returns the per-table counts."""
+    return load_tables(spark, root, new_work_dir(spark, "finance_load"), FINANCE_TABLES)
+
+
+def refresh_labor_cost_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new stored labour-cost table for the trailing 24 months; returns the table."""
+    table, _ = refresh.refresh_labor_cost_fact(_src(spark, root),
+                                               new_work_dir(spark, "labor_cost_fact"))
+    return table
+
+
+def refresh_terminations(spark: SparkSession, root: str) -> DataFrame:
+    """Register this year's detected terminations in a new register; returns the register."""
+    table, _ = refresh.refresh_terminations(_src(spark, root),
+                                            new_work_dir(spark, "terminations"))
+    return table

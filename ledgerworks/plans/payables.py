@@ -173,7 +173,7 @@ def payables_snapshot(src: Sources, out_dir: str, as_of: str = C.AS_OF) -> DataF
     """
     ledger = supplier_ledger(src, as_of)
     rows_path = f"{out_dir}/facturas"
-    ledger.write.mode("overwrite").json(rows_path, ignoreNullFields=False)
+    ledger.write.mode("errorifexists").json(rows_path, ignoreNullFields=False)
 
     def nest(df: DataFrame, name: str, order: str) -> DataFrame:
         cols = [order] + [c for c in df.columns if c != order]

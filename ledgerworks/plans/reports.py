@@ -341,8 +341,8 @@ def payroll_snapshot(src: Sources, out_dir: str, as_of: str = C.AS_OF,
     active = workforce.current_active_roster(src)
     moves = movement_detail(src, from_period)
     active_path, moves_path = f"{out_dir}/nominaActiva", f"{out_dir}/altasBajas"
-    active.write.mode("overwrite").json(active_path, ignoreNullFields=False)
-    moves.write.mode("overwrite").json(moves_path, ignoreNullFields=False)
+    active.write.mode("errorifexists").json(active_path, ignoreNullFields=False)
+    moves.write.mode("errorifexists").json(moves_path, ignoreNullFields=False)
 
     def values(kind: str) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("value"))))

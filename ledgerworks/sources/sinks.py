@@ -1,4 +1,7 @@
-"""Writers: quoted CSV and JSON Lines exports."""
+"""Writers: quoted CSV and JSON Lines exports.
+
+Exports never replace an existing folder: the caller names a new one.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import DataFrame
 
 def export_csv(df: DataFrame, path: str) -> str:
     """CSV with a header and every field quoted (quotes inside fields doubled)."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .option("header", True).option("quoteAll", True).option("escape", '"')
      .csv(path))
     return path
@@ -15,5 +18,5 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 def export_json(df: DataFrame, path: str) -> str:
     """JSON Lines with null fields kept."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
     return path
