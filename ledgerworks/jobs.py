@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerworks.plans import payables, payroll, refresh, reports, treasury, workforce
+from ledgerworks.plans import (health, payables, payroll, refresh, reports, sqlapi, treasury,
+                               workforce)
+from ledgerworks.sources.store import VersionedTable, add_column
+from ledgerworks.streaming import cash_ledger
 from ledgerworks.schemas import FINANCE_TABLES, PAYROLL_TABLES
 from ledgerworks.sources.ingest import load_tables
 from ledgerworks.session import new_work_dir
@@ -251,3 +254,64 @@ def refresh_terminations(spark: SparkSession, root: str) -> DataFrame:
     table, _ = refresh.refresh_terminations(_src(spark, root),
                                             new_work_dir(spark, "terminations"))
     return table
+
+
+# ----------------------------------------------------------------- load health
+
+def empty_tables(spark: SparkSession, root: str) -> DataFrame:
+    return health.empty_tables(_src(spark, root))
+
+
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Drift among the companies' copies of each table, from the data itself."""
+    return health.schema_drift(health.catalog_from_tables(_src(spark, root)))
+
+
+def schema_add_column(spark: SparkSession, root: str, name: str = "observaciones",
+                      type_name: str = "string") -> DataFrame:
+    """Store the pay runs by company, then add a nullable column to that stored table."""
+    target = new_work_dir(spark, "pay_runs")
+    VersionedTable(spark, target).write(_src(spark, root).table("pay_runs"), ["empresa"])
+    return add_column(spark, target, name, type_name, ["empresa"])
+
+
+# ----------------------------------------------------------------- SQL
+
+def sql_active_roster_function(spark: SparkSession, root: str, period: str = "202605") -> DataFrame:
+    """Register the active-roster SQL table function and call it for ``period``."""
+    name = sqlapi.register_active_roster_function(spark, _src(spark, root))
+    return spark.sql(f"SELECT * FROM {name}(:period)", args={"period": period})
+
+
+def sql_report(spark: SparkSession, root: str, cutoff: str = "2026-05-31") -> DataFrame:
+    """The pending deferred-cheque report by company, as parameterised SQL over a view."""
+    import datetime
+    return sqlapi.sql_report(
+        spark, _src(spark, root), sqlapi.PENDING_CHEQUES_BY_COMPANY,
+        {"cutoff": datetime.date.fromisoformat(cutoff)},
+        {"issued_deferred_cheques": treasury.issued_deferred_cheques})
+
+
+# ----------------------------------------------------------------- streaming
+
+def fund_entries_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the cash-ledger lines into a stored table; returns the table when caught up."""
+    work = new_work_dir(spark, "fund_entries_stream")
+    query = cash_ledger.start_incremental_load(
+        spark, root, f"{work}/lines", f"{work}/_checkpoint_lines",
+        file_glob="fund_entries.parquet")
+    query.awaitTermination()
+    return cash_ledger.read_lines(spark, f"{work}/lines")
+
+
+def daily_cash_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the lines, then keep their daily totals; returns the totals when caught up."""
+    work = new_work_dir(spark, "daily_cash_movement")
+    load = cash_ledger.start_incremental_load(
+        spark, root, f"{work}/lines", f"{work}/_checkpoint_lines",
+        file_glob="fund_entries.parquet")
+    load.awaitTermination()
+    daily = cash_ledger.start_daily_movement(
+        spark, f"{work}/lines", f"{work}/daily", f"{work}/_checkpoint_daily")
+    daily.awaitTermination()
+    return VersionedTable(spark, f"{work}/daily").read()

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _PREFIX = "v"
@@ -83,3 +84,20 @@ class VersionedTable:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
+
+
+def add_column(spark: SparkSession, root: str, name: str, type_name: str,
+               partition_by: Sequence[str] = ()) -> DataFrame:
+    """Add a nullable column to a stored table; every existing row reads null in it.
+
+    Written as a new version of the table, so readers switch at once and a
+    failed change leaves the table as it was.
+    """
+    table = VersionedTable(spark, root)
+    current = table.read()
+    if current is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    if name.lower() in (c.lower() for c in current.columns):
+        return current
+    table.write(current.withColumn(name, F.lit(None).cast(type_name)), partition_by)
+    return table.read()
