@@ -51,8 +51,18 @@ def open_invoices(src: Sources, as_of: str = C.AS_OF) -> DataFrame:
     return src.memo(f"open_invoices:{as_of}", build)
 
 
+LEDGER_COLUMNS = ("empresa", "invoice_id", "supplier_name", "cuit", "voucher_type",
+                  "document_number", "date", "due_date", "balance", "days_overdue", "bucket",
+                  "comment")
+
+
 def supplier_ledger(src: Sources, as_of: str = C.AS_OF) -> DataFrame:
-    """Open vouchers with a positive balance and their ageing bucket."""
+    """The payables ledger: open vouchers with a positive balance and their ageing bucket."""
+    return ledger_rows(src, as_of).select(*LEDGER_COLUMNS)
+
+
+def ledger_rows(src: Sources, as_of: str = C.AS_OF) -> DataFrame:
+    """Ledger rows with every open-voucher column (the dashboard views read these)."""
     def build() -> DataFrame:
         inv = open_invoices(src, as_of).where(F.col("balance") > 0)
         bucket = F.expr("CASE WHEN days_overdue IS NULL OR days_overdue <= 0 "
@@ -70,7 +80,7 @@ def filtered_ledger(src: Sources, companies: Sequence[str] | None = None,
     An empty filter matches everything; a year filter leaves out vouchers with
     no due date.
     """
-    df = supplier_ledger(src, as_of)
+    df = ledger_rows(src, as_of)
     if companies:
         df = df.where(F.col("empresa").isin([c.strip().upper() for c in companies]))
     if voucher_types:
