@@ -29,17 +29,26 @@ def cents(c: str | Column) -> Column:
     return scaled(c, 2)
 
 
+def _exact_quotient(a: Column, b: Column) -> Column:
+    """``floor(a / b)`` for non-negative integer decimals, exactly.
+
+    ``a - a % b`` is a multiple of ``b``, so the decimal division is exact. (Spark's
+    ``div`` returns a 64-bit long and wraps silently beyond 9.2e18.)
+    """
+    return ((a - a % b) / b).cast(WIDE)
+
+
 def div_round(n: Column, d: Column) -> Column:
     """``round(n / d)`` half away from zero, for integer-valued ``n`` and ``d > 0``.
 
-    ``(2|n| + d) div 2d`` is exact (``div`` truncates an exact quotient), and the
-    sign is reapplied with ``when`` so that negative halves round away from zero.
+    ``floor((2|n| + d) / 2d)`` rounds ``|n| / d`` half up; the sign is put back
+    with ``when`` so that negative halves round away from zero.
     """
     n = n.cast(WIDE)
     d = d.cast(WIDE)
     two_d = d * F.lit(2)
-    pos = F.call_function("div", n * F.lit(2) + d, two_d)
-    neg = -F.call_function("div", -n * F.lit(2) + d, two_d)
+    pos = _exact_quotient(n * F.lit(2) + d, two_d)
+    neg = -_exact_quotient(-n * F.lit(2) + d, two_d)
     return F.when(n >= 0, pos).otherwise(neg).cast(WIDE)
 
 
