@@ -4,10 +4,11 @@ The pay lines are the one large input. They are de-duplicated (a double load
 must count once) in a single shuffle keyed on company and employee; every
 later join and aggregation in this module is keyed on company and employee
 (plus run or period), so Spark reuses that partitioning instead of shuffling
-the lines again. Runs, items, cost centres and declarations are small catalogs
-that Spark broadcasts after checking their size. Per-period totals have one row
-per company and month, a size bounded by the calendar, and are broadcast back
-to the employee rows.
+the lines again. Runs, items and cost centres are catalogs whose size is bounded
+by the calendar and the companies' charts (one run per company, month and
+class), so they are broadcast and the lines never move for them. Per-period
+totals have one row per company and month and are broadcast back to the
+employee rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerworks import config as C
-from ledgerworks.functions.money import cents, div_round, from_units, share_of_pool
+from ledgerworks.functions.money import cents, div_round, from_units
 from ledgerworks.functions.periods import period_end
 from ledgerworks.operators.asof import asof_intervals, asof_join
 from ledgerworks.operators.core import pivot_sum, unpivot_nonzero
@@ -75,7 +76,8 @@ def runs(src: Sources) -> DataFrame:
             "empresa", "codigo AS run_id", "periodo AS period", "clase AS run_class",
             "cierre AS closing_date", "fechapago AS pay_date")
         econ = economic_period(src).select("run_id", "economic_period")
-        return base.join(econ, "run_id")
+        # One row per company, month and run class: bounded by the calendar.
+        return F.broadcast(base.join(econ, "run_id"))
     return src.memo("runs", build)
 
 
@@ -84,7 +86,8 @@ def runs(src: Sources) -> DataFrame:
 def lines(src: Sources) -> DataFrame:
     """Pay lines with exact repeats removed, partitioned by company and employee."""
     def build() -> DataFrame:
-        raw = src.table("pay_lines")
+        raw = src.table("pay_lines").where(
+            "liquidac IS NOT NULL AND empleado IS NOT NULL AND empresa IS NOT NULL")
         return raw.repartition("empresa", "empleado").dropDuplicates()
     return src.memo("lines", build)
 
@@ -98,9 +101,10 @@ def employees(src: Sources) -> DataFrame:
 
 def items(src: Sources) -> DataFrame:
     """Pay-item catalog, shared by all companies."""
-    return src.memo("items", lambda: src.table("pay_items").selectExpr(
+    # The pay-item catalog is a fixed list of items shared by all companies.
+    return src.memo("items", lambda: F.broadcast(src.table("pay_items").selectExpr(
         "codigo AS item_id", "nombre AS item_name", "clase1 AS item_class1",
-        "categoria AS category", "nombrenormalizado AS item_norm"))
+        "categoria AS category", "nombrenormalizado AS item_norm")))
 
 
 def run_lines(src: Sources) -> DataFrame:
@@ -119,8 +123,10 @@ def run_lines(src: Sources) -> DataFrame:
 # --------------------------------------------------------------------------- centres
 
 def _center_catalog(src: Sources) -> DataFrame:
+    # A per-company catalog of cost centres: bounded by the companies' org charts.
     cat = src.table("cost_centers").dropDuplicates(["empresa", "codigo"])
-    return cat.selectExpr("empresa", "codigo AS code", "nombre AS name", "true AS _in_catalog")
+    return F.broadcast(cat.selectExpr("empresa", "codigo AS code", "nombre AS name",
+                                      "true AS _in_catalog"))
 
 
 def paid_months(src: Sources) -> DataFrame:
@@ -151,23 +157,23 @@ def centers_in_force(src: Sources) -> DataFrame:
     return src.memo("centers_in_force", build)
 
 
-def center_labels(centers: Column) -> tuple[Column, Column, Column]:
+def center_labels(centers: str | None = None) -> tuple[Column, Column, Column]:
     """Codes and names joined by ``' / '`` (codes ascending), and the count.
 
     With no centre both texts are ``Sin asignar`` and the count is 0.
     """
-    n = F.size(centers)
-    codes = F.array_join(F.transform(centers, lambda x: x["code"].cast("string")), " / ")
-    names = F.array_join(F.transform(centers, lambda x: x["name"]), " / ")
-    none = n == 0
-    return (F.when(none, F.lit(C.UNASSIGNED)).otherwise(codes),
-            F.when(none, F.lit(C.UNASSIGNED)).otherwise(names),
-            n.cast("int"))
+    c = "centers" if centers is None else centers
+    none = f"coalesce(size({c}), 0) = 0"
+    return (F.expr(f"CASE WHEN {none} THEN '{C.UNASSIGNED}' "
+                   f"ELSE array_join(transform({c}, x -> CAST(x.code AS STRING)), ' / ') END"),
+            F.expr(f"CASE WHEN {none} THEN '{C.UNASSIGNED}' "
+                   f"ELSE array_join(transform({c}, x -> x.name), ' / ') END"),
+            F.expr(f"CAST(coalesce(size({c}), 0) AS INT)"))
 
 
 def center_at_month_end(src: Sources) -> DataFrame:
     """Cost centres in force at the end of every month an employee is paid."""
-    codes, names, n = center_labels(F.col("centers"))
+    codes, names, n = center_labels("centers")
     return centers_in_force(src).select(
         "empresa", "employee_id", "period", codes.alias("center_codes"),
         names.alias("center_names"), n.alias("n_centers"))
@@ -179,7 +185,7 @@ def payslip_detail(src: Sources) -> DataFrame:
     """One enriched row per pay line of an existing run, employee and pay item."""
     ln = run_lines(src).where(F.col("item_name").isNotNull())
     emp = employees(src).select("empresa", "employee_id", "employee_name", "cuil")
-    codes, names, _ = center_labels(F.col("centers"))
+    codes, names, _ = center_labels("centers")
     cen = centers_in_force(src).select("empresa", "employee_id", "period",
                                        codes.alias("center_codes"),
                                        names.alias("center_names"))
@@ -250,60 +256,73 @@ def cost_rows(src: Sources) -> DataFrame:
     return src.memo("cost_rows", build)
 
 
-def _social_exact_total(gross_rem: Column, gross_nonrem: Column, base: Column,
-                        pool: Column) -> Column:
-    """``round(gross_rem + gross_nonrem + gross_rem / base * pool, 2)`` without rounding the share."""
-    n = (cents(gross_rem) + cents(gross_nonrem)) * cents(base) + cents(gross_rem) * cents(pool)
-    exact = div_round(n, cents(base))
-    units = F.when(cents(base) > 0, exact).otherwise(cents(gross_rem) + cents(gross_nonrem))
-    return from_units(units, 2)
+def _with_cents(rows: DataFrame) -> DataFrame:
+    """Integer-cent columns for the cost formulas (computed once, referenced by name)."""
+    return rows.withColumns({
+        "gr_c": F.expr("CAST(gross_rem * 100 AS DECIMAL(38,0))"),
+        "gn_c": F.expr("CAST(gross_nonrem * 100 AS DECIMAL(38,0))"),
+        "base_c": F.expr("CAST(base * 100 AS DECIMAL(38,0))"),
+        "pool_c": F.expr("CAST(pool * 100 AS DECIMAL(38,0))")})
 
 
 def labor_cost_detail(src: Sources) -> DataFrame:
     """What each employee cost in each pay run, with month-end cost centres.
 
     ``social_cost`` is the employee's share of the company's declared employer
-    contributions for the period, in proportion to contributory gross.
-    ``union_cost`` is 0: there is no union-cost input.
+    contributions for the period, in proportion to contributory gross:
+    ``round(gross_rem / base * pool, 2)``. ``total_cost`` rounds the exact sum
+    (the unrounded share). ``union_cost`` is 0: there is no union-cost input.
     """
     def build() -> DataFrame:
-        rows = cost_rows(src)
-        codes, names, _ = center_labels(F.col("centers"))
+        rows = _with_cents(cost_rows(src))
+        codes, names, _ = center_labels("centers")
         cen = centers_in_force(src).select("empresa", "employee_id", "period",
                                            codes.alias("center_codes"),
                                            names.alias("center_names"))
-        social = share_of_pool("gross_rem", "base", "pool")
-        total = _social_exact_total(F.col("gross_rem"), F.col("gross_nonrem"), F.col("base"),
-                                    F.col("pool"))
+        social = F.when(F.col("base_c") > 0,
+                        div_round(F.col("gr_c") * F.col("pool_c"), F.col("base_c"))
+                        ).otherwise(F.lit(0))
+        total = F.when(F.col("base_c") > 0,
+                       div_round((F.col("gr_c") + F.col("gn_c")) * F.col("base_c")
+                                 + F.col("gr_c") * F.col("pool_c"), F.col("base_c"))
+                       ).otherwise(F.col("gr_c") + F.col("gn_c"))
         return (rows.join(cen, ["empresa", "employee_id", "period"], "left")
                 .select("empresa", "period", "run_id", "employee_id", "cuil",
                         F.col("gross_rem").cast(MONEY).alias("gross_rem"),
                         F.col("gross_nonrem").cast(MONEY).alias("gross_nonrem"),
-                        social.cast(MONEY).alias("social_cost"),
+                        from_units(social, 2).alias("social_cost"),
                         F.lit(0).cast(MONEY).alias("union_cost"),
-                        total.cast(MONEY).alias("total_cost"),
+                        from_units(total, 2).alias("total_cost"),
                         F.coalesce("center_codes", F.lit(C.UNASSIGNED)).alias("center_codes"),
                         F.coalesce("center_names", F.lit(C.UNASSIGNED)).alias("center_names")))
     return src.memo("labor_cost_detail", build)
 
 
 def contribution_breakdown(src: Sources) -> DataFrame:
-    """Each run-employee's share of contributory gross and its employer contributions by part."""
-    rows = cost_rows(src)
-    share = F.when(cents("base") > 0,
-                   div_round(cents("gross_rem") * F.lit(10 ** 8), cents("base"))) \
-        .otherwise(F.lit(0))
-    ss_pool = F.col("ss_contrib") + F.col("os_contrib") + F.col("renatre_co")
+    """Each run-employee's share of contributory gross and its employer contributions by part.
+
+    Each part is ``round(gross_rem / base * part, 2)`` with the exact share; the
+    total rounds the exact sum, so rounded parts need not add up to it.
+    """
+    rows = _with_cents(cost_rows(src)).withColumns({
+        "ss_c": F.expr("CAST((ss_contrib + os_contrib + renatre_co) * 100 AS DECIMAL(38,0))"),
+        "lrt_c": F.expr("CAST(lrt_apagar * 100 AS DECIMAL(38,0))"),
+        "life_c": F.expr("CAST(scvo_apag * 100 AS DECIMAL(38,0))")})
+
+    def part(units: Column, scale: int = 2) -> Column:
+        return from_units(F.when(F.col("base_c") > 0, units).otherwise(F.lit(0)), scale)
+
+    def share_of(pool: str) -> Column:
+        return part(div_round(F.col("gr_c") * F.col(pool), F.col("base_c")))
+
     return rows.select(
         "empresa", "period", "run_id", "employee_id",
         F.col("gross_rem").cast(MONEY).alias("gross_rem"),
         F.col("gross_nonrem").cast(MONEY).alias("gross_nonrem"),
-        from_units(share, 8).alias("pct_share"),
-        share_of_pool("gross_rem", "base", ss_pool).cast(MONEY).alias("contrib_ss"),
-        share_of_pool("gross_rem", "base", "lrt_apagar").cast(MONEY).alias("contrib_work_risk"),
-        share_of_pool("gross_rem", "base", "scvo_apag").cast(MONEY).alias("contrib_life"),
-        F.lit(0).cast(MONEY).alias("contrib_union"),
-        share_of_pool("gross_rem", "base", "pool").cast(MONEY).alias("contrib_total"))
+        part(div_round(F.col("gr_c") * F.lit(10 ** 8), F.col("base_c")), 8).alias("pct_share"),
+        share_of("ss_c").alias("contrib_ss"), share_of("lrt_c").alias("contrib_work_risk"),
+        share_of("life_c").alias("contrib_life"), F.lit(0).cast(MONEY).alias("contrib_union"),
+        share_of("pool_c").alias("contrib_total"))
 
 
 def pay_category_matrix(src: Sources) -> DataFrame:

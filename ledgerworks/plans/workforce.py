@@ -285,7 +285,7 @@ def stable_headcount(src: Sources, min_days: int = 5) -> DataFrame:
     when the latest contract started fewer than ``min_days`` days before the
     month's end. Null dates never drop a row.
     """
-    codes, names, _ = payroll.center_labels(F.coalesce("centers", F.array()))
+    codes, names, _ = payroll.center_labels("centers")
     return stable_headcount_arrays(src, min_days).select(
         "empresa", "period", "employee_id", "cuil", "site_code", "position_name", "job_type",
         codes.alias("center_codes"), names.alias("center_names"))

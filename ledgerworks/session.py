@@ -16,6 +16,10 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Joins keyed on (company, employee, period) may reuse a partitioning on
+    # (company, employee): both keys are fine-grained, so the lines keep the one
+    # shuffle they had when de-duplicated.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
 }
