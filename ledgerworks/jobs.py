@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerworks.plans import (health, payables, payroll, refresh, reports, sqlapi, treasury,
+from ledgerworks.plans import (fact, health, payables, payroll, refresh, reports, sqlapi, treasury,
                                workforce)
 from ledgerworks.sources.store import VersionedTable, add_column
 from ledgerworks.streaming import cash_ledger
@@ -43,6 +43,14 @@ def labor_cost_detail(spark: SparkSession, root: str) -> DataFrame:
     return payroll.labor_cost_detail(_src(spark, root))
 
 
+def labor_cost_fact(spark: SparkSession, root: str) -> DataFrame:
+    return fact.labor_cost_fact(_src(spark, root))
+
+
+def recurring_employer_cost(spark: SparkSession, root: str) -> DataFrame:
+    return fact.recurring_employer_cost(_src(spark, root))
+
+
 def contribution_breakdown(spark: SparkSession, root: str) -> DataFrame:
     return payroll.contribution_breakdown(_src(spark, root))
 
