@@ -85,7 +85,7 @@ def movements_by_period(src: Sources, from_period: str = FROM_PERIOD) -> DataFra
 def _headcount_by_cuil(src: Sources) -> DataFrame:
     emp = payroll.employees(src).selectExpr(
         "empresa", "employee_id", "regexp_replace(cuil, '[^0-9]', '') AS cuil_digits")
-    return (workforce.headcount_by_center(src).drop("cuil")
+    return (workforce.headcount_by_center(src)
             .join(emp, ["empresa", "employee_id"], "inner")
             .select("empresa", "cuil_digits", "period", "center_name", "job_type"))
 

@@ -295,10 +295,10 @@ def headcount_by_center(src: Sources, min_days: int = 5) -> DataFrame:
     """Stable headcount repeated once per centre in force (``Sin asignar`` when none)."""
     def build() -> DataFrame:
         rows = stable_headcount_arrays(src, min_days).select(
-            "empresa", "period", "employee_id", "cuil", "job_type",
+            "empresa", "period", "employee_id", "job_type",
             F.explode_outer("centers").alias("c"))
         return rows.selectExpr(
-            "empresa", "period", "employee_id", "cuil",
+            "empresa", "period", "employee_id",
             f"coalesce(CAST(c.code AS STRING), '{C.UNASSIGNED}') AS center_code",
             f"CASE WHEN c.code IS NULL THEN '{C.UNASSIGNED}' ELSE c.name END AS center_name",
             "job_type")
