@@ -6,9 +6,9 @@ later join and aggregation in this module is keyed on company and employee
 (plus run or period), so Spark reuses that partitioning instead of shuffling
 the lines again. Runs, items and cost centres are catalogs whose size is bounded
 by the calendar and the companies' charts (one run per company, month and
-class), so they are broadcast and the lines never move for them. Per-period
-totals have one row per company and month and are broadcast back to the
-employee rows.
+class); after counting their rows they are broadcast and the lines never move
+for them. Per-period totals have at most one row per run and are broadcast
+back to the employee rows under the same check.
 """
 
 from __future__ import annotations
@@ -76,8 +76,8 @@ def runs(src: Sources) -> DataFrame:
             "empresa", "codigo AS run_id", "periodo AS period", "clase AS run_class",
             "cierre AS closing_date", "fechapago AS pay_date")
         econ = economic_period(src).select("run_id", "economic_period")
-        # One row per company, month and run class: bounded by the calendar.
-        return F.broadcast(base.join(econ, "run_id"))
+        # One row per run (company, month and class): bounded by the calendar.
+        return src.bounded(base.join(econ, "run_id"), src.row_count("pay_runs"))
     return src.memo("runs", build)
 
 
@@ -102,9 +102,9 @@ def employees(src: Sources) -> DataFrame:
 def items(src: Sources) -> DataFrame:
     """Pay-item catalog, shared by all companies."""
     # The pay-item catalog is a fixed list of items shared by all companies.
-    return src.memo("items", lambda: F.broadcast(src.table("pay_items").selectExpr(
+    return src.memo("items", lambda: src.bounded(src.table("pay_items").selectExpr(
         "codigo AS item_id", "nombre AS item_name", "clase1 AS item_class1",
-        "categoria AS category", "nombrenormalizado AS item_norm")))
+        "categoria AS category", "nombrenormalizado AS item_norm"), src.row_count("pay_items")))
 
 
 def run_lines(src: Sources) -> DataFrame:
@@ -125,8 +125,8 @@ def run_lines(src: Sources) -> DataFrame:
 def _center_catalog(src: Sources) -> DataFrame:
     # A per-company catalog of cost centres: bounded by the companies' org charts.
     cat = src.table("cost_centers").dropDuplicates(["empresa", "codigo"])
-    return F.broadcast(cat.selectExpr("empresa", "codigo AS code", "nombre AS name",
-                                      "true AS _in_catalog"))
+    return src.bounded(cat.selectExpr("empresa", "codigo AS code", "nombre AS name",
+                                      "true AS _in_catalog"), src.row_count("cost_centers"))
 
 
 def paid_months(src: Sources) -> DataFrame:
@@ -233,14 +233,15 @@ def declaration_pools(src: Sources) -> DataFrame:
 def _period_base(src: Sources) -> DataFrame:
     """Contributory gross per company and period, over all lines (unknown employees too).
 
-    One row per company and month, so its size is bounded by the calendar and it
-    is broadcast back to the employee rows.
+    One row per company and month with a run, so at most as many rows as there
+    are runs; under that bound it is broadcast back to the employee rows.
     """
     def build() -> DataFrame:
         base = (run_employee_gross(src).groupBy("empresa", "period")
                 .agg(F.sum("gross_rem").alias("base")))
         pools = declaration_pools(src)
-        return F.broadcast(base.join(pools, ["empresa", "period"], "left"))
+        return src.bounded(base.join(pools, ["empresa", "period"], "left"),
+                           src.row_count("pay_runs"))
     return src.memo("period_base", build)
 
 

@@ -5,11 +5,14 @@ only, company ids trimmed and upper-cased (the ERP writes ``EMPR0002`` and
 ``Empr0002`` for the same company), and small dimension tables broadcast only
 to joins by Spark's planner, which checks their size first.
 
-Broadcast decisions are left to Spark: at planning time from file sizes
+Most broadcast decisions are left to Spark: at planning time from file sizes
 (``spark.sql.autoBroadcastJoinThreshold``) and at run time from the measured
-size of each shuffle stage (adaptive execution). A table that grows past the
-threshold is joined by sort-merge instead, so nothing unbounded is ever forced
-into executor memory.
+size of each shuffle stage (adaptive execution). Catalogs whose size Spark
+cannot estimate after a join or aggregation (pay runs, pay items, cost centres
+and the per-month totals derived from them) go through :meth:`Sources.bounded`,
+which broadcasts only when a counted upper bound of their rows is under
+:data:`MAX_BROADCAST_ROWS` and otherwise leaves a shuffled join to Spark, so
+nothing that grows with the data is forced into executor memory.
 """
 
 from __future__ import annotations
@@ -22,6 +25,11 @@ from pyspark.sql import functions as F
 from ledgerworks.schemas import SCHEMAS
 
 
+# Largest row count a catalog may have to be copied to every executor. At a
+# few hundred bytes per row this stays well under typical broadcast limits.
+MAX_BROADCAST_ROWS = 500_000
+
+
 def company(c: str | Column = "empresa") -> Column:
     """Company id as compared everywhere: trimmed and upper-cased."""
     col = F.col(c) if isinstance(c, str) else c
@@ -42,6 +50,7 @@ class Sources:
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
         self._memo: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
@@ -79,6 +88,21 @@ class Sources:
             df = df.withColumns({"empresa": F.expr("upper(trim(empresa))")})
         return df
 
+    def row_count(self, name: str) -> int:
+        """Rows of an input table, counted once (Parquet answers from its footers)."""
+        key = f"rows:{name}"
+        if key not in self._counts:
+            self._counts[key] = self.raw(name).count()
+        return self._counts[key]
+
+    def bounded(self, df: DataFrame, max_rows: int, limit: int | None = None) -> DataFrame:
+        """``df`` marked for broadcast when ``max_rows``, a proven bound of its rows, fits.
+
+        Beyond ``limit`` (default :data:`MAX_BROADCAST_ROWS`) the frame is returned
+        as is and Spark joins it by shuffling both sides.
+        """
+        return F.broadcast(df) if max_rows <= (limit or MAX_BROADCAST_ROWS) else df
+
     def memo(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a derived DataFrame once per :class:`Sources`, so jobs share one plan."""
         if key not in self._memo:
