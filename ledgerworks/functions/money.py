@@ -53,8 +53,14 @@ def div_round(n: Column, d: Column) -> Column:
 
 
 def from_units(c: Column, scale: int, precision: int = 18) -> Column:
-    """Integer units of ``10**-scale`` back to ``decimal(precision, scale)``."""
-    return (c.cast(WIDE) / F.lit(10 ** scale)).cast(f"decimal({precision},{scale})")
+    """Integer units of ``10**-scale`` back to ``decimal(precision, scale)``.
+
+    The units are narrowed to ``decimal(precision, 0)`` before dividing: a
+    ``decimal(38,0)`` dividend would leave Spark room for only six fractional
+    digits and silently round finer scales.
+    """
+    return (c.cast(f"decimal({precision},0)") / F.lit(10 ** scale)).cast(
+        f"decimal({precision},{scale})")
 
 
 def share_of_pool(weight: str | Column, total: str | Column, pool: str | Column,

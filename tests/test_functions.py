@@ -3,7 +3,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerworks import config as C
-from ledgerworks.functions.money import div_round, share_of_pool
+from ledgerworks.functions.money import div_round, from_units, share_of_pool
 from ledgerworks.functions.text import bucketize, document_number, job_type
 
 
@@ -15,6 +15,19 @@ def test_div_round_half_away_from_zero(spark):
     assert [int(x) for x in got] == [4, -4, 2, -2, 0, 33333333333333333333]
 
 
+def test_from_units_keeps_every_fractional_digit(spark):
+    df = spark.range(1).select(
+        from_units(F.lit(4174083).cast("decimal(38,0)"), 8).alias("pct"),
+        from_units(F.lit(-123456789012).cast("decimal(38,0)"), 6, 38).alias("share"),
+        from_units(F.lit(-5).cast("decimal(38,0)"), 2).alias("money"))
+    row = df.first()
+    assert row.pct == Decimal("0.04174083")
+    assert row.share == Decimal("-123456.789012")
+    assert row.money == Decimal("-0.05")
+    assert [f.dataType.simpleString() for f in df.schema.fields] == [
+        "decimal(18,8)", "decimal(38,6)", "decimal(18,2)"]
+
+
 def test_share_of_pool_exact_and_zero_base(spark):
     # three equal weights share 100.00; then a zero base gives 0
     df = spark.createDataFrame([("1.00", "3.00", "100.00"), ("0.00", "0.00", "100.00"),
