@@ -33,7 +33,8 @@ def latest_position(src: Sources) -> DataFrame:
             "empresa", "empleado AS employee_id", "establecim AS site_code",
             "puesto AS position_code", "puestonom AS position_name", "fecha")
         return latest_per_key(ph, ["empresa", "employee_id"],
-                              [F.col("fecha").desc_nulls_last(), F.col("position_code").desc()]
+                              [F.col("fecha").desc_nulls_last(), F.col("position_code").desc(),
+                               F.col("site_code").desc(), F.col("position_name").desc()]
                               ).drop("fecha")
     return src.memo("latest_position", build)
 
