@@ -6,9 +6,10 @@ later join and aggregation in this module is keyed on company and employee
 (plus run or period), so Spark reuses that partitioning instead of shuffling
 the lines again. Runs, items and cost centres are catalogs whose size is bounded
 by the calendar and the companies' charts (one run per company, month and
-class); after counting their rows they are broadcast and the lines never move
-for them. Per-period totals have at most one row per run and are broadcast
-back to the employee rows under the same check.
+class); Spark broadcasts them by their file size, so the lines never move for
+them. Per-period totals are an aggregate of the lines whose size Spark cannot
+estimate; they have at most one row per run, and are broadcast back to the
+employee rows only while the counted runs are under the broadcast bound.
 """
 
 from __future__ import annotations
@@ -37,6 +38,24 @@ def _month_rule(comment: str) -> Column:
     return F.expr("CASE " + " ".join(cases) + " END")
 
 
+def _with_economic_period(runs: DataFrame) -> DataFrame:
+    """``pay_runs`` rows with the parsed year and month, the economic period and the shift flag."""
+    year = F.expr("CAST(regexp_substr(comentario, '20[0-9][0-9]') AS INT)")
+    month = _month_rule("comentario")
+    is_final = F.expr("coalesce(instr(lower(comentario), 'final') > 0, false)")
+    parsed = runs.withColumns({"parsed_year": year, "parsed_month": month, "_final": is_final})
+    econ = F.expr(
+        "CASE WHEN _final AND parsed_year IS NOT NULL AND parsed_month IS NOT NULL "
+        "THEN format_string('%04d%02d', parsed_year, parsed_month) "
+        f"WHEN clase = {C.RUN_CLASS_FINAL} "
+        "THEN date_format(add_months(to_date(periodo, 'yyyyMM'), -1), 'yyyyMM') "
+        "ELSE periodo END")
+    shifted = F.expr(f"economic_period <> periodo OR coalesce(clase = {C.RUN_CLASS_FINAL}, false)")
+    return (parsed.withColumns({"economic_period": econ})
+            .withColumns({"shifted": shifted})
+            .drop("_final"))
+
+
 def economic_period(src: Sources) -> DataFrame:
     """Each pay run with the month it economically belongs to.
 
@@ -47,38 +66,22 @@ def economic_period(src: Sources) -> DataFrame:
     the run keeps its own period. ``shifted`` flags a moved run and every
     class-5 run.
     """
-    def build() -> DataFrame:
-        runs = src.table("pay_runs")
-        year = F.expr("CAST(regexp_substr(comentario, '20[0-9][0-9]') AS INT)")
-        month = _month_rule("comentario")
-        is_final = F.expr("coalesce(instr(lower(comentario), 'final') > 0, false)")
-        parsed = runs.select(
-            "empresa", F.col("codigo").alias("run_id"), F.col("periodo").alias("period"),
-            F.col("clase").alias("run_class"), F.col("comentario").alias("comment"),
-            year.alias("parsed_year"), month.alias("parsed_month"), is_final.alias("_final"))
-        econ = F.expr(
-            "CASE WHEN _final AND parsed_year IS NOT NULL AND parsed_month IS NOT NULL "
-            "THEN format_string('%04d%02d', parsed_year, parsed_month) "
-            f"WHEN run_class = {C.RUN_CLASS_FINAL} "
-            "THEN date_format(add_months(to_date(period, 'yyyyMM'), -1), 'yyyyMM') "
-            "ELSE period END")
-        shifted = F.expr(f"economic_period <> period OR coalesce(run_class = {C.RUN_CLASS_FINAL}, false)")
-        return (parsed.withColumns({"economic_period": econ})
-                .withColumns({"shifted": shifted})
-                .drop("_final"))
-    return src.memo("economic_period", build)
+    return src.memo("economic_period", lambda: _with_economic_period(src.table("pay_runs")).select(
+        "empresa", F.col("codigo").alias("run_id"), F.col("periodo").alias("period"),
+        F.col("clase").alias("run_class"), F.col("comentario").alias("comment"),
+        "parsed_year", "parsed_month", "economic_period", "shifted"))
 
 
 def runs(src: Sources) -> DataFrame:
-    """Pay runs with their economic period (a small catalog)."""
-    def build() -> DataFrame:
-        base = src.table("pay_runs").selectExpr(
-            "empresa", "codigo AS run_id", "periodo AS period", "clase AS run_class",
-            "cierre AS closing_date", "fechapago AS pay_date")
-        econ = economic_period(src).select("run_id", "economic_period")
-        # One row per run (company, month and class): bounded by the calendar.
-        return src.bounded(base.join(econ, "run_id"), src.row_count("pay_runs"))
-    return src.memo("runs", build)
+    """Pay runs with their economic period (a small catalog).
+
+    One projection of ``pay_runs``, so Spark sizes it from the file and
+    broadcasts it to the joins with the lines while it is under the broadcast
+    threshold; past it the join falls back to a shuffled one.
+    """
+    return src.memo("runs", lambda: _with_economic_period(src.table("pay_runs")).selectExpr(
+        "empresa", "codigo AS run_id", "periodo AS period", "clase AS run_class",
+        "cierre AS closing_date", "fechapago AS pay_date", "economic_period"))
 
 
 # --------------------------------------------------------------------------- lines
@@ -101,10 +104,10 @@ def employees(src: Sources) -> DataFrame:
 
 def items(src: Sources) -> DataFrame:
     """Pay-item catalog, shared by all companies."""
-    # The pay-item catalog is a fixed list of items shared by all companies.
-    return src.memo("items", lambda: src.bounded(src.table("pay_items").selectExpr(
+    # A fixed list of items shared by all companies: Spark broadcasts it by its file size.
+    return src.memo("items", lambda: src.table("pay_items").selectExpr(
         "codigo AS item_id", "nombre AS item_name", "clase1 AS item_class1",
-        "categoria AS category", "nombrenormalizado AS item_norm"), src.row_count("pay_items")))
+        "categoria AS category", "nombrenormalizado AS item_norm"))
 
 
 def run_lines(src: Sources) -> DataFrame:
@@ -125,8 +128,7 @@ def run_lines(src: Sources) -> DataFrame:
 def _center_catalog(src: Sources) -> DataFrame:
     # A per-company catalog of cost centres: bounded by the companies' org charts.
     cat = src.table("cost_centers").dropDuplicates(["empresa", "codigo"])
-    return src.bounded(cat.selectExpr("empresa", "codigo AS code", "nombre AS name",
-                                      "true AS _in_catalog"), src.row_count("cost_centers"))
+    return cat.selectExpr("empresa", "codigo AS code", "nombre AS name", "true AS _in_catalog")
 
 
 def paid_months(src: Sources) -> DataFrame:

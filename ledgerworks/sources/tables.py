@@ -7,12 +7,12 @@ to joins by Spark's planner, which checks their size first.
 
 Most broadcast decisions are left to Spark: at planning time from file sizes
 (``spark.sql.autoBroadcastJoinThreshold``) and at run time from the measured
-size of each shuffle stage (adaptive execution). Catalogs whose size Spark
-cannot estimate after a join or aggregation (pay runs, pay items, cost centres
-and the per-month totals derived from them) go through :meth:`Sources.bounded`,
-which broadcasts only when a counted upper bound of their rows is under
-:data:`MAX_BROADCAST_ROWS` and otherwise leaves a shuffled join to Spark, so
-nothing that grows with the data is forced into executor memory.
+size of each shuffle stage (adaptive execution). Small results whose size
+Spark cannot estimate, such as per-month totals aggregated from the pay lines,
+go through :meth:`Sources.bounded`, which broadcasts only when a counted upper
+bound of their rows is under :data:`MAX_BROADCAST_ROWS` and otherwise leaves a
+shuffled join to Spark, so nothing that grows with the data is forced into
+executor memory.
 """
 
 from __future__ import annotations
