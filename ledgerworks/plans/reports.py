@@ -143,7 +143,8 @@ def payroll_trends(src: Sources, companies: Sequence[str] | None = None,
 
 def payroll_kpis(src: Sources, **filters) -> DataFrame:
     """Latest headcount and cost with the change from the previous month present; movement sums."""
-    trends = payroll_trends(src, **filters)
+    # One row per month: computed once, then read by the three figures below.
+    trends = src.pin(payroll_trends(src, **filters))
     w = Window.orderBy("period")
 
     def latest(measure: str) -> DataFrame:
@@ -337,6 +338,13 @@ def payroll_snapshot(src: Sources, out_dir: str, as_of: str = C.AS_OF,
     catalogs. Per-person sections (active roster, movements) are written as JSON
     Lines under ``out_dir`` and referenced from the document by path and count.
     """
+    # The sections share these results: each is computed once, upstream first,
+    # and kept in the checkpoint folder for the rest of the job.
+    src.pin(payroll.centers_in_force(src))
+    src.pin(workforce.infer_terminations(src))
+    src.pin(workforce.headcount_by_center(src))
+    src.pin(workforce.current_active_roster(src))
+    src.pin(payroll.cost_by_center(src))
     dims = report_dimensions(src, from_period)
     active = workforce.current_active_roster(src)
     moves = movement_detail(src, from_period)

@@ -103,6 +103,26 @@ class Sources:
         """
         return F.broadcast(df) if max_rows <= (limit or MAX_BROADCAST_ROWS) else df
 
+    def pin(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` once and use the stored copy wherever this object hands it out later.
+
+        For jobs that read one intermediate result several times: it is computed
+        once, written as Parquet to a new folder below the session's checkpoint
+        folder (shared storage, so a lost executor does not lose it) and read
+        back; frames built afterwards start from it instead of recomputing its
+        lineage. Writing through the DataFrame writer keeps the adaptive plan of
+        the computation, unlike an RDD checkpoint.
+        """
+        from ledgerworks.session import new_work_dir
+
+        path = new_work_dir(self.spark, "pinned")
+        df.write.mode("errorifexists").parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path)
+        for key, value in list(self._memo.items()):
+            if value is df:
+                self._memo[key] = kept
+        return kept
+
     def memo(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Build a derived DataFrame once per :class:`Sources`, so jobs share one plan."""
         if key not in self._memo:
