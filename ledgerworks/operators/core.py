@@ -75,13 +75,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
     """A 1-based position over the whole DataFrame under ``order``, computed in parallel.
 
     The rows are range-partitioned by ``order`` and tagged with an increasing id
-    whose high bits are the partition index; the result is checkpointed so the
-    ids are fixed. Per-partition row counts (one row per partition) give each
+    whose high bits are the partition index; the tagged rows are stored in a new
+    folder below the session's checkpoint folder and read back, so the ids are
+    fixed. Per-partition row counts (one row per partition) give each
     partition's offset. No step gathers the rows into one task.
     """
-    ided = (df.orderBy(*order)
-            .withColumn("_id", F.monotonically_increasing_id())
-            .checkpoint(eager=True))
+    from ledgerworks.session import new_work_dir
+
+    spark = df.sparkSession
+    path = new_work_dir(spark, "ranked")
+    (df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+     .write.mode("errorifexists").parquet(path))
+    ided = spark.read.parquet(path)
     part = F.shiftright(F.col("_id"), 33)
     counts = ided.groupBy(part.alias("_p")).agg(F.count("*").alias("_n"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
