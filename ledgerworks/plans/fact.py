@@ -108,16 +108,31 @@ def labor_cost_fact(src: Sources, loaded_at: str = C.AS_OF) -> DataFrame:
         F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
 
 
+def employer_contribution_lines(src: Sources) -> DataFrame:
+    """Per-employee employer contributions of each run, ``(empresa, run_id, employee_id, amount)``.
+
+    The companies' declared contributions prorated to each employee by
+    contributory gross (``contrib_total`` of the contribution breakdown); runs
+    with no share give no line.
+    """
+    return (payroll.contribution_breakdown(src).where(F.col("contrib_total") != 0)
+            .select("empresa", "run_id", "employee_id", F.col("contrib_total").alias("amount")))
+
+
 def recurring_employer_cost(src: Sources, contributions: DataFrame | None = None) -> DataFrame:
     """Recurring monthly cost per employee, line by line.
 
     Pay lines of ordinary categories (earnings, 13th-month pay, non-contributory
     pay) in their run's month, less the non-contributory agreement item from the
-    employee's termination month on. When ``contributions`` (``empresa, run_id,
-    employee_id, amount``) is given, its lines of non-final runs are added in
-    their economic month, with the centres of that month. Site, position and job
-    type are the employee's latest.
+    employee's termination month on, plus the employer contribution lines
+    (``empresa, run_id, employee_id, amount``) of non-final runs in their economic
+    month, with the centres of that month. Without a ``contributions`` table the
+    declared contributions prorated per employee stand in for it
+    (:func:`employer_contribution_lines`). Contribution lines carry no name, CUIL
+    or item. Site, position and job type are the employee's latest.
     """
+    if contributions is None:
+        contributions = employer_contribution_lines(src)
     emp = payroll.employees(src).select("empresa", "employee_id", "employee_name", "cuil")
     term = workforce.infer_terminations(src).select("empresa", "employee_id",
                                                     "termination_period")
@@ -128,16 +143,16 @@ def recurring_employer_cost(src: Sources, contributions: DataFrame | None = None
                              & (F.col("termination_period") <= F.col("period")), F.lit(False)))
           .select("empresa", "period", "employee_id", "employee_name", "cuil", "category",
                   "item_name", "amount"))
-    if contributions is not None:
-        runs = payroll.runs(src).select("empresa", "run_id", "run_class", "economic_period")
-        extra = (contributions.join(runs, ["empresa", "run_id"], "inner")
-                 .where(F.coalesce("run_class", F.lit(C.RUN_CLASS_MONTHLY)) != C.RUN_CLASS_FINAL)
-                 .selectExpr("empresa", "economic_period AS period", "employee_id",
-                             "CAST(NULL AS STRING) AS employee_name",
-                             "CAST(NULL AS STRING) AS cuil",
-                             "'CONTRIBUCION_PATRONAL' AS category",
-                             "CAST(NULL AS STRING) AS item_name", "amount"))
-        ln = ln.unionByName(extra)
+    runs = payroll.runs(src).select("empresa", "run_id", "run_class", "economic_period")
+    extra = (contributions.join(runs, ["empresa", "run_id"], "inner")
+             .where(F.coalesce("run_class", F.lit(C.RUN_CLASS_MONTHLY)) != C.RUN_CLASS_FINAL)
+             .selectExpr("empresa", "economic_period AS period", "employee_id",
+                         "CAST(NULL AS STRING) AS employee_name",
+                         "CAST(NULL AS STRING) AS cuil",
+                         "'CONTRIBUCION_PATRONAL' AS category",
+                         "CAST(NULL AS STRING) AS item_name",
+                         "CAST(amount AS DECIMAL(18,2)) AS amount"))
+    ln = ln.unionByName(extra)
     codes, names, _ = payroll.center_labels("centers")
     cen = payroll.centers_in_force(src).select("empresa", "employee_id", "period",
                                                codes.alias("center_codes"),

@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from conftest import collect, d, make_sources
 
-from ledgerworks.plans import payroll
+from ledgerworks.plans import fact, payroll
 
 ITEMS = [
     {"codigo": 1, "nombre": "Basico", "clase1": 1, "categoria": "HABER_REMUN",
@@ -112,3 +112,47 @@ def test_cost_by_center_reconciles_with_labor_cost(spark):
             assert r.s is None
         else:
             assert abs(r.s - r.t) <= Decimal("0.000001") * 3 * r.n
+
+
+def test_recurring_cost_adds_contributions_in_their_economic_month(spark):
+    # Run 1 is May's monthly run; run 2 (class 5) settles May in June; run 3 is June's.
+    # Pay lines stay in their run's month; contribution lines of final runs are left out.
+    runs = [_run(1, "202605"), _run(2, "202606", 5), _run(3, "202606")]
+    emps = [{"codigo": 1, "empresa": "EMPR0001", "nombre": "A", "cuil": "20111111112"}]
+    lines = [{"liquidac": 1, "empleado": 1, "empresa": "EMPR0001", "concepto": 1,
+              "valortotal": Decimal("600.00")},
+             {"liquidac": 1, "empleado": 1, "empresa": "EMPR0001", "concepto": 20,
+              "valortotal": Decimal("66.00")},
+             {"liquidac": 2, "empleado": 1, "empresa": "EMPR0001", "concepto": 1,
+              "valortotal": Decimal("100.00")},
+             {"liquidac": 3, "empleado": 1, "empresa": "EMPR0001", "concepto": 10,
+              "valortotal": Decimal("50.00")}]
+    contrib = spark.createDataFrame(
+        [("EMPR0001", 1, 1, Decimal("120.00")), ("EMPR0001", 2, 1, Decimal("20.00")),
+         ("EMPR0001", 3, 1, Decimal("7.50"))],
+        "empresa string, run_id bigint, employee_id bigint, amount decimal(18,2)")
+    src = make_sources(spark, pay_runs=runs, employees=emps, pay_lines=lines, pay_items=ITEMS)
+    got = collect(fact.recurring_employer_cost(src, contrib), "period", "category", "cuil",
+                  "amount")
+    assert got == [("202605", "CONTRIBUCION_PATRONAL", None, Decimal("120.00")),
+                   ("202605", "HABER_REMUN", "20111111112", Decimal("600.00")),
+                   ("202606", "CONTRIBUCION_PATRONAL", None, Decimal("7.50")),
+                   ("202606", "HABER_REMUN", "20111111112", Decimal("100.00")),
+                   ("202606", "NO_REMUN", "20111111112", Decimal("50.00"))]
+
+
+def test_recurring_cost_prorates_declarations_without_a_contribution_table(spark):
+    runs = [_run(1, "202605")]
+    emps = [{"codigo": c, "empresa": "EMPR0001", "nombre": n, "cuil": "20111111112"}
+            for c, n in ((1, "A"), (2, "B"))]
+    lines = [{"liquidac": 1, "empleado": 1, "empresa": "EMPR0001", "concepto": 1,
+              "valortotal": Decimal("300.00")},
+             {"liquidac": 1, "empleado": 2, "empresa": "EMPR0001", "concepto": 1,
+              "valortotal": Decimal("100.00")}]
+    decl = [{"empresa": "EMPR0001", "periodo": "202605", "ss_contrib": Decimal("40.00"),
+             "os_contrib": Decimal("0.00")}]
+    src = make_sources(spark, pay_runs=runs, employees=emps, pay_lines=lines, pay_items=ITEMS,
+                       declarations=decl)
+    got = collect(fact.recurring_employer_cost(src).where("category = 'CONTRIBUCION_PATRONAL'"),
+                  "employee_id", "amount")
+    assert got == [(1, Decimal("30.00")), (2, Decimal("10.00"))]
