@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerworks.plans import workforce
 from ledgerworks.sources.tables import Sources
@@ -38,6 +39,19 @@ def register_active_roster_function(spark: SparkSession, src: Sources,
     return name
 
 
+def active_roster_for_periods(spark: SparkSession, src: Sources, periods: DataFrame,
+                              column: str = "period", name: str = "active_roster") -> DataFrame:
+    """The active roster of every period listed in ``periods[column]``.
+
+    The registered table function is applied to each parameter row with a
+    ``LATERAL`` join, which Spark turns into an ordinary join on the period.
+    """
+    register_active_roster_function(spark, src, name)
+    params = f"{name}_params"
+    periods.select(F.col(column).alias("p")).distinct().createOrReplaceTempView(params)
+    return spark.sql(f"SELECT r.* FROM {params} AS q, LATERAL {name}(q.p) AS r")
+
+
 def sql_report(spark: SparkSession, src: Sources, text: str,
                params: Mapping[str, object] | None = None,
                jobs: Mapping[str, Callable[[Sources], DataFrame]] | None = None) -> DataFrame:

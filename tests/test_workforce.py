@@ -99,3 +99,18 @@ def test_roster_status_on_as_of_date(spark):
     src = make_sources(spark, employees=emps, contracts=contracts)
     got = collect(workforce.roster(src, "2026-06-15"), "employee_id", "status", "contract_days")
     assert got == [(1, "Baja", -5), (2, "SinContrato", None)]
+
+
+def test_sql_table_function_applied_to_each_period(spark):
+    from ledgerworks.plans import sqlapi
+    runs = [_run(1, "202604"), _run(2, "202605"), _run(3, "202605", 5)]
+    emps = [{"codigo": c, "empresa": "EMPR0001", "nombre": "x"} for c in (1, 2)]
+    lines = [_line(1, 1), _line(2, 1), _line(1, 2), _line(2, 2), _line(3, 2, 40, "9.00")]
+    src = make_sources(spark, pay_runs=runs, employees=emps, pay_lines=lines, pay_items=ITEMS)
+    periods = spark.createDataFrame([("202604",), ("202605",), ("202605",), ("202612",)],
+                                    "period string")
+    got = sqlapi.active_roster_for_periods(spark, src, periods, name="roster_fn_test")
+    # employee 2's final settlement (run 3) belongs to April, so they are not active in April
+    assert collect(got, "period", "employee_id") == [("202604", 1), ("202605", 1)]
+    single = spark.sql("SELECT employee_id FROM roster_fn_test('202605')")
+    assert collect(single) == [(1,)]
