@@ -25,12 +25,32 @@ RECOMMENDED_CONF = {
 }
 
 
+def shuffle_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle settings sized for ``input_bytes`` of input on ``cores`` executor cores.
+
+    The initial number of shuffle partitions gives each about ``partition_bytes``
+    of the input (at least two waves of tasks over all cores, at most 100,000
+    partitions); adaptive execution then merges small partitions towards the
+    advisory size and splits skewed ones, so a company holding a third of the
+    rows does not end up in one task.
+    """
+    by_size = -(-input_bytes // partition_bytes)
+    partitions = max(2 * cores, min(by_size, 100_000))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 128 << 20)),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "ledgerworks",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` applied.
 
     On a cluster leave ``master`` unset so the launcher decides; pass
-    ``spark.checkpoint.dir`` in ``extra`` pointing at shared storage.
+    ``spark.checkpoint.dir`` in ``extra`` pointing at shared storage, and the
+    result of :func:`shuffle_conf` for the size of the input.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -56,3 +56,13 @@ def test_job_type_rules(spark):
     df = spark.createDataFrame(names, "name string")
     got = [r.j for r in df.select(job_type("name").alias("j")).collect()]
     assert got == ["COCINA", "SERVICIO", "OTROS", "OTROS", "OTROS", "SERVICIO", "SERVICIO"]
+
+
+def test_shuffle_conf_scales_with_input():
+    from ledgerworks.session import shuffle_conf
+    small = shuffle_conf(10 << 20, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = shuffle_conf(100 << 40, cores=8000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    mid = shuffle_conf(1 << 40, cores=800)
+    assert mid["spark.sql.shuffle.partitions"] == "4096"
