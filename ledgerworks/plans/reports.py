@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerworks import config as C
@@ -333,10 +333,11 @@ def payroll_snapshot(src: Sources, out_dir: str, as_of: str = C.AS_OF,
                      from_period: str = FROM_PERIOD) -> DataFrame:
     """The payroll dashboard document.
 
-    Aggregated sections (periods, centres, companies, monthly headcount and cost)
-    are nested into one row: their size is bounded by the calendar and the
-    catalogs. Per-person sections (active roster, movements) are written as JSON
-    Lines under ``out_dir`` and referenced from the document by path and count.
+    The filter values (periods, centres, companies) and the headline figures are
+    nested into one row: they are bounded by the calendar and the catalogs. The
+    monthly headcount and cost facts and the per-person sections (active roster,
+    movements) are written as JSON Lines under ``out_dir`` and referenced from
+    the document by path and row count, so no section is gathered into one task.
     """
     # The sections share these results: each is computed once, upstream first,
     # and kept in the checkpoint folder for the rest of the job.
@@ -347,28 +348,26 @@ def payroll_snapshot(src: Sources, out_dir: str, as_of: str = C.AS_OF,
     src.pin(payroll.cost_by_center(src))
     dims = report_dimensions(src, from_period)
     active = workforce.current_active_roster(src)
-    moves = movement_detail(src, from_period)
-    active_path, moves_path = f"{out_dir}/nominaActiva", f"{out_dir}/altasBajas"
-    active.write.mode("errorifexists").json(active_path, ignoreNullFields=False)
-    moves.write.mode("errorifexists").json(moves_path, ignoreNullFields=False)
+    sections = {
+        "nominaMensual": headcount_fact(src, from_period),
+        "costoMensual": cost_fact(src, from_period),
+        "nominaActiva": active,
+        "altasBajas": movement_detail(src, from_period),
+    }
+    counts = []
+    for name, df in sections.items():
+        obs = Observation(name)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").json(
+            f"{out_dir}/{name}", ignoreNullFields=False)
+        counts.append(F.struct(F.lit(f"{out_dir}/{name}").alias("path"),
+                               F.lit(obs.get["rows"]).cast("bigint").alias("rows")).alias(name))
 
     def values(kind: str) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col("kind") == kind, F.col("value"))))
 
     doc = dims.agg(values("period").alias("periodos"), values("center").alias("centrosCosto"),
                    values("company").alias("empresas"))
-    hc = headcount_fact(src, from_period).agg(
-        F.array_sort(F.collect_list(F.struct("period", "empresa", "center_name", "job_type",
-                                             "employees"))).alias("nominaMensual"))
-    cost = cost_fact(src, from_period).agg(
-        F.array_sort(F.collect_list(F.struct("period", "empresa", "center_name", "job_type",
-                                             "category", "amount"))).alias("costoMensual"))
     act = active.agg(F.max("period").alias("periodoEvaluado"), F.count("*").alias("totalActivos"))
-    mv = moves.agg(F.count("*").alias("altasBajasRows"))
-    return (one_row_join(doc, hc, cost, act, mv)
+    return (one_row_join(doc, act)
             .select(F.lit(as_of).alias("lastUpdated"), "periodoEvaluado", "totalActivos",
-                    "periodos", "centrosCosto", "empresas", "nominaMensual", "costoMensual",
-                    F.struct(F.lit(active_path).alias("path"), F.col("totalActivos").alias("rows"))
-                    .alias("nominaActiva"),
-                    F.struct(F.lit(moves_path).alias("path"), F.col("altasBajasRows").alias("rows"))
-                    .alias("altasBajas")))
+                    "periodos", "centrosCosto", "empresas", *counts))
