@@ -156,3 +156,20 @@ def test_recurring_cost_prorates_declarations_without_a_contribution_table(spark
     got = collect(fact.recurring_employer_cost(src).where("category = 'CONTRIBUCION_PATRONAL'"),
                   "employee_id", "amount")
     assert got == [(1, Decimal("30.00")), (2, Decimal("10.00"))]
+
+
+def test_labor_cost_fact_splits_measures_over_centre_name_tokens(spark):
+    runs = [_run(1, "202605")]
+    emps = [{"codigo": 1, "empresa": "EMPR0001", "nombre": "A", "cuil": "20111111112",
+             "fchantig": d("2020-03-01")}]
+    lines = [{"liquidac": 1, "empleado": 1, "empresa": "EMPR0001", "concepto": 1,
+              "valortotal": Decimal("100.01")}]
+    hist = [{"empleado": 1, "empresa": "EMPR0001", "ctrocosto": 7, "fecha": d("2026-01-01")}]
+    centers = [{"empresa": "EMPR0001", "codigo": 7, "nombre": "Cocina/ Salon "}]
+    src = make_sources(spark, pay_runs=runs, employees=emps, pay_lines=lines, pay_items=ITEMS,
+                       center_history=hist, cost_centers=centers)
+    got = collect(fact.labor_cost_fact(src), "center_token", "sueldo_basico", "gross_rem",
+                  "total_cost", "seniority_years")
+    # 100.01 / 2 = 50.005 rounds half away from zero in each token's row
+    assert got == [("Cocina", Decimal("50.01"), Decimal("50.01"), Decimal("50.01"), 6),
+                   ("Salon", Decimal("50.01"), Decimal("50.01"), Decimal("50.01"), 6)]

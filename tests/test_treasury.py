@@ -53,3 +53,23 @@ def test_global_rank_matches_a_single_window(spark):
     got = [r.k for r in ranked.orderBy("r").collect()]
     assert got == sorted(got)
     assert [r.r for r in ranked.orderBy("r").collect()] == list(range(1, 5001))
+
+
+def test_third_party_portfolio_keeps_positive_cheques_and_labels_issuers(spark):
+    received = spark.createDataFrame(
+        [(" empr0003", 1, "Banco Uno SA", "B1", "001", 11, Decimal("100.00"), d("2026-06-01"),
+          d("2026-06-15"), dt.datetime(2026, 6, 2)),
+         ("EMPR0003", 2, "   ", "B1", "001", 12, Decimal("50.00"), d("2026-06-10"),
+          d("2026-06-20"), dt.datetime(2026, 6, 11)),
+         ("EMPR0003", 3, None, "B2", "002", 13, Decimal("70.00"), d("2026-05-01"),
+          d("2026-05-31"), dt.datetime(2026, 5, 2)),
+         ("EMPR0003", 4, "X", "B2", "002", 14, Decimal("-70.00"), d("2026-05-01"),
+          d("2026-09-30"), dt.datetime(2026, 5, 2))],
+        "empresa string, codigo bigint, emisor string, banco string, sucursal string, "
+        "numero bigint, importe decimal(18,2), fecha date, vencim date, _fecha_carga timestamp_ntz")
+    got = collect(treasury.third_party_cheque_portfolio(received, "2026-06-15"),
+                  "empresa", "cheque_id", "issuer", "due_period", "days_to_maturity",
+                  "days_held", "term_days", "bucket")
+    assert got == [("EMPR0003", 1, "Banco Uno SA", "202606", 0, 14, 14, "2. Vence hoy"),
+                   ("EMPR0003", 2, "(SIN EMISOR)", "202606", 5, 5, 10, "3. 1-7 dias"),
+                   ("EMPR0003", 3, None, "202605", -15, 45, 30, "1. Vencido")]
