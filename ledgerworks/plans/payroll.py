@@ -132,8 +132,12 @@ def _center_catalog(src: Sources) -> DataFrame:
 
 
 def paid_months(src: Sources) -> DataFrame:
-    """Distinct (company, employee, period) with a line in a run of that period."""
-    return src.memo("paid_months", lambda: run_lines(src).select(
+    """Distinct (company, employee, period) with a line in a run of that period.
+
+    Read from the per-run totals (one row per run and employee) rather than
+    from the lines.
+    """
+    return src.memo("paid_months", lambda: run_employee_gross(src).select(
         "empresa", "employee_id", "period").distinct())
 
 
@@ -204,21 +208,33 @@ def payslip_detail(src: Sources) -> DataFrame:
 # --------------------------------------------------------------------------- labour cost
 
 def run_employee_gross(src: Sources) -> DataFrame:
-    """Per company, run and employee (known or not): both grosses and the pay-item sums.
+    """Per company, run and employee (known or not): both grosses, in existing runs.
 
     Only positive lines count towards the grosses; unknown items add nothing.
+    The lines are summed in integer cents (64-bit sums, no wide-decimal
+    arithmetic per line) on the narrow key (company, employee, run), which the
+    lines' partitioning already satisfies, before the run's facts are joined to
+    the much smaller result.
     """
     def build() -> DataFrame:
-        ln = run_lines(src)
+        ln = lines(src).selectExpr("empresa", "liquidac AS run_id", "empleado AS employee_id",
+                                   "concepto AS item_id", "valortotal AS amount")
+        it = items(src).select("item_id", "item_class1")
+        cents = F.expr("CAST(amount * 100 AS BIGINT)")
         pos = F.col("amount") > 0
-        rem = F.when(pos & F.col("item_class1").isin(*C.CONTRIBUTORY_CLASSES), F.col("amount"))
-        nonrem = F.when(pos & F.col("item_class1").isin(*C.NON_CONTRIBUTORY_CLASSES),
-                        F.col("amount"))
-        return (ln.groupBy("empresa", "employee_id", "run_id", "period", "economic_period",
-                           "run_class", "closing_date", "pay_date")
-                .agg(F.coalesce(F.sum(rem), F.lit(0)).cast("decimal(28,2)").alias("gross_rem"),
-                     F.coalesce(F.sum(nonrem), F.lit(0)).cast("decimal(28,2)")
-                     .alias("gross_nonrem")))
+        rem = F.when(pos & F.col("item_class1").isin(*C.CONTRIBUTORY_CLASSES), cents)
+        nonrem = F.when(pos & F.col("item_class1").isin(*C.NON_CONTRIBUTORY_CLASSES), cents)
+        sums = (ln.join(it, "item_id", "left")
+                .groupBy("empresa", "employee_id", "run_id")
+                .agg(F.coalesce(F.sum(rem), F.lit(0)).alias("rem_c"),
+                     F.coalesce(F.sum(nonrem), F.lit(0)).alias("nonrem_c")))
+        out = sums.join(runs(src), ["empresa", "run_id"], "inner").select(
+            "empresa", "employee_id", "run_id", "period", "economic_period", "run_class",
+            "closing_date", "pay_date",
+            (F.col("rem_c").cast("decimal(20,0)") / 100).cast("decimal(28,2)").alias("gross_rem"),
+            (F.col("nonrem_c").cast("decimal(20,0)") / 100).cast("decimal(28,2)")
+            .alias("gross_nonrem"))
+        return out
     return src.memo("run_employee_gross", build)
 
 
