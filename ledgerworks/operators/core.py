@@ -1,7 +1,8 @@
-"""Top-1 per key, zero-filled pivots, non-zero unpivots and ranked top-k."""
+"""Top-1 per key, zero-filled pivots, non-zero unpivots, paired list explode and ranked top-k."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,6 +58,23 @@ def unpivot_nonzero(df: DataFrame, ids: Sequence[str], measures: Sequence[str],
     return long.where(F.col(value).isNotNull() & (F.col(value) != 0))
 
 
+def zip_explode(df: DataFrame, codes: str, names: str, sep: str = " / ",
+                code_col: str = "code", name_col: str = "name") -> DataFrame:
+    """One row per position of two packed lists (``"1 / 2"`` and ``"A / B"``), trimmed.
+
+    Items are paired by position; positions beyond the shorter list drop out
+    (``arrays_zip`` alone would pad them with null). A null list gives no rows.
+    """
+    pattern = r"\s*" + re.escape(sep.strip()) + r"\s*"
+    a = F.split(F.trim(F.col(codes)), pattern)
+    b = F.split(F.trim(F.col(names)), pattern)
+    pairs = F.slice(F.arrays_zip(a.alias("c"), b.alias("n")), 1, F.least(F.size(a), F.size(b)))
+    return (df.withColumn("_pair", F.explode(pairs))
+            .withColumn(code_col, F.trim(F.col("_pair.c")))
+            .withColumn(name_col, F.trim(F.col("_pair.n")))
+            .drop("_pair"))
+
+
 def top_k_ranked(df: DataFrame, order: Sequence[Column], k: int | None,
                  rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with their 1-based position.

@@ -66,3 +66,13 @@ def test_shuffle_conf_scales_with_input():
     assert big["spark.sql.shuffle.partitions"] == "100000"
     mid = shuffle_conf(1 << 40, cores=800)
     assert mid["spark.sql.shuffle.partitions"] == "4096"
+
+
+def test_zip_explode_pairs_by_position_and_drops_unmatched(spark):
+    from ledgerworks.operators import zip_explode
+    df = spark.createDataFrame(
+        [(1, "10 / 20 / 30", "Cocina / Salon"), (2, "7", "Barra"), (3, None, "X")],
+        "id int, codes string, names string")
+    got = sorted(tuple(r) for r in zip_explode(df, "codes", "names").select("id", "code", "name")
+                 .collect())
+    assert got == [(1, "10", "Cocina"), (1, "20", "Salon"), (2, "7", "Barra")]
