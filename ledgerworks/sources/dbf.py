@@ -37,6 +37,9 @@ from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, Dou
                                IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
+# Encodings whose first 128 code points are ASCII, so ASCII-only text needs no decoding.
+ASCII_COMPATIBLE = ("cp1252", "latin-1", "latin1", "iso-8859-1", "utf-8", "utf8", "ascii",
+                    "cp850", "cp437")
 HEADER_SIZE = 32
 DESCRIPTOR_SIZE = 32
 JULIAN_DAY_0001 = 1721426
@@ -200,11 +203,114 @@ def _date(cells, f: Field, strict: bool) -> list:
     return out
 
 
+_NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+
+
+def _ascii_strings(cols):
+    """The fixed-width cells of ``cols`` (an ``n x width`` byte matrix) as Arrow strings.
+
+    None unless every byte is ASCII, where CP1252 and UTF-8 agree.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    if cols.size and int(cols.max()) >= 0x80:
+        return None
+    n, width = cols.shape
+    buf = pa.py_buffer(np.ascontiguousarray(cols).tobytes())
+    fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(max(width, 1)), n, [None, buf])
+    return fixed.cast(pa.binary()).cast(pa.string())
+
+
+def _fast_number(cols, f: Field, t: DataType):
+    """Vectorised :func:`_number` for plain decimal text, or None to decode cell by cell.
+
+    Only values the cell-by-cell path reads exactly the same way are taken here:
+    optional minus, digits and at most the target's decimals; blank or ``.`` is null.
+    """
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    text = _ascii_strings(cols)
+    if text is None:
+        return None
+    text = pc.utf8_trim(text, characters=" \x00")
+    empty = pc.or_(pc.equal(text, ""), pc.equal(text, "."))
+    values = pc.if_else(empty, pa.scalar(None, pa.string()), text)
+    if not pc.all(pc.or_kleene(pc.is_null(values),
+                               pc.match_substring_regex(values, _NUMBER))).as_py():
+        return None
+    try:
+        if isinstance(t, LongType):
+            if pc.any(pc.match_substring(values, ".")).as_py():
+                return None
+            return values.cast(pa.int64())
+        if pc.any(pc.match_substring_regex(values, rf"\.[0-9]{{{t.scale + 1},}}$")).as_py():
+            return None
+        return values.cast(_arrow_type(t))
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return None
+
+
+def _fast_date(cols):
+    """Vectorised :func:`_date` when every cell is blank, zeros or a valid ``yyyyMMdd``."""
+    import numpy as np
+    import pyarrow as pa
+
+    if cols.shape[1] < 8:
+        return None
+    d = cols[:, :8].astype(np.int64)
+    blank = np.all((d == 32) | (d == 0), axis=1) | np.all(d == ord("0"), axis=1)
+    digits = d - ord("0")
+    if not np.all(blank | np.all((digits >= 0) & (digits <= 9), axis=1)):
+        return None
+    digits = np.where(blank[:, None], 0, digits)
+    year = digits[:, 0] * 1000 + digits[:, 1] * 100 + digits[:, 2] * 10 + digits[:, 3]
+    month = digits[:, 4] * 10 + digits[:, 5]
+    day = digits[:, 6] * 10 + digits[:, 7]
+    ok = blank | ((year >= 1) & (month >= 1) & (month <= 12) & (day >= 1))
+    if not np.all(ok):
+        return None
+    y = np.where(blank, 1970, year)
+    m = np.where(blank, 1, month)
+    dd = np.where(blank, 1, day)
+    first = (y - 1970).astype("datetime64[Y]").astype("datetime64[M]") + (m - 1)
+    dates = first.astype("datetime64[D]") + (dd - 1)
+    # a day past the month's end (30 February) spills into the next month: not valid
+    if not np.all(blank | (dates.astype("datetime64[M]") == first)):
+        return None
+    return pa.array(dates, type=pa.date32(), mask=blank)
+
+
+class _Cells:
+    """The cells of one column as ``bytes``, made only when a column is decoded cell by cell."""
+
+    def __init__(self, cols):
+        self.cols = cols
+        self._items = None
+
+    def _list(self) -> list:
+        if self._items is None:
+            self._items = [bytes(r) for r in self.cols]
+        return self._items
+
+    def __iter__(self):
+        return iter(self._list())
+
+    def __len__(self) -> int:
+        return len(self.cols)
+
+
 def decode_records(data: bytes, header: Header, schema: StructType, encoding: str = "cp1252",
                    strict: bool = False):
-    """Decode whole records into an Arrow record batch of ``schema``."""
+    """Decode whole records into an Arrow record batch of ``schema``.
+
+    Plain ASCII text, numbers and dates are decoded column-wide with Arrow and
+    NumPy; a column holding anything else is decoded cell by cell.
+    """
     import numpy as np
     import pyarrow as pa
+    import pyarrow.compute as pc
 
     rec = header.record_length
     n = len(data) // rec  # a short final record is ignored
@@ -220,7 +326,7 @@ def decode_records(data: bytes, header: Header, schema: StructType, encoding: st
             continue
         start = 1 + f.offset
         cols = live[:, start:start + f.length]
-        cells = [bytes(r) for r in cols] if f.type not in "IBYT" else None
+        cells = _Cells(cols)
         if f.type == "I":
             values = np.ascontiguousarray(cols[:, :4]).view("<i4").ravel()
             arrays.append(pa.array(values, type=pa.int32()))
@@ -239,16 +345,22 @@ def decode_records(data: bytes, header: Header, schema: StructType, encoding: st
                     for d, ms in pair]
             arrays.append(pa.array(vals, type=pa.timestamp("us")))
         elif f.type in ("N", "F"):
-            arrays.append(pa.array(_number(cells, f, t, strict), type=_arrow_type(t)))
+            fast = _fast_number(cols, f, t)
+            arrays.append(fast if fast is not None else
+                          pa.array(_number(cells, f, t, strict), type=_arrow_type(t)))
         elif f.type == "D":
-            arrays.append(pa.array(_date(cells, f, strict), type=pa.date32()))
+            fast = _fast_date(cols)
+            arrays.append(fast if fast is not None else
+                          pa.array(_date(cells, f, strict), type=pa.date32()))
         elif f.type == "L":
             arrays.append(pa.array([c[:1] in (b"T", b"t", b"Y", b"y") for c in cells],
                                    type=pa.bool_()))
         elif f.type == "M":
             arrays.append(pa.array(["(memo)"] * len(cells), type=pa.string()))
         else:
-            arrays.append(pa.array(_text(cells, encoding), type=pa.string()))
+            fast = _ascii_strings(cols) if encoding.lower() in ASCII_COMPATIBLE else None
+            arrays.append(pc.utf8_rtrim(fast, characters=" \x00") if fast is not None
+                          else pa.array(_text(cells, encoding), type=pa.string()))
     return pa.RecordBatch.from_arrays(arrays, names=[sf.name for sf in schema.fields])
 
 

@@ -5,6 +5,7 @@ import struct
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import DecimalType, LongType
 
 from ledgerworks.sources.dbf import dbf_catalog, dbf_scan
 
@@ -86,3 +87,50 @@ def test_columns_ignore_case_and_catalog(spark, tmp_path_factory):
     cat = dbf_catalog(spark, str(folder)).collect()
     assert [c.field_name for c in cat] == [f[0] for f in LAYOUT]
     assert cat[0].records == 21 and cat[0].record_length == 1 + sum(f[2] for f in LAYOUT)
+
+
+def test_column_wide_decoding_equals_cell_by_cell():
+    import random
+
+    import numpy as np
+
+    from ledgerworks.sources import dbf
+
+    rng = random.Random(7)
+
+    def matrix(values, width):
+        raw = b"".join(v.ljust(width)[:width] for v in values)
+        return np.frombuffer(raw, dtype=np.uint8).reshape(len(values), width)
+
+    numbers = [b"", b".", b"  12.5", b"-0.00", b"000123", b"-7", b"  3.14", b"\x00\x00",
+               b"99999999.99", b".5"] + [str(rng.randint(-10**6, 10**6) / 100).encode()
+                                         for _ in range(200)]
+    num = matrix([v.rjust(12) for v in numbers], 12)
+    f = dbf.Field("X", "N", 12, 2, 0)
+    t = DecimalType(18, 2)
+    fast = dbf._fast_number(num, f, t)
+    assert fast is not None
+    assert fast.to_pylist() == dbf._number([bytes(r) for r in num], f, t, False)
+
+    ints = matrix([str(rng.randint(-10**9, 10**9)).encode().rjust(11) for _ in range(100)]
+                  + [b"", b"."], 11)
+    fi = dbf.Field("N", "N", 11, 0, 0)
+    fast = dbf._fast_number(ints, fi, LongType())
+    assert fast.to_pylist() == dbf._number([bytes(r) for r in ints], fi, LongType(), False)
+    # more decimals than the target keeps, or an exponent: decoded cell by cell
+    assert dbf._fast_number(matrix([b"1.234"], 12), f, t) is None
+    assert dbf._fast_number(matrix([b"1e5"], 12), f, t) is None
+
+    days = [b"20260415", b"        ", b"00000000", b"20240229", b"19991231"] + [
+        f"{rng.randint(1900, 2099):04d}{rng.randint(1, 12):02d}{rng.randint(1, 28):02d}".encode()
+        for _ in range(200)]
+    dm = matrix(days, 8)
+    fd = dbf.Field("D", "D", 8, 0, 0)
+    assert dbf._fast_date(dm).to_pylist() == dbf._date([bytes(r) for r in dm], fd, False)
+    assert dbf._fast_date(matrix([b"20230229"], 8)) is None
+    assert dbf._fast_date(matrix([b"2026-4-1"], 8)) is None
+
+    texts = matrix([b"Juan Perez  ", b"", b"a\x00\x00", b"  lead"], 12)
+    assert dbf._ascii_strings(texts).to_pylist() == [
+        bytes(r).decode("ascii") for r in texts]
+    assert dbf._ascii_strings(matrix(["Café".encode("cp1252")], 6)) is None
