@@ -141,6 +141,43 @@ def paid_months(src: Sources) -> DataFrame:
         "empresa", "employee_id", "period").distinct())
 
 
+def _center_intervals(src: Sources) -> DataFrame:
+    """Each employee's cost-centre assignments as intervals with the codes starting together."""
+    return src.memo("center_intervals", lambda: asof_intervals(
+        src.table("center_history").selectExpr(
+            "empresa", "empleado AS employee_id", "ctrocosto AS code", "fecha"),
+        ["empresa", "employee_id"], "fecha", ["code"], out="codes"))
+
+
+def _center_names(src: Sources) -> DataFrame:
+    """Per company, its centre catalog as one map from code to name.
+
+    One row per company; Spark sizes it from the catalog file for the broadcast.
+    """
+    return src.memo("center_names", lambda: _center_catalog(src).groupBy("empresa").agg(
+        F.map_from_entries(F.collect_list(F.struct("code", "name"))).alias("_names")))
+
+
+def with_month_end_centers(src: Sources, rows: DataFrame) -> DataFrame:
+    """``rows`` (with company, employee and period) plus ``centers`` in force at month end.
+
+    ``centers`` is the array of (code, name) of the latest assignment date on or
+    before the period's last day, codes ascending; codes missing from the
+    catalog drop out (no older assignment takes their place); empty when none.
+    The rows meet the history in one as-of join and the catalog in a broadcast
+    lookup, so no separate list of paid months is built.
+    """
+    probe = rows.withColumn("_month_end", period_end("period"))
+    hit = asof_join(probe, _center_intervals(src), ["empresa", "employee_id"], "_month_end")
+    named = hit.join(_center_names(src), "empresa", "left")
+    centers = F.expr(
+        "transform(filter(coalesce(codes, array()), "
+        "c -> coalesce(map_contains_key(_names, c.code), false)), "
+        "c -> named_struct('code', c.code, 'name', _names[c.code]))")
+    return named.withColumn("centers", centers).drop("_month_end", "valid_from", "codes",
+                                                      "_names")
+
+
 def centers_in_force(src: Sources) -> DataFrame:
     """Per paid employee-month, the array of (code, name) centres in force at month end.
 
@@ -148,10 +185,7 @@ def centers_in_force(src: Sources) -> DataFrame:
     code drops out and no older assignment takes its place.
     """
     def build() -> DataFrame:
-        hist = src.table("center_history").selectExpr(
-            "empresa", "empleado AS employee_id", "ctrocosto AS code", "fecha")
-        intervals = asof_intervals(hist, ["empresa", "employee_id"], "fecha", ["code"],
-                                   out="codes")
+        intervals = _center_intervals(src)
         probe = paid_months(src).withColumn("month_end", period_end("period"))
         hit = asof_join(probe, intervals, ["empresa", "employee_id"], "month_end")
         exploded = hit.select("empresa", "employee_id", "period",
@@ -284,6 +318,26 @@ def _with_cents(rows: DataFrame) -> DataFrame:
         "pool_c": F.expr("CAST(pool * 100 AS DECIMAL(38,0))")})
 
 
+def _labor_cost_rows(src: Sources) -> DataFrame:
+    """Labour cost per run and employee with the month-end ``centers`` array."""
+    def build() -> DataFrame:
+        rows = with_month_end_centers(src, _with_cents(cost_rows(src)))
+        social = F.when(F.col("base_c") > 0,
+                        div_round(F.col("gr_c") * F.col("pool_c"), F.col("base_c"))
+                        ).otherwise(F.lit(0))
+        total = F.when(F.col("base_c") > 0,
+                       div_round((F.col("gr_c") + F.col("gn_c")) * F.col("base_c")
+                                 + F.col("gr_c") * F.col("pool_c"), F.col("base_c"))
+                       ).otherwise(F.col("gr_c") + F.col("gn_c"))
+        return rows.select("empresa", "period", "run_id", "employee_id", "cuil",
+                           F.col("gross_rem").cast(MONEY).alias("gross_rem"),
+                           F.col("gross_nonrem").cast(MONEY).alias("gross_nonrem"),
+                           from_units(social, 2).alias("social_cost"),
+                           F.lit(0).cast(MONEY).alias("union_cost"),
+                           from_units(total, 2).alias("total_cost"), "centers")
+    return src.memo("labor_cost_rows", build)
+
+
 def labor_cost_detail(src: Sources) -> DataFrame:
     """What each employee cost in each pay run, with month-end cost centres.
 
@@ -293,27 +347,11 @@ def labor_cost_detail(src: Sources) -> DataFrame:
     (the unrounded share). ``union_cost`` is 0: there is no union-cost input.
     """
     def build() -> DataFrame:
-        rows = _with_cents(cost_rows(src))
         codes, names, _ = center_labels("centers")
-        cen = centers_in_force(src).select("empresa", "employee_id", "period",
-                                           codes.alias("center_codes"),
-                                           names.alias("center_names"))
-        social = F.when(F.col("base_c") > 0,
-                        div_round(F.col("gr_c") * F.col("pool_c"), F.col("base_c"))
-                        ).otherwise(F.lit(0))
-        total = F.when(F.col("base_c") > 0,
-                       div_round((F.col("gr_c") + F.col("gn_c")) * F.col("base_c")
-                                 + F.col("gr_c") * F.col("pool_c"), F.col("base_c"))
-                       ).otherwise(F.col("gr_c") + F.col("gn_c"))
-        return (rows.join(cen, ["empresa", "employee_id", "period"], "left")
-                .select("empresa", "period", "run_id", "employee_id", "cuil",
-                        F.col("gross_rem").cast(MONEY).alias("gross_rem"),
-                        F.col("gross_nonrem").cast(MONEY).alias("gross_nonrem"),
-                        from_units(social, 2).alias("social_cost"),
-                        F.lit(0).cast(MONEY).alias("union_cost"),
-                        from_units(total, 2).alias("total_cost"),
-                        F.coalesce("center_codes", F.lit(C.UNASSIGNED)).alias("center_codes"),
-                        F.coalesce("center_names", F.lit(C.UNASSIGNED)).alias("center_names")))
+        return _labor_cost_rows(src).select(
+            "empresa", "period", "run_id", "employee_id", "cuil", "gross_rem", "gross_nonrem",
+            "social_cost", "union_cost", "total_cost", codes.alias("center_codes"),
+            names.alias("center_names"))
     return src.memo("labor_cost_detail", build)
 
 
@@ -368,15 +406,15 @@ def cost_by_center(src: Sources) -> DataFrame:
     are the exact 1/N share rounded to six places; names are kept whole.
     """
     def build() -> DataFrame:
-        lcd = labor_cost_detail(src).select(
+        lcd = _labor_cost_rows(src).select(
             "empresa", "period", "run_id", "employee_id",
             F.col("gross_rem").alias("BRUTO_REMUNERATIVO"),
             F.col("gross_nonrem").alias("BRUTO_NO_REMUNERATIVO"),
-            (F.col("social_cost") + F.col("union_cost")).alias("CONTRIBUCION_PATRONAL"))
-        cen = centers_in_force(src)
+            (F.col("social_cost") + F.col("union_cost")).alias("CONTRIBUCION_PATRONAL"),
+            "centers")
         unassigned = F.array(F.struct(F.lit(None).cast("int").alias("code"),
                                       F.lit(None).cast("string").alias("name")))
-        rows = (lcd.join(cen, ["empresa", "employee_id", "period"], "left")
+        rows = (lcd
                 .withColumn("centers", F.when(F.coalesce(F.size("centers"), F.lit(0)) > 0,
                                               F.col("centers")).otherwise(unassigned))
                 .withColumn("n", F.size("centers")))
