@@ -15,7 +15,7 @@ from ledgerworks.llm.texts import WORD_BREAK, text_or_empty
 WINDOW_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 
 class Rule(NamedTuple):
@@ -82,10 +82,11 @@ def order_rules(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RUL
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by texts rejected per second of work, best first.
 
-    Both are measured on at most ``sample_rows`` rows; the order changes the
-    work, never the verdict.
+    Both are measured on the first ``sample_rows`` rows that Spark can read; the
+    order changes the work, never the verdict.
     """
-    sample = stored(text_metrics(docs.limit(sample_rows), text).drop("row"), "rule-sample")
+    first = docs.select(text_or_empty(text).alias("text")).take(sample_rows)
+    sample = stored(text_metrics(docs.sparkSession.createDataFrame(first, "text string")).drop("row"), "rule-sample")
     gains = []
     for rule in rules:
         began = time.monotonic()
