@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerworks.llm.texts import text_blocks, text_or_empty
 
@@ -218,18 +219,19 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     found = spark.createDataFrame([], schema)
     for part in range(parts):
         own = passages.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        found = found.unionByName(source.mapInArrow(_search(build_index([tuple(r) for r in own], edits_percent)), schema))
+        search = _search(build_index([tuple(r) for r in own], edits_percent), to_arrow_type(schema["item_id"].dataType))
+        found = found.unionByName(source.mapInArrow(search, schema))
     return found
 
 
-def _search(index: Index):
+def _search(index: Index, id_type: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_blocks(batches, "text"):
             found = _matches(data, offsets, index)
             if found:
                 row, item, start, end, edits = zip(*found)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0).take(pa.array(row)), pa.array([index.ids[k] for k in item]),
+                    [rows.column(0).take(pa.array(row)), pa.array([index.ids[k] for k in item], id_type),
                      pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(edits, pa.int32())],
                     names=["doc_id", "item_id", "start", "end", "edits"])
     return run
