@@ -42,7 +42,7 @@ MONTH_NAMES_SHORT = (
     ("ene", 1), ("feb", 2), ("mar", 3), ("abr", 4), ("may", 5), ("jun", 6), ("jul", 7),
     ("ago", 8), ("sep", 9), ("set", 9), ("oct", 10), ("nov", 11), ("dic", 12),
 )
-MONTH_SHORT_FOLLOWERS = r"[ \-.,/0-9]"
+MONTH_SHORT_FOLLOWERS = "[ .,/0-9-]"
 MONTH_LABELS = ("Ene", "Feb", "Mar", "Abr", "May", "Jun", "Jul", "Ago", "Sep", "Oct", "Nov", "Dic")
 
 # Job-type keyword rules: the first group with a keyword found in the lower-cased

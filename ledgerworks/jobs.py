@@ -300,26 +300,32 @@ def sql_report(spark: SparkSession, root: str, cutoff: str = "2026-05-31") -> Da
         {"issued_deferred_cheques": treasury.issued_deferred_cheques})
 
 
+def pending_cheques_report_by_account(spark: SparkSession, root: str, cutoff: str = "2026-05-31",
+                                      company: str | None = None, account: int | None = None) -> DataFrame:
+    """The pending deferred-cheque screen, cheque by cheque, as parameterised SQL."""
+    import datetime
+    return sqlapi.sql_report(
+        spark, _src(spark, root), sqlapi.PENDING_CHEQUES_BY_ACCOUNT,
+        {"cutoff": datetime.date.fromisoformat(cutoff), "company": company, "account": account},
+        {"issued_cheque_lines": treasury.issued_cheque_lines})
+
+
+def third_party_cheque_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    """Received third-party cheques in portfolio."""
+    return treasury.third_party_cheque_portfolio(_src(spark, root).table("received_cheques"))
+
+
 # ----------------------------------------------------------------- streaming
 
 def fund_entries_incremental_load(spark: SparkSession, root: str) -> DataFrame:
     """Stream the cash-ledger lines into a stored table; returns the table when caught up."""
-    work = new_work_dir(spark, "fund_entries_stream")
-    query = cash_ledger.start_incremental_load(
-        spark, root, f"{work}/lines", f"{work}/_checkpoint_lines",
-        file_glob="fund_entries.parquet")
-    query.awaitTermination()
-    return cash_ledger.read_lines(spark, f"{work}/lines")
+    target = new_work_dir(spark, "fund_entries_stream")
+    cash_ledger.start_incremental_load(spark, f"{root}/fund_entries.parquet", target).awaitTermination()
+    return cash_ledger.read_lines(spark, target)
 
 
 def daily_cash_movement(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the lines, then keep their daily totals; returns the totals when caught up."""
-    work = new_work_dir(spark, "daily_cash_movement")
-    load = cash_ledger.start_incremental_load(
-        spark, root, f"{work}/lines", f"{work}/_checkpoint_lines",
-        file_glob="fund_entries.parquet")
-    load.awaitTermination()
-    daily = cash_ledger.start_daily_movement(
-        spark, f"{work}/lines", f"{work}/daily", f"{work}/_checkpoint_daily")
-    daily.awaitTermination()
-    return VersionedTable(spark, f"{work}/daily").read()
+    """Stream the lines and keep their daily totals; returns the totals when caught up."""
+    target = new_work_dir(spark, "daily_cash_movement")
+    cash_ledger.start_incremental_load(spark, f"{root}/fund_entries.parquet", target).awaitTermination()
+    return cash_ledger.read_daily(spark, target)

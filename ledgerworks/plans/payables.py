@@ -189,12 +189,12 @@ def payables_snapshot(src: Sources, out_dir: str, as_of: str = C.AS_OF) -> DataF
         cols = [order] + [c for c in df.columns if c != order]
         return df.agg(F.array_sort(F.collect_list(F.struct(*cols))).alias(name))
 
-    totals = payables_kpis(src).select(F.struct("*").alias("totales"))
+    totals = payables_kpis(src, as_of=as_of).select(F.struct("*").alias("totales"))
     doc = one_row_join(
-        totals, nest(payables_by_tenant(src), "porEmpresa", "rank"),
-        nest(payables_aging(src), "porAntiguedad", "position"),
-        nest(top_suppliers(src), "topProveedores", "rank"),
-        nest(payables_by_type(src), "porTipo", "voucher_name"),
+        totals, nest(payables_by_tenant(src, as_of=as_of), "porEmpresa", "rank"),
+        nest(payables_aging(src, as_of=as_of), "porAntiguedad", "position"),
+        nest(top_suppliers(src, as_of=as_of), "topProveedores", "rank"),
+        nest(payables_by_type(src, as_of=as_of), "porTipo", "voucher_name"),
         ledger.agg(F.count("*").alias("_rows")))
     return doc.select(F.lit(as_of).alias("lastUpdated"), "totales", "porEmpresa", "porAntiguedad",
                       "topProveedores", "porTipo",

@@ -285,15 +285,14 @@ def declaration_pools(src: Sources) -> DataFrame:
 def _period_base(src: Sources) -> DataFrame:
     """Contributory gross per company and period, over all lines (unknown employees too).
 
-    One row per company and month with a run, so at most as many rows as there
-    are runs; under that bound it is broadcast back to the employee rows.
+    One row per company and month with a run; adaptive execution broadcasts it
+    back to the employee rows if its measured size allows.
     """
     def build() -> DataFrame:
         base = (run_employee_gross(src).groupBy("empresa", "period")
                 .agg(F.sum("gross_rem").alias("base")))
         pools = declaration_pools(src)
-        return src.bounded(base.join(pools, ["empresa", "period"], "left"),
-                           src.row_count("pay_runs"))
+        return base.join(pools, ["empresa", "period"], "left")
     return src.memo("period_base", build)
 
 

@@ -82,12 +82,16 @@ def movements_by_period(src: Sources, from_period: str = FROM_PERIOD) -> DataFra
                         "coalesce(terminations, 0) AS terminations"))
 
 
-def _headcount_by_cuil(src: Sources) -> DataFrame:
-    emp = payroll.employees(src).selectExpr(
-        "empresa", "employee_id", "regexp_replace(cuil, '[^0-9]', '') AS cuil_digits")
+# People are the same if their CUIL digits are; without digits, only the employee record counts.
+_PERSON = "coalesce(nullif(regexp_replace(cuil, '[^0-9]', ''), ''), concat('#', employee_id)) AS person"
+
+
+def _headcount_by_person(src: Sources) -> DataFrame:
+    """The centres and job types a person counts in, once each however many records they have."""
+    emp = payroll.employees(src).selectExpr("empresa", "employee_id", _PERSON)
     return (workforce.headcount_by_center(src)
             .join(emp, ["empresa", "employee_id"], "inner")
-            .select("empresa", "cuil_digits", "period", "center_name", "job_type"))
+            .select("empresa", "person", "period", "center_name", "job_type").distinct())
 
 
 def movement_detail(src: Sources, from_period: str = FROM_PERIOD) -> DataFrame:
@@ -97,13 +101,13 @@ def movement_detail(src: Sources, from_period: str = FROM_PERIOD) -> DataFrame:
     null dimensions when the person is not in that month's headcount.
     """
     hires = (workforce.infer_hires(src).where(F.col("period") >= from_period)
-             .selectExpr("'ALTA' AS kind", "empresa", "cuil", "period", "hire_type AS reason"))
+             .selectExpr("'ALTA' AS kind", "empresa", "cuil", "period", "hire_type AS reason",
+                         "cuil AS person"))
     exits = (workforce.infer_terminations(src).where(F.col("termination_period") >= from_period)
              .selectExpr("'BAJA' AS kind", "empresa", "regexp_replace(cuil, '[^0-9]', '') AS cuil",
-                         "termination_period AS period", "reason"))
+                         "termination_period AS period", "reason", _PERSON))
     moves = hires.unionByName(exits)
-    hc = _headcount_by_cuil(src).withColumnRenamed("cuil_digits", "cuil")
-    return (moves.join(hc, ["empresa", "cuil", "period"], "left")
+    return (moves.join(_headcount_by_person(src), ["empresa", "person", "period"], "left")
             .select("kind", "empresa", "cuil", "period", "reason", "center_name", "job_type"))
 
 

@@ -61,6 +61,19 @@ def sql_report(spark: SparkSession, src: Sources, text: str,
     return spark.sql(text, args=dict(params or {}))
 
 
+# The pending deferred-cheque screen: every cheque to be paid after the cutoff.
+PENDING_CHEQUES_BY_ACCOUNT = """
+SELECT empresa, account_code, account_name, entry_date, cheque_date, due_date,
+       datediff(due_date, :cutoff) AS days_remaining, cheque_num, payee, supplier, cuit,
+       voucher_type, voucher_point, voucher_number, amount, reconciled, comment,
+       CAST(sum(amount) OVER (PARTITION BY empresa, account_code) AS DECIMAL(18,2)) AS account_total
+FROM issued_cheque_lines
+WHERE due_date > :cutoff AND (reconciled IS NULL OR reconciled > :cutoff)
+  AND (:company IS NULL OR empresa = upper(trim(:company)))
+  AND (:account IS NULL OR account_code = :account)
+ORDER BY empresa, account_code, due_date, supplier
+"""
+
 # A report replicating the ERP's pending deferred-cheque screen, by company.
 PENDING_CHEQUES_BY_COMPANY = """
 SELECT empresa, count(*) AS cheques, sum(amount) AS amount, min(due_date) AS first_due,

@@ -25,6 +25,11 @@ def fund_lines(src: Sources) -> DataFrame:
 
 def issued_deferred_cheques(src: Sources) -> DataFrame:
     """Deferred cheques issued in payment orders (negative lines on a ``diferido`` account)."""
+    return issued_cheque_lines(src).drop("voucher_type", "voucher_point", "voucher_number", "comment")
+
+
+def issued_cheque_lines(src: Sources) -> DataFrame:
+    """:func:`issued_deferred_cheques` with the ledger line's voucher and comment."""
     return (fund_lines(src)
             .where(f"upper(trim(cbte_nombr)) = '{C.PAYMENT_ORDER_VOUCHER}' AND cheque_num > 0 "
                    "AND importe < 0 AND lower(cuenta_nom) LIKE '%diferido%'")
@@ -32,7 +37,8 @@ def issued_deferred_cheques(src: Sources) -> DataFrame:
                         "cheque_fec AS cheque_date", "cheque_pag AS due_date", "cheque_num",
                         "cheque_ord AS payee", "nombre AS supplier", "cuit",
                         "cuenta_cod AS account_code", "cuenta_nom AS account_name",
-                        "importe AS amount", "conciliado AS reconciled"))
+                        "importe AS amount", "conciliado AS reconciled", "cbte_nombr AS voucher_type",
+                        "cbte_ptoem AS voucher_point", "cbte_numer AS voucher_number", "comentario AS comment"))
 
 
 def cheques_pending_at(src: Sources, cutoff: str = "2026-05-31",
@@ -100,16 +106,17 @@ def third_party_cheque_portfolio(received: DataFrame, as_of: str = C.AS_OF) -> D
 
     ``received`` has ``empresa, codigo, emisor, banco, sucursal, numero, importe,
     fecha, vencim, _fecha_carga``. Only positive amounts are in portfolio. A
-    blank issuer reads ``(SIN EMISOR)``; a null one stays null.
+    blank issuer reads ``(SIN EMISOR)``; a null one stays null, others are trimmed.
     """
     df = received.withColumn("empresa", F.expr("upper(trim(empresa))")).where("importe > 0")
     out = df.selectExpr(
         "empresa", "codigo AS cheque_id",
-        "CASE WHEN trim(emisor) = '' THEN '(SIN EMISOR)' ELSE emisor END AS issuer",
-        "banco AS bank", "sucursal AS branch", "numero AS number", "importe AS amount",
+        "CASE WHEN trim(emisor) = '' THEN '(SIN EMISOR)' ELSE trim(emisor) END AS issuer",
+        "banco AS bank_code", "sucursal AS branch", "numero AS cheque_num", "importe AS amount",
         "fecha AS issue_date", "vencim AS due_date",
         "date_format(vencim, 'yyyyMM') AS due_period",
         f"datediff(vencim, DATE'{as_of}') AS days_to_maturity",
         f"datediff(DATE'{as_of}', fecha) AS days_held",
         "datediff(vencim, fecha) AS term_days", "_fecha_carga AS loaded_at")
-    return out.withColumn("bucket", bucketize("days_to_maturity", C.MATURITY_BUCKETS))
+    return (out.withColumn("bucket", bucketize("days_to_maturity", C.MATURITY_BUCKETS))
+            .select(*out.columns[:-1], "bucket", "loaded_at"))

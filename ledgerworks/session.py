@@ -29,13 +29,11 @@ def shuffle_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20)
     """Shuffle settings sized for ``input_bytes`` of input on ``cores`` executor cores.
 
     The initial number of shuffle partitions gives each about ``partition_bytes``
-    of the input (at least two waves of tasks over all cores, at most 100,000
-    partitions); adaptive execution then merges small partitions towards the
+    of the input (at least two waves of tasks over all cores); adaptive execution then merges small partitions towards the
     advisory size and splits skewed ones, so a company holding a third of the
     rows does not end up in one task.
     """
-    by_size = -(-input_bytes // partition_bytes)
-    partitions = max(2 * cores, min(by_size, 100_000))
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),

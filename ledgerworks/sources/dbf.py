@@ -136,6 +136,20 @@ def spark_type(f: Field) -> DataType:
             "Y": DecimalType(19, 4), "T": TimestampNTZType()}.get(f.type, StringType())
 
 
+def widened(a: DataType, b: DataType) -> DataType:
+    """A type that holds the values of both: digits and decimals are kept, unlike kinds become text."""
+    if a == b:
+        return a
+    digits = {IntegerType: (10, 0), LongType: (19, 0)}
+    sizes = [(t.precision - t.scale, t.scale) if isinstance(t, DecimalType) else digits.get(type(t)) for t in (a, b)]
+    if None not in sizes:
+        whole, scale = map(max, zip(*sizes))
+        return DecimalType(min(38, whole + scale), scale) if scale else LongType()
+    if {type(a), type(b)} <= {DoubleType, IntegerType, LongType, DecimalType}:
+        return DoubleType()
+    return StringType()
+
+
 def _arrow_type(t: DataType):
     import pyarrow as pa
     if isinstance(t, DecimalType):
@@ -146,11 +160,15 @@ def _arrow_type(t: DataType):
 
 
 def union_schema(headers: list[Header], columns: list[str] | None) -> StructType:
-    """The union of the files' fields by upper-cased name, in first-seen order."""
+    """The union of the files' fields by upper-cased name, in first-seen order.
+
+    A field that files declare differently gets a type that holds all of them.
+    """
     seen: dict[str, DataType] = {}
     for h in headers:
         for f in h.fields:
-            seen.setdefault(f.name.upper(), spark_type(f))
+            name, own = f.name.upper(), spark_type(f)
+            seen[name] = widened(seen.get(name, own), own)
     names = list(seen)
     if columns:
         wanted = [c.strip().upper() for c in columns if c.strip()]
@@ -345,9 +363,10 @@ def decode_records(data: bytes, header: Header, schema: StructType, encoding: st
                     for d, ms in pair]
             arrays.append(pa.array(vals, type=pa.timestamp("us")))
         elif f.type in ("N", "F"):
-            fast = _fast_number(cols, f, t)
+            own = t if isinstance(t, (LongType, DecimalType)) else spark_type(f)
+            fast = _fast_number(cols, f, own)
             arrays.append(fast if fast is not None else
-                          pa.array(_number(cells, f, t, strict), type=_arrow_type(t)))
+                          pa.array(_number(cells, f, own, strict), type=_arrow_type(own)))
         elif f.type == "D":
             fast = _fast_date(cols)
             arrays.append(fast if fast is not None else
@@ -361,6 +380,8 @@ def decode_records(data: bytes, header: Header, schema: StructType, encoding: st
             fast = _ascii_strings(cols) if encoding.lower() in ASCII_COMPATIBLE else None
             arrays.append(pc.utf8_rtrim(fast, characters=" \x00") if fast is not None
                           else pa.array(_text(cells, encoding), type=pa.string()))
+        if arrays[-1].type != _arrow_type(t):
+            arrays[-1] = arrays[-1].cast(_arrow_type(t))
     return pa.RecordBatch.from_arrays(arrays, names=[sf.name for sf in schema.fields])
 
 

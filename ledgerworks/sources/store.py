@@ -14,11 +14,12 @@ One writer at a time is assumed per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 _PREFIX = "v"
 _DIGITS = 8
@@ -86,6 +87,41 @@ class VersionedTable:
         return path
 
 
+class BatchTable:
+    """A table under ``root`` that grows by numbered batches, each stored exactly once.
+
+    A batch is written to a folder of its own and counts once Spark's job commit
+    has marked it complete. A batch that is offered again after a restart is
+    skipped if it is complete; an incomplete attempt is never read. Nothing is
+    replaced or deleted.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _complete(self, batch: str = "*") -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch={batch}/_SUCCESS")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(s.getPath().getParent().toString() for s in fs.globStatus(pattern) or [])
+
+    def holds(self, batch: int) -> bool:
+        return bool(self._complete(f"{batch:010d}-*"))
+
+    def append(self, batch: int, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        path = f"{self.root}/batch={batch:010d}-{uuid.uuid4().hex[:12]}"
+        df.write.partitionBy(*partition_by).parquet(path)
+
+    def read(self, schema: StructType, batch: int | None = None) -> DataFrame:
+        """The complete batches, or one of them; ``schema`` includes the partition columns."""
+        paths = self._complete("*" if batch is None else f"{batch:010d}-*")
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(StructType([*schema.fields, StructField("batch", StringType())]))
+                .option("basePath", self.root).parquet(*paths).drop("batch"))
+
+
 def add_column(spark: SparkSession, root: str, name: str, type_name: str,
                partition_by: Sequence[str] = ()) -> DataFrame:
     """Add a nullable column to a stored table; every existing row reads null in it.

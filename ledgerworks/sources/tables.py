@@ -27,7 +27,6 @@ from ledgerworks.schemas import SCHEMAS
 
 # Largest row count a catalog may have to be copied to every executor. At a
 # few hundred bytes per row this stays well under typical broadcast limits.
-MAX_BROADCAST_ROWS = 500_000
 
 
 def company(c: str | Column = "empresa") -> Column:
@@ -88,21 +87,6 @@ class Sources:
             df = df.withColumns({"empresa": F.expr("upper(trim(empresa))")})
         return df
 
-    def row_count(self, name: str) -> int:
-        """Rows of an input table, counted once (Parquet answers from its footers)."""
-        key = f"rows:{name}"
-        if key not in self._counts:
-            self._counts[key] = self.raw(name).count()
-        return self._counts[key]
-
-    def bounded(self, df: DataFrame, max_rows: int, limit: int | None = None) -> DataFrame:
-        """``df`` marked for broadcast when ``max_rows``, a proven bound of its rows, fits.
-
-        Beyond ``limit`` (default :data:`MAX_BROADCAST_ROWS`) the frame is returned
-        as is and Spark joins it by shuffling both sides.
-        """
-        return F.broadcast(df) if max_rows <= (limit or MAX_BROADCAST_ROWS) else df
-
     def pin(self, df: DataFrame) -> DataFrame:
         """Store ``df`` once and use the stored copy wherever this object hands it out later.
 

@@ -1,19 +1,17 @@
 """Continuous loading of cash-ledger lines and their daily totals.
 
-Two Structured Streaming queries, chained through a stored table:
-
-1. :func:`start_incremental_load` reads arriving cash-ledger files, upper-cases
-   company ids and drops exact repeated rows, and appends to a Parquet table.
-   Repeats are detected per row within a watermark on the load time
-   (``_fecha_carga``), so the de-duplication state is bounded: a repeated load
-   carries the same load time as the original. The file sink and the
-   checkpoint give exactly-once output across restarts.
-2. :func:`start_daily_movement` reads that table as a stream and keeps per
-   company and entry day the line count, debits, credits and net. There is no
-   watermark on the entry day, so late lines (loaded long after their entry
-   date) still update their day; the state holds one row per company and day.
-   Each trigger writes the complete result as a new version of a stored table,
-   so a replayed trigger rewrites the same content.
+One Structured Streaming query reads arriving files and stores each micro-batch
+once, in two tables below the target folder:
+
+- ``lines``: the lines not stored before. An exact repeat carries the load time
+  of the original, so a batch is compared only with stored lines of the same
+  load months (the table is partitioned by them). Nothing is dropped for
+  lateness, and no row is kept in stream state.
+- ``daily``: what the batch adds to the totals of each company and entry day;
+  readers sum these parts, so late lines still count on their day.
+
+The stream's progress lies in the target folder too. A batch that is replayed
+after a stop finds itself stored and is skipped.
 """
 
 from __future__ import annotations
@@ -21,44 +19,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, StructField, StructType
 
 from ledgerworks.schemas import SCHEMAS
-from ledgerworks.sources.store import VersionedTable
+from ledgerworks.sources.store import BatchTable
 
-LINE_COLUMNS = [f.name for f in SCHEMAS["fund_entries"].fields]
+LINES = SCHEMAS["fund_entries"]
+_STORED = StructType([*LINES.fields, StructField("load_month", DateType())])
+_DAILY = "empresa string, entry_date date, lines bigint, debits decimal(18,2), credits decimal(18,2), net decimal(18,2)"
 
 
-def cleaned_stream(spark: SparkSession, source: str, watermark: str = "30 days",
-                   max_files_per_trigger: int | None = None,
-                   file_glob: str | None = None) -> DataFrame:
-    """Arriving cash-ledger lines with company ids normalised and exact repeats removed.
+def start_incremental_load(spark: SparkSession, source: str, target: str, available_now: bool = True,
+                           max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start storing new distinct lines from ``source`` (a Parquet file, folder or pattern) below ``target``."""
+    lines, daily = BatchTable(spark, f"{target}/lines"), BatchTable(spark, f"{target}/daily")
 
-    ``source`` is the landing folder; ``file_glob`` picks the files in it that
-    hold cash-ledger lines (all files when omitted).
-    """
-    reader = spark.readStream.schema(SCHEMAS["fund_entries"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    def store(batch: DataFrame, number: int) -> None:
+        if not lines.holds(number):
+            arrived = (batch.withColumn("empresa", F.expr("upper(trim(empresa))"))
+                       .withColumn("load_month", F.trunc("_fecha_carga", "month")).select(*_STORED.names))
+            months = arrived.select("load_month").distinct()
+            known = lines.read(_STORED).join(months, "load_month", "left_semi").select(*_STORED.names)
+            lines.append(number, arrived.subtract(known).hint("rebalance", "load_month"), ["load_month"])
+        if not daily.holds(number):
+            daily.append(number, daily_totals(lines.read(_STORED, number)))
+
+    reader = spark.readStream.schema(LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.parquet(source)
-    # Watermarks need a zoned timestamp; the load time is local, read in the session zone.
-    return (lines.withColumns({"empresa": F.expr("upper(trim(empresa))"),
-                               "_loaded": F.expr("CAST(_fecha_carga AS TIMESTAMP)")})
-            .withWatermark("_loaded", watermark)
-            .dropDuplicates(LINE_COLUMNS + ["_loaded"])
-            .select(*LINE_COLUMNS))
-
-
-def start_incremental_load(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           available_now: bool = True, watermark: str = "30 days",
-                           max_files_per_trigger: int | None = None,
-                           file_glob: str | None = None) -> StreamingQuery:
-    """Start appending new distinct lines from ``source`` to the Parquet table ``target``."""
-    writer = (cleaned_stream(spark, source, watermark, max_files_per_trigger, file_glob)
-              .writeStream
-              .format("parquet").option("path", target)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if not any(c in source for c in "*?[{"):
+        # Only a pattern may name a single file as well as a folder of part files.
+        folder, _, name = source.rstrip("/").rpartition("/")
+        source = f"{folder}/{{{name}}}"
+    writer = (reader.parquet(source).writeStream.foreachBatch(store)
+              .option("checkpointLocation", f"{target}/progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -74,21 +68,14 @@ def daily_totals(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum("importe"), F.lit(0)).cast("decimal(18,2)").alias("net"))
 
 
-def start_daily_movement(spark: SparkSession, lines_table: str, target: str,
-                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the daily totals of the loaded lines up to date in the stored table ``target``."""
-    lines = spark.readStream.schema(SCHEMAS["fund_entries"]).parquet(lines_table)
-    store = VersionedTable(spark, target)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch)
-
-    writer = (daily_totals(lines).writeStream.outputMode("complete")
-              .option("checkpointLocation", checkpoint).foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def read_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The lines stored below ``target``."""
+    return BatchTable(spark, f"{target}/lines").read(_STORED).select(*LINES.names)
 
 
-def read_lines(spark: SparkSession, target: str) -> DataFrame:
-    """The loaded lines table (only files committed by the stream are read)."""
-    return spark.read.schema(SCHEMAS["fund_entries"]).parquet(target)
+def read_daily(spark: SparkSession, target: str) -> DataFrame:
+    """The totals of each company and entry day over all lines stored below ``target``."""
+    parts = BatchTable(spark, f"{target}/daily").read(StructType.fromDDL(_DAILY))
+    return parts.groupBy("empresa", "entry_date").agg(
+        F.sum("lines").alias("lines"),
+        *(F.sum(c).cast("decimal(18,2)").alias(c) for c in ("debits", "credits", "net")))

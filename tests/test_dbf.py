@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql.types import DecimalType, LongType
 
-from ledgerworks.sources.dbf import dbf_catalog, dbf_scan
+from ledgerworks.sources.dbf import Field, Header, dbf_catalog, dbf_scan, decode_records, union_schema
 
 LAYOUT = (("ID", "I", 4, 0), ("NAME", "C", 10, 0), ("AMOUNT", "N", 10, 2), ("QTY", "N", 5, 0),
           ("DAY", "D", 8, 0), ("OK", "L", 1, 0), ("RATE", "B", 8, 0), ("CASH", "Y", 8, 0),
@@ -134,3 +134,14 @@ def test_column_wide_decoding_equals_cell_by_cell():
     assert dbf._ascii_strings(texts).to_pylist() == [
         bytes(r).decode("ascii") for r in texts]
     assert dbf._ascii_strings(matrix(["Café".encode("cp1252")], 6)) is None
+
+
+def test_fields_declared_differently_keep_their_digits():
+    def header(kind, length, decimals):
+        return Header(3, 1, 65, length + 1, (Field("X", kind, length, decimals, 0),))
+
+    plain, cents, binary, text = header("N", 8, 0), header("N", 8, 2), header("I", 4, 0), header("C", 8, 0)
+    records = {plain: b"       12", cents: b"    12.75", binary: b" " + struct.pack("<i", 7), text: b" ab      "}
+    for headers, want in (((plain, cents, binary), [12, Decimal("12.75"), 7]), ((plain, binary), [12, 7]), ((plain, text), ["12", "ab"])):
+        schema = union_schema(list(headers), None)
+        assert [decode_records(records[h], h, schema).column(0)[0].as_py() for h in headers] == want

@@ -45,3 +45,13 @@ def test_ledger_buckets_and_views(spark):
         [(1, 3, "vencida", 5), (2, 6, "reciente", 5)]
     # a year filter leaves out vouchers without a due date
     assert payables.payables_kpis(src, years=[2026]).collect()[0].vouchers == 3
+
+
+def test_snapshot_sections_share_one_date(spark, scratch):
+    src = make_sources(spark, purchases=[_voucher(1, "10.00", "2026-06-01"), _voucher(2, "20.00", "2026-04-01")])
+    for as_of, overdue in (("2026-05-01", 1), ("2026-07-01", 2)):
+        doc = payables.payables_snapshot(src, f"{scratch}/{as_of}", as_of).collect()[0]
+        rows = spark.read.json(doc.facturas.path)
+        assert doc.totales.overdue_vouchers == rows.where("days_overdue > 0").count() == overdue
+        assert {(r.bucket, r.vouchers) for r in doc.porAntiguedad} == {tuple(r) for r in rows.groupBy("bucket").count().collect()}
+        assert doc.facturas.rows == 2 and [r.balance for r in doc.porEmpresa] == [Decimal("30.00")]

@@ -23,13 +23,16 @@ def test_economic_period_cases(spark):
     runs = [_run(1, "202605", 3, "Liq. finales Abr-2026"), _run(2, "202601", 5, None),
             _run(3, "202605", 5, "final mayo 2026"), _run(4, "202605", 3, "Ajuste abril 2026"),
             _run(5, "202605", 3, "final pago 2026"), _run(6, "202605", 3, "final marzo y enero 2026"),
-            _run(7, "202605", 3, "LIQ FINAL ENE 2026"), _run(8, "202605", 3, "mayor 2026 final")]
+            _run(7, "202605", 3, "LIQ FINAL ENE 2026"), _run(8, "202605", 3, "mayor 2026 final"),
+            _run(9, "202605", 3, "Liq final (abr) 2026"), _run(10, "202605", 3, "final abr+ 2026"),
+            _run(11, "202605", 3, "final abr. 2026")]
     src = make_sources(spark, pay_runs=runs)
     got = {r.run_id: (r.economic_period, r.shifted)
            for r in payroll.economic_period(src).collect()}
     assert got == {1: ("202604", True), 2: ("202512", True), 3: ("202605", True),
                    4: ("202605", False), 5: ("202608", True), 6: ("202601", True),
-                   7: ("202601", True), 8: ("202605", False)}
+                   7: ("202601", True), 8: ("202605", False), 9: ("202605", False),
+                   10: ("202605", False), 11: ("202604", True)}
 
 
 def test_center_as_of_keeps_same_day_ties_and_drops_unknown(spark):

@@ -1,7 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from conftest import collect, d, make_sources
+from conftest import data_dir, collect, d, make_sources
 from pyspark.sql import functions as F
 
 from ledgerworks.operators.core import global_rank
@@ -73,3 +73,17 @@ def test_third_party_portfolio_keeps_positive_cheques_and_labels_issuers(spark):
     assert got == [("EMPR0003", 1, "Banco Uno SA", "202606", 0, 14, 14, "2. Vence hoy"),
                    ("EMPR0003", 2, "(SIN EMISOR)", "202606", 5, 5, 10, "3. 1-7 dias"),
                    ("EMPR0003", 3, None, "202605", -15, 45, 30, "1. Vencido")]
+
+
+def test_pending_cheque_screen_takes_values_as_data(spark):
+    from ledgerworks import jobs
+
+    rows = jobs.pending_cheques_report_by_account(spark, data_dir("sf0.001")).collect()
+    totals = {}
+    for r in rows:
+        totals[r.empresa, r.account_code] = totals.get((r.empresa, r.account_code), 0) + r.amount
+    assert rows and all(r.account_total == totals[r.empresa, r.account_code] and r.days_remaining > 0 for r in rows)
+    company = rows[0].empresa
+    one = jobs.pending_cheques_report_by_account(spark, data_dir("sf0.001"), company=company.lower()).collect()
+    assert len(one) == sum(r.empresa == company for r in rows)
+    assert not jobs.pending_cheques_report_by_account(spark, data_dir("sf0.001"), company="' OR '1'='1").collect()

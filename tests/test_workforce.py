@@ -2,7 +2,7 @@ from decimal import Decimal
 
 from conftest import collect, d, make_sources
 
-from ledgerworks.plans import workforce
+from ledgerworks.plans import reports, workforce
 
 ITEMS = [
     {"codigo": 1, "nombre": "Basico", "clase1": 1, "categoria": "HABER_REMUN"},
@@ -114,3 +114,20 @@ def test_sql_table_function_applied_to_each_period(spark):
     assert collect(got, "period", "employee_id") == [("202604", 1), ("202605", 1)]
     single = spark.sql("SELECT employee_id FROM roster_fn_test('202605')")
     assert collect(single) == [(1,)]
+
+
+def test_movements_match_their_own_person_once_per_centre(spark):
+    # Made-up staff: 1 and 2 have no CUIL digits, 3 and 4 are one person with two records.
+    runs = [_run(k, f"2026{k:02d}") for k in range(1, 5)] + [_run(9, "202605", 5)]
+    emps = [{"codigo": k, "empresa": "EMPR0001", "nombre": "x", "cuil": c}
+            for k, c in ((1, "-"), (2, " "), (3, "20-11111111-2"), (4, "20111111112"))]
+    lines = [_line(k, e) for k in range(1, 5) for e in (1, 2, 3, 4)] + [_line(9, 1, 40), _line(9, 3, 40)]
+    centres = [{"empleado": e, "empresa": "EMPR0001", "ctrocosto": c, "fecha": d("2025-01-01")}
+               for e, c in ((1, 1), (2, 2), (2, 3), (3, 1), (4, 1))]
+    names = [{"empresa": "EMPR0001", "codigo": c, "nombre": f"C{c}"} for c in (1, 2, 3)]
+    src = make_sources(spark, pay_runs=runs, employees=emps, pay_lines=lines, pay_items=ITEMS,
+                       center_history=centres, cost_centers=names)
+    got = collect(reports.movement_detail(src).where("kind = 'BAJA'"), "cuil", "period", "center_name")
+    counted = {(r.employee_id, r.center_name) for r in workforce.headcount_by_center(src).where("period = '202604'").collect()}
+    assert len(counted) == 5
+    assert got == [("", "202604", "C1"), ("20111111112", "202604", "C1")]
