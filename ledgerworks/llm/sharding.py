@@ -73,24 +73,25 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", te
     greedily. The driver sees one size per hash range, never one per text.
     Columns of ``docs`` named like the added ones are replaced.
     """
-    # Positive and below 2**47 after the shift, so that ranges follow hash order.
-    place = F.shiftrightunsigned(F.xxhash64(text_or_empty(text)), 64 - HASH_RANGES.bit_length() + 1).cast("int")
+    place = F.shiftrightunsigned("_hash", 64 - HASH_RANGES.bit_length() + 1).cast("int")
     sized = (docs.withColumn("size", (F.octet_length(text_or_empty(text)) + ROW_OVERHEAD).cast("bigint"))
-             .withColumn("_range", place))
+             .withColumn("_hash", F.xxhash64(text_or_empty(text))).withColumn("_range", place))
     totals = [0] * HASH_RANGES
     for row in sized.groupBy("_range").agg(F.sum("size")).collect():
         totals[row[0]] = row[1]
     cuts = cut_points(totals, shards)
-    # array_position-like lookup: the number of cuts at or before the range.
+    # A range lies in the shard that as many cuts as its number come before or at.
     shard = F.aggregate(F.array(*map(F.lit, cuts)), F.lit(0),
                         lambda n, cut: n + (cut <= F.col("_range")).cast("int")) if cuts else F.lit(0)
     placed = sized.withColumn("shard", shard.cast("int")).drop("_range")
-    return number_in_groups(placed, "shard", [doc_id, text], "slot")
+    return number_in_groups(placed, "shard", [doc_id, "_hash"], "slot").drop("_hash")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every row of the stored ``documents`` table, by bytes."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return shard_rows(docs).select(
-        "doc_id", "size", F.crc32(text_or_empty("text").cast("binary")).alias("text_crc32"),
+    # The checksum is taken first, so that no text is shuffled.
+    summed = docs.withColumn("text_crc32", F.crc32(text_or_empty("text").cast("binary")))
+    return shard_rows(summed).select(
+        "doc_id", "size", "text_crc32",
         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
