@@ -178,7 +178,18 @@ def _matches(data: np.ndarray, offsets: np.ndarray, index: Index) -> list[tuple[
     items, diagonals = candidate_bands(text, index)
     if not len(items):
         return []
-    edits, begin, end = aligned(text, index, items, diagonals)
+    edits, begin, end = np.zeros((3, len(items)), np.int64)
+    raw, unlike = text.tobytes(), []
+    for k, (item, diagonal) in enumerate(zip(items.tolist(), diagonals.tolist())):
+        passage = index.text[index.starts[item]:index.starts[item + 1]].tobytes()
+        last = diagonal + 2 * int(index.budgets[item] + 1) + len(passage)
+        begin[k] = raw.find(passage, max(0, diagonal), max(0, last))
+        end[k] = begin[k] + len(passage)
+        if begin[k] < 0:
+            unlike.append(k)
+    if unlike:
+        # Not there letter by letter: find the fewest edits.
+        edits[unlike], begin[unlike], end[unlike] = aligned(text, index, items[unlike], diagonals[unlike])
     found = np.flatnonzero((edits <= index.budgets[items]) & (end > begin))
     kept: list[tuple[int, int, int, int, int]] = []
     last: dict[tuple[int, int], list[tuple[int, int]]] = {}
