@@ -5,14 +5,10 @@ only, company ids trimmed and upper-cased (the ERP writes ``EMPR0002`` and
 ``Empr0002`` for the same company), and small dimension tables broadcast only
 to joins by Spark's planner, which checks their size first.
 
-Most broadcast decisions are left to Spark: at planning time from file sizes
+Broadcasts are left to Spark: at planning time from file sizes
 (``spark.sql.autoBroadcastJoinThreshold``) and at run time from the measured
-size of each shuffle stage (adaptive execution). Small results whose size
-Spark cannot estimate, such as per-month totals aggregated from the pay lines,
-go through :meth:`Sources.bounded`, which broadcasts only when a counted upper
-bound of their rows is under :data:`MAX_BROADCAST_ROWS` and otherwise leaves a
-shuffled join to Spark, so nothing that grows with the data is forced into
-executor memory.
+size of each shuffle stage (adaptive execution), so nothing that grows with the
+data is forced into executor memory.
 """
 
 from __future__ import annotations
@@ -25,10 +21,6 @@ from pyspark.sql import functions as F
 from ledgerworks.schemas import SCHEMAS
 
 
-# Largest row count a catalog may have to be copied to every executor. At a
-# few hundred bytes per row this stays well under typical broadcast limits.
-
-
 def company(c: str | Column = "empresa") -> Column:
     """Company id as compared everywhere: trimmed and upper-cased."""
     col = F.col(c) if isinstance(c, str) else c
@@ -49,7 +41,6 @@ class Sources:
         self.root = root.rstrip("/") if root else None
         self._frames = dict(frames or {})
         self._memo: dict[str, DataFrame] = {}
-        self._counts: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         if self.root is None:
