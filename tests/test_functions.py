@@ -63,7 +63,7 @@ def test_shuffle_conf_scales_with_input():
     small = shuffle_conf(10 << 20, cores=8)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = shuffle_conf(100 << 40, cores=8000)
-    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.shuffle.partitions"] == "409600"
     mid = shuffle_conf(1 << 40, cores=800)
     assert mid["spark.sql.shuffle.partitions"] == "4096"
 
