@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerworks.plans import (fact, health, payables, payroll, refresh, reports, sqlapi, treasury,
+from ledgerworks.plans import (fact, full_cost, health, payables, payroll, refresh, reports, sqlapi, treasury,
                                workforce)
 from ledgerworks.sources.store import VersionedTable, add_column
 from ledgerworks.streaming import cash_ledger
@@ -43,6 +43,18 @@ def labor_cost_detail(spark: SparkSession, root: str) -> DataFrame:
     return payroll.labor_cost_detail(_src(spark, root))
 
 
+def labor_cost_with_union(spark: SparkSession, root: str) -> DataFrame:
+    return full_cost.labor_cost_with_union(_src(spark, root))
+
+
+def labor_cost_profile(spark: SparkSession, root: str) -> DataFrame:
+    return full_cost.labor_cost_profile(_src(spark, root))
+
+
+def employer_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return full_cost.employer_cost_reconciliation(_src(spark, root))
+
+
 def labor_cost_fact(spark: SparkSession, root: str) -> DataFrame:
     return fact.labor_cost_fact(_src(spark, root))
 
@@ -164,6 +176,10 @@ def active_breakdowns(spark: SparkSession, root: str) -> DataFrame:
     return reports.active_breakdowns(_src(spark, root))
 
 
+def active_staff_cube(spark: SparkSession, root: str) -> DataFrame:
+    return reports.active_staff_cube(_src(spark, root))
+
+
 def active_matrix(spark: SparkSession, root: str) -> DataFrame:
     return reports.active_matrix(_src(spark, root))
 
@@ -257,6 +273,12 @@ def refresh_labor_cost_fact(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+def refresh_wide_cost_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a new stored wide cost table for the trailing 24 months; returns the table."""
+    table, _ = refresh.refresh_wide_cost(_src(spark, root), new_work_dir(spark, "wide_cost"))
+    return table
+
+
 def refresh_terminations(spark: SparkSession, root: str) -> DataFrame:
     """Register this year's detected terminations in a new register; returns the register."""
     table, _ = refresh.refresh_terminations(_src(spark, root),
@@ -310,6 +332,10 @@ def pending_cheques_report_by_account(spark: SparkSession, root: str, cutoff: st
         {"issued_cheque_lines": treasury.issued_cheque_lines})
 
 
+def cash_commitments_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return treasury.cash_commitments_calendar(_src(spark, root))
+
+
 def third_party_cheque_portfolio(spark: SparkSession, root: str) -> DataFrame:
     """Received third-party cheques in portfolio."""
     return treasury.third_party_cheque_portfolio(_src(spark, root).table("received_cheques"))

@@ -1,8 +1,8 @@
 """The wide labour-cost fact and the recurring employer cost.
 
 The fact has one row per company, run, employee and cost-centre token: the
-month-end centre names are split on ``/`` and each measure is shared equally
-over the tokens, each share rounded to cents (ratios to 8 places). Everything
+month-end centre names are split on ``/``, each part keeping its centre's code,
+and each measure is shared equally over the parts, each share rounded to cents (ratios to 8 places). Everything
 is computed per run and employee first, in one aggregation over the pay lines
 that stays on their company-and-employee partitioning, and only then split.
 """
@@ -16,6 +16,7 @@ from ledgerworks import config as C
 from ledgerworks.functions.money import div_round, from_units
 from ledgerworks.functions.text import decode_labels
 from ledgerworks.plans import payroll, workforce
+from ledgerworks.plans.full_cost import GENDER_LABELS, center_parts
 from ledgerworks.sources.tables import Sources
 
 MONEY = "decimal(18,2)"
@@ -36,7 +37,6 @@ FACT_ITEMS = (
     ("seguro_vida_sepelio", "Seguro Vida Sepelio"),
 )
 INCOME_TAX_ITEM = "Impuesto Ganancias"
-GENDER_LABELS = {1: "Masculino", 2: "Femenino"}
 
 PAYSLIP = ("payslip_gross", "deductions", "income_tax", "net_pay")
 CONTRIB = ("contrib_ss", "contrib_work_risk", "contrib_life", "contrib_union")
@@ -64,25 +64,22 @@ def _split(c: str, scale: int = 2) -> Column:
 
 def labor_cost_fact(src: Sources, loaded_at: str = C.AS_OF) -> DataFrame:
     """One row per run, employee and slash-separated centre token with the fact's measures."""
-    cost = payroll.labor_cost_detail(src)
+    cost = payroll.labor_cost_rows(src)
     contrib = payroll.contribution_breakdown(src).drop("period", "gross_rem", "gross_nonrem")
     runs = payroll.runs(src).select("empresa", "run_id", "run_class", "pay_date")
     emp = payroll.employees(src).select("empresa", "employee_id", "employee_name", "fchantig",
                                         "sexo", "sindicato")
     pos = workforce.latest_position(src).select("empresa", "employee_id", "site_code",
                                                 "position_code", "position_name")
-    top = workforce.top_contract(src).select("empresa", "employee_id", "contract_no")
+    top = workforce.current_contract(src).select("empresa", "employee_id", "contract_no")
     keys = ["empresa", "run_id", "employee_id"]
     rows = (cost.join(contrib, keys, "left").join(_payslip_sums(src), keys, "left")
             .join(runs, ["empresa", "run_id"], "left")
             .join(emp, ["empresa", "employee_id"], "left")
             .join(pos, ["empresa", "employee_id"], "left")
             .join(top, ["empresa", "employee_id"], "left"))
-    tokens = F.expr("CASE WHEN size(filter(split(center_names, '/'), t -> trim(t) <> '')) = 0 "
-                    "THEN array(center_names) "
-                    "ELSE filter(transform(split(center_names, '/'), t -> trim(t)), t -> t <> '') END")
-    rows = rows.withColumn("tokens", tokens).withColumn("n_tokens", F.size("tokens"))
-    rows = rows.withColumn("center_token", F.explode("tokens"))
+    rows = rows.withColumn("parts", center_parts()).withColumn("n_tokens", F.size("parts"))
+    rows = rows.withColumn("part", F.explode("parts"))
     money_cols = ([c for c, _ in FACT_ITEMS] + list(PAYSLIP) + ["gross_rem", "gross_nonrem"]
                   + list(CONTRIB))
     filled = rows.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in money_cols
@@ -96,7 +93,8 @@ def labor_cost_fact(src: Sources, loaded_at: str = C.AS_OF) -> DataFrame:
     return filled.select(
         "empresa", "period", F.expr("CAST(substr(period, 1, 4) AS INT)").alias("year"),
         F.expr("CAST(substr(period, 5, 2) AS INT)").alias("month"), run_label.alias("run_label"),
-        "run_id", "pay_date", "site_code", "center_codes", "center_token", "position_code",
+        "run_id", "pay_date", "site_code", F.col("part.code").alias("center_code"),
+        F.col("part.name").alias("center_token"), "position_code",
         "position_name", "contract_no", F.col("sindicato").alias("union_code"), "employee_id",
         "employee_name", "cuil", gender.alias("gender"), F.col("fchantig").alias("seniority_date"),
         F.expr("year(last_day(to_date(period, 'yyyyMM'))) - year(fchantig)")

@@ -142,20 +142,18 @@ def paid_months(src: Sources) -> DataFrame:
 
 
 def _center_intervals(src: Sources) -> DataFrame:
-    """Each employee's cost-centre assignments as intervals with the codes starting together."""
-    return src.memo("center_intervals", lambda: asof_intervals(
-        src.table("center_history").selectExpr(
-            "empresa", "empleado AS employee_id", "ctrocosto AS code", "fecha"),
-        ["empresa", "employee_id"], "fecha", ["code"], out="codes"))
+    """Each employee's cost-centre assignments as intervals with the centres starting together.
 
-
-def _center_names(src: Sources) -> DataFrame:
-    """Per company, its centre catalog as one map from code to name.
-
-    One row per company; Spark sizes it from the catalog file for the broadcast.
+    Codes missing from the catalog keep their place, so that no older assignment
+    is taken for the one in force.
     """
-    return src.memo("center_names", lambda: _center_catalog(src).groupBy("empresa").agg(
-        F.map_from_entries(F.collect_list(F.struct("code", "name"))).alias("_names")))
+    def build() -> DataFrame:
+        history = src.table("center_history").selectExpr(
+            "empresa", "empleado AS employee_id", "ctrocosto AS code", "fecha")
+        named = history.join(_center_catalog(src), ["empresa", "code"], "left")
+        return asof_intervals(named, ["empresa", "employee_id"], "fecha",
+                              ["code", "name", "_in_catalog"], out="assigned")
+    return src.memo("center_intervals", build)
 
 
 def with_month_end_centers(src: Sources, rows: DataFrame) -> DataFrame:
@@ -164,37 +162,19 @@ def with_month_end_centers(src: Sources, rows: DataFrame) -> DataFrame:
     ``centers`` is the array of (code, name) of the latest assignment date on or
     before the period's last day, codes ascending; codes missing from the
     catalog drop out (no older assignment takes their place); empty when none.
-    The rows meet the history in one as-of join and the catalog in a broadcast
-    lookup, so no separate list of paid months is built.
+    The names are in the history already, so the rows meet it in one as-of join
+    keyed on company and employee.
     """
     probe = rows.withColumn("_month_end", period_end("period"))
     hit = asof_join(probe, _center_intervals(src), ["empresa", "employee_id"], "_month_end")
-    named = hit.join(_center_names(src), "empresa", "left")
-    centers = F.expr(
-        "transform(filter(coalesce(codes, array()), "
-        "c -> coalesce(map_contains_key(_names, c.code), false)), "
-        "c -> named_struct('code', c.code, 'name', _names[c.code]))")
-    return named.withColumn("centers", centers).drop("_month_end", "valid_from", "codes",
-                                                      "_names")
+    centers = F.expr("transform(filter(coalesce(assigned, array()), c -> c._in_catalog), "
+                     "c -> named_struct('code', c.code, 'name', c.name))")
+    return hit.withColumn("centers", centers).drop("_month_end", "valid_from", "assigned")
 
 
 def centers_in_force(src: Sources) -> DataFrame:
-    """Per paid employee-month, the array of (code, name) centres in force at month end.
-
-    The as-of date is chosen first, then the codes are looked up: an unknown
-    code drops out and no older assignment takes its place.
-    """
-    def build() -> DataFrame:
-        intervals = _center_intervals(src)
-        probe = paid_months(src).withColumn("month_end", period_end("period"))
-        hit = asof_join(probe, intervals, ["empresa", "employee_id"], "month_end")
-        exploded = hit.select("empresa", "employee_id", "period",
-                              F.explode_outer("codes.code").alias("code"))
-        named = exploded.join(_center_catalog(src), ["empresa", "code"], "left")
-        return named.groupBy("empresa", "employee_id", "period").agg(
-            F.array_sort(F.collect_list(
-                F.when(F.col("_in_catalog"), F.struct("code", "name")))).alias("centers"))
-    return src.memo("centers_in_force", build)
+    """Per paid employee-month, the array of (code, name) centres in force at month end."""
+    return src.memo("centers_in_force", lambda: with_month_end_centers(src, paid_months(src)))
 
 
 def center_labels(centers: str | None = None) -> tuple[Column, Column, Column]:
@@ -299,7 +279,7 @@ def _period_base(src: Sources) -> DataFrame:
 def cost_rows(src: Sources) -> DataFrame:
     """Run-employee grosses of known employees with the period's base and pools."""
     def build() -> DataFrame:
-        emp = employees(src).select("empresa", "employee_id", "cuil")
+        emp = employees(src).selectExpr("empresa", "employee_id", "cuil", "sindicato AS union_code")
         g = run_employee_gross(src).join(emp, ["empresa", "employee_id"], "inner")
         b = _period_base(src)
         out = g.join(b, ["empresa", "period"], "left")
@@ -308,19 +288,22 @@ def cost_rows(src: Sources) -> DataFrame:
     return src.memo("cost_rows", build)
 
 
-def _with_cents(rows: DataFrame) -> DataFrame:
+def with_cents(rows: DataFrame) -> DataFrame:
     """Integer-cent columns for the cost formulas (computed once, referenced by name)."""
     return rows.withColumns({
         "gr_c": F.expr("CAST(gross_rem * 100 AS DECIMAL(38,0))"),
         "gn_c": F.expr("CAST(gross_nonrem * 100 AS DECIMAL(38,0))"),
         "base_c": F.expr("CAST(base * 100 AS DECIMAL(38,0))"),
-        "pool_c": F.expr("CAST(pool * 100 AS DECIMAL(38,0))")})
+        "pool_c": F.expr("CAST(pool * 100 AS DECIMAL(38,0))"),
+        "ss_c": F.expr("CAST((ss_contrib + os_contrib + renatre_co) * 100 AS DECIMAL(38,0))"),
+        "lrt_c": F.expr("CAST(lrt_apagar * 100 AS DECIMAL(38,0))"),
+        "life_c": F.expr("CAST(scvo_apag * 100 AS DECIMAL(38,0))")})
 
 
-def _labor_cost_rows(src: Sources) -> DataFrame:
+def labor_cost_rows(src: Sources) -> DataFrame:
     """Labour cost per run and employee with the month-end ``centers`` array."""
     def build() -> DataFrame:
-        rows = with_month_end_centers(src, _with_cents(cost_rows(src)))
+        rows = with_month_end_centers(src, with_cents(cost_rows(src)))
         social = F.when(F.col("base_c") > 0,
                         div_round(F.col("gr_c") * F.col("pool_c"), F.col("base_c"))
                         ).otherwise(F.lit(0))
@@ -347,7 +330,7 @@ def labor_cost_detail(src: Sources) -> DataFrame:
     """
     def build() -> DataFrame:
         codes, names, _ = center_labels("centers")
-        return _labor_cost_rows(src).select(
+        return labor_cost_rows(src).select(
             "empresa", "period", "run_id", "employee_id", "cuil", "gross_rem", "gross_nonrem",
             "social_cost", "union_cost", "total_cost", codes.alias("center_codes"),
             names.alias("center_names"))
@@ -360,10 +343,7 @@ def contribution_breakdown(src: Sources) -> DataFrame:
     Each part is ``round(gross_rem / base * part, 2)`` with the exact share; the
     total rounds the exact sum, so rounded parts need not add up to it.
     """
-    rows = _with_cents(cost_rows(src)).withColumns({
-        "ss_c": F.expr("CAST((ss_contrib + os_contrib + renatre_co) * 100 AS DECIMAL(38,0))"),
-        "lrt_c": F.expr("CAST(lrt_apagar * 100 AS DECIMAL(38,0))"),
-        "life_c": F.expr("CAST(scvo_apag * 100 AS DECIMAL(38,0))")})
+    rows = with_cents(cost_rows(src))
 
     def part(units: Column, scale: int = 2) -> Column:
         return from_units(F.when(F.col("base_c") > 0, units).otherwise(F.lit(0)), scale)
@@ -405,7 +385,7 @@ def cost_by_center(src: Sources) -> DataFrame:
     are the exact 1/N share rounded to six places; names are kept whole.
     """
     def build() -> DataFrame:
-        lcd = _labor_cost_rows(src).select(
+        lcd = labor_cost_rows(src).select(
             "empresa", "period", "run_id", "employee_id",
             F.col("gross_rem").alias("BRUTO_REMUNERATIVO"),
             F.col("gross_nonrem").alias("BRUTO_NO_REMUNERATIVO"),

@@ -1,21 +1,20 @@
 """Refreshing stored tables: the labour-cost window and the termination register.
 
-Both write through :class:`~ledgerworks.sources.store.VersionedTable`, so a
-refresh either becomes visible whole or not at all, and rerunning it gives the
-same table. Counts are collected with ``observe`` during the write.
+A refresh either becomes visible whole or not at all, and rerunning it gives the
+same table. The window is written alone; older periods are not copied. Counts are collected with ``observe`` during the write.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ledgerworks import config as C
-from ledgerworks.plans import payroll, workforce
-from ledgerworks.sources.store import VersionedTable
+from ledgerworks.plans import full_cost, payroll, workforce
+from ledgerworks.sources.store import VersionedTable, WindowTable
 from ledgerworks.sources.tables import Sources
 
 
@@ -43,19 +42,27 @@ def refresh_labor_cost_fact(src: Sources, target: str, as_of: str = C.AS_OF,
     in-window periods that get no new rows disappear. A dry run only reports the
     window start and writes nothing.
     """
+    return _replace_window(src, payroll.labor_cost_detail, target, as_of, months, dry_run)
+
+
+def refresh_wide_cost(src: Sources, target: str, as_of: str = C.AS_OF, months: int = 24,
+                      dry_run: bool = False) -> tuple[DataFrame | None, RefreshReport]:
+    """Like :func:`refresh_labor_cost_fact`, for the wide cost table over cost-centre names."""
+    return _replace_window(src, lambda s: full_cost.wide_cost(s, as_of), target, as_of, months, dry_run)
+
+
+def _replace_window(src: Sources, job: Callable[[Sources], DataFrame], target: str, as_of: str,
+                    months: int, dry_run: bool) -> tuple[DataFrame | None, RefreshReport]:
     start = window_start(as_of, months)
     if dry_run:
         return None, RefreshReport(start, dry_run=True)
-    store = VersionedTable(src.spark, target)
-    fresh = payroll.labor_cost_detail(src).where(F.col("period") >= start)
-    schema: StructType = fresh.schema
-    kept = store.read(schema).where(F.col("period") < start)
-    obs = Observation("refresh_labor_cost_fact")
-    new = fresh.observe(obs, F.count(F.lit(1)).alias("rows"), F.max("period").alias("max_period"))
-    store.write(kept.unionByName(new), ["period"])
+    table = WindowTable(src.spark, target)
+    fresh = job(src).where(F.col("period") >= start)
+    obs = Observation("refreshed_window")
+    table.replace_from(start, fresh.observe(obs, F.count(F.lit(1)).alias("rows"),
+                                            F.max("period").alias("max_period")))
     metrics = obs.get
-    table = store.read(schema).select(*schema.fieldNames())
-    return table, RefreshReport(start, metrics["rows"], metrics["max_period"])
+    return table.read(fresh.schema), RefreshReport(start, metrics["rows"], metrics["max_period"])
 
 
 @dataclass

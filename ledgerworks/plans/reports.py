@@ -262,15 +262,34 @@ def turnover_kpis(src: Sources, period_from: str = "202601", period_to: str = "2
 
 # --------------------------------------------------------------------------- active staff
 
-def _active_labelled(src: Sources) -> DataFrame:
-    return workforce.current_active_roster(src).withColumns({
-        "center_name": F.expr(f"coalesce(center_name, '{C.UNASSIGNED}')"),
-        "position_name": F.expr(f"coalesce(position_name, '{C.UNASSIGNED}')")})
+def active_staff(src: Sources, company: str | None = None, center: str | None = None,
+                 job_type: str | None = None) -> DataFrame:
+    """The current active roster under optional filters; company ids are compared ignoring case.
+
+    ``center`` is a centre's name as stored, or ``Sin asignar`` for staff without one.
+    """
+    act = workforce.current_active_roster(src)
+    if company:
+        act = act.where(F.col("empresa") == company.strip().upper())
+    if center:
+        act = act.where(_name_or_unassigned("center_name") == center)
+    if job_type:
+        act = act.where(F.col("job_type") == job_type)
+    return act
 
 
-def active_breakdowns(src: Sources) -> DataFrame:
-    """Active counts by job type (with share), centre, centre and job type, position and job type, total."""
-    act = _active_labelled(src)
+def _name_or_unassigned(name: str) -> Column:
+    return F.when(F.trim(name) != "", F.col(name)).otherwise(F.lit(C.UNASSIGNED))
+
+
+def active_breakdowns(src: Sources, company: str | None = None, center: str | None = None,
+                      job_type: str | None = None) -> DataFrame:
+    """Active counts by job type (with share), centre, centre and job type, position and job type, total.
+
+    The filters are those of :func:`active_staff`.
+    """
+    act = active_staff(src, company, center, job_type).withColumns({
+        n: F.coalesce(n, F.lit(C.UNASSIGNED)) for n in ("center_name", "position_name")})
     sets = [[F.col("job_type")], [F.col("center_name")], [F.col("center_name"), F.col("job_type")],
             [F.col("position_name"), F.col("job_type")], []]
     g = act.groupingSets(sets, "job_type", "center_name", "position_name").agg(
@@ -286,12 +305,25 @@ def active_breakdowns(src: Sources) -> DataFrame:
                       share.alias("share_pct"))
 
 
-def active_matrix(src: Sources, by: str = "center") -> DataFrame:
-    """Centre (or position) by the three job types, largest total first, with the rank."""
-    col = "center_name" if by == "center" else "position_name"
-    act = workforce.current_active_roster(src).withColumn(
-        "label", F.expr(f"CASE WHEN {col} IS NULL OR trim({col}) = '' THEN '{C.UNASSIGNED}' "
-                        f"ELSE {col} END"))
+def active_staff_cube(src: Sources) -> DataFrame:
+    """Active employees under every choice of company, centre, position and job type.
+
+    A null means that the dimension is left open; the row of four nulls holds the
+    total. Staff without a centre or position count under ``Sin asignar``.
+    """
+    act = workforce.current_active_roster(src).withColumns({
+        n: _name_or_unassigned(n) for n in ("center_name", "position_name")})
+    return act.cube("empresa", "center_name", "position_name", "job_type").agg(F.count("*").alias("employees"))
+
+
+def active_matrix(src: Sources, by: str = "center", company: str | None = None,
+                  center: str | None = None, job_type: str | None = None) -> DataFrame:
+    """Centre (or position) by the three job types, largest total first, with the rank.
+
+    The filters are those of :func:`active_staff`.
+    """
+    act = active_staff(src, company, center, job_type).withColumn(
+        "label", _name_or_unassigned("center_name" if by == "center" else "position_name"))
     counts = act.groupBy("label").agg(
         *[F.count_if(F.col("job_type") == jt).alias(jt.lower()) for jt in C.JOB_TYPES])
     total = sum((F.col(jt.lower()) for jt in C.JOB_TYPES), F.lit(0))
@@ -302,9 +334,7 @@ def active_matrix(src: Sources, by: str = "center") -> DataFrame:
 
 def active_employee_cost(src: Sources, query: str = "", company: str | None = None) -> DataFrame:
     """Active employees with their labour cost in the evaluated month, in whole units."""
-    act = workforce.current_active_roster(src)
-    if company:
-        act = act.where(F.col("empresa") == company.strip().upper())
+    act = active_staff(src, company)
     periods = act.select("period").distinct()
     cost = (payroll.labor_cost_detail(src).join(F.broadcast(periods), "period", "left_semi")
             .groupBy("empresa", "employee_id", "period").agg(F.sum("total_cost").alias("cost")))

@@ -9,12 +9,15 @@ account, a partial (map-side) aggregation with small groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks import config as C
 from ledgerworks.functions.text import bucketize
 from ledgerworks.operators.core import global_rank
+from ledgerworks.plans import payables
 from ledgerworks.sources.tables import Sources
 
 
@@ -120,3 +123,26 @@ def third_party_cheque_portfolio(received: DataFrame, as_of: str = C.AS_OF) -> D
         "datediff(vencim, fecha) AS term_days", "_fecha_carga AS loaded_at")
     return (out.withColumn("bucket", bucketize("days_to_maturity", C.MATURITY_BUCKETS))
             .select(*out.columns[:-1], "bucket", "loaded_at"))
+
+
+def cash_commitments_calendar(src: Sources, as_of: str = C.AS_OF) -> DataFrame:
+    """Per company and month due: invoices and own cheques to pay, received cheques to collect, running net.
+
+    Overdue amounts stay in the month they were due; amounts without a due date
+    form the company's last row. Invoice balances are taken as stored, without
+    exchange rates.
+    """
+    parts = {"invoices_due": (payables.supplier_ledger(src, as_of), "balance"),
+             "own_cheques_due": (own_cheque_portfolio(src, as_of), "-net_amount"),
+             "cheques_to_collect": (third_party_cheque_portfolio(src.table("received_cheques"), as_of), "amount")}
+    due = reduce(DataFrame.unionByName, (
+        df.selectExpr("empresa", "date_format(due_date, 'yyyyMM') AS due_period",
+                      *(f"CAST({amount if name == part else 0} AS DECIMAL(18,2)) AS {name}" for name in parts))
+        for part, (df, amount) in parts.items()))
+    months = (due.groupBy("empresa", "due_period")
+              .agg(*(F.sum(name).cast("decimal(18,2)").alias(name) for name in parts))
+              .withColumn("net", F.expr("CAST(cheques_to_collect - invoices_due - own_cheques_due AS DECIMAL(18,2))")))
+    # One row per company and month: the window is bounded by the calendar.
+    so_far = (Window.partitionBy("empresa").orderBy(F.col("due_period").asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return months.withColumn("running_net", F.sum("net").over(so_far).cast("decimal(18,2)"))

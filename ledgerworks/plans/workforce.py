@@ -68,6 +68,13 @@ def top_contract(src: Sources) -> DataFrame:
          F.col("end_date").desc_nulls_first()]))
 
 
+def current_contract(src: Sources, as_of: str = C.AS_OF) -> DataFrame:
+    """Each employee's latest-started contract that has not ended before ``as_of``, ties by higher number."""
+    return src.memo(f"current_contract:{as_of}", lambda: latest_per_key(
+        contracts(src).where(f"end_date IS NULL OR end_date >= DATE'{as_of}'"), ["empresa", "employee_id"],
+        [F.col("start_date").desc_nulls_last(), F.col("contract_no").desc()]))
+
+
 # --------------------------------------------------------------------------- roster
 
 def roster(src: Sources, as_of: str = C.AS_OF) -> DataFrame:

@@ -61,6 +61,8 @@ SCHEMAS: dict[str, StructType] = {
     "declarations": _schema(
         f"empresa string, periodo string, ss_contrib {_MONEY}, os_contrib {_MONEY}, "
         f"renatre_co {_MONEY}, lrt_apagar {_MONEY}, scvo_apag {_MONEY}"),
+    "union_costs": _schema(
+        f"empresa string, periodo string, sindicato int, empleados int, total {_MONEY}"),
     "purchases": _schema(
         "codigo bigint, empresa string, proveedor int, razonsocial string, cuit string, "
         "comprob int, ptoemisor int, numero bigint, fecha date, vence date, "

@@ -14,6 +14,7 @@ One writer at a time is assumed per table.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 
@@ -122,6 +123,50 @@ class BatchTable:
                 .option("basePath", self.root).parquet(*paths).drop("batch"))
 
 
+class WindowTable:
+    """A table under ``root`` whose latest periods are replaced together.
+
+    Each refresh writes only its own window, every period from ``start`` on, to a
+    folder of its own that carries the start in its name. Readers take a period
+    from the newest complete refresh whose window reaches it, so older periods
+    stay where they were written, and a period that a refresh left empty is gone.
+    A failed refresh is never read. One writer at a time is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _found(self, pattern: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(s.getPath().toString() for s in fs.globStatus(path) or [])
+
+    def refreshes(self) -> list[str]:
+        """Names of the complete refreshes (number and window start), oldest first."""
+        return [path.split("/")[-2].removeprefix("refresh=") for path in self._found("refresh=*/_SUCCESS")]
+
+    def read(self, schema: StructType) -> DataFrame:
+        """The current rows; ``schema`` includes the column ``period``."""
+        paths, end = [], None
+        for refresh in reversed(self.refreshes()):
+            start = refresh.split("-")[1]
+            if end is None or start < end:
+                paths += [p for p in self._found(f"refresh={refresh}/period=*")
+                          if end is None or p.rsplit("=", 1)[1] < end]
+                end = start
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        stored = StructType([*schema.fields, StructField("refresh", StringType())])
+        return (self.spark.read.schema(stored).option("basePath", self.root).parquet(*paths)
+                .select(*schema.fieldNames()))
+
+    def replace_from(self, start: str, df: DataFrame) -> None:
+        """Replace every period from ``start`` on with ``df``, which holds no earlier one."""
+        number = max((int(re.search(r"refresh=(\d+)-[^/]*$", p)[1]) for p in self._found("refresh=*")), default=0) + 1
+        df.write.partitionBy("period").parquet(f"{self.root}/refresh={number:08d}-{start}")
+
+
 def add_column(spark: SparkSession, root: str, name: str, type_name: str,
                partition_by: Sequence[str] = ()) -> DataFrame:
     """Add a nullable column to a stored table; every existing row reads null in it.

@@ -1,8 +1,9 @@
+import re
 from decimal import Decimal
 
 from conftest import collect, d, make_sources
 
-from ledgerworks.plans import fact, payroll
+from ledgerworks.plans import fact, full_cost, payroll
 
 ITEMS = [
     {"codigo": 1, "nombre": "Basico", "clase1": 1, "categoria": "HABER_REMUN",
@@ -176,3 +177,32 @@ def test_labor_cost_fact_splits_measures_over_centre_name_tokens(spark):
     # 100.01 / 2 = 50.005 rounds half away from zero in each token's row
     assert got == [("Cocina", Decimal("50.01"), Decimal("50.01"), Decimal("50.01"), 6),
                    ("Salon", Decimal("50.01"), Decimal("50.01"), Decimal("50.01"), 6)]
+
+
+def test_wide_cost_pairs_each_name_part_with_its_centre_and_takes_the_running_contract(spark):
+    emps = [{"codigo": 1, "empresa": "EMPR0001", "nombre": "A", "sindicato": 5}]
+    lines = [{"liquidac": 1, "empleado": 1, "empresa": "EMPR0001", "concepto": 1, "valortotal": Decimal("90.00")}]
+    hist = [{"empleado": 1, "empresa": "EMPR0001", "ctrocosto": c, "fecha": d("2026-01-01")} for c in (1, 2, 9)]
+    centers = [{"empresa": "EMPR0001", "codigo": 1, "nombre": "Bar/Deck"},
+               {"empresa": "EMPR0001", "codigo": 2, "nombre": "Hall"}]
+    contracts = [{"empleado": 1, "empresa": "EMPR0001", "contrato": 8, "ingreso": d("2020-01-01"), "egreso": d("2021-01-01")},
+                 {"empleado": 1, "empresa": "EMPR0001", "contrato": 3, "ingreso": d("2022-01-01")}]
+    unions = [{"empresa": "Empr0001", "periodo": "202605", "sindicato": 5, "empleados": 2, "total": Decimal("30.00")}]
+    src = make_sources(spark, pay_runs=[_run(1, "202605")], employees=emps, pay_lines=lines, pay_items=ITEMS,
+                       center_history=hist, cost_centers=centers, contracts=contracts, union_costs=unions)
+    got = collect(full_cost.wide_cost(src), "center_code", "center_name", "contract_no", "gross_rem",
+                  "union_cost", "total_cost")
+    amounts = (3, Decimal("30.00"), Decimal("5.00"), Decimal("35.00"))
+    assert got == [("1", "Bar", *amounts), ("1", "Deck", *amounts), ("2", "Hall", *amounts)]
+    codes = collect(fact.labor_cost_fact(src), "center_code", "center_token", "contract_no")
+    assert codes == [("1", "Bar", 3), ("1", "Deck", 3), ("2", "Hall", 3)]
+
+
+def test_month_end_centres_are_joined_on_the_employee_not_the_company_alone(spark):
+    src = make_sources(spark)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = payroll.labor_cost_detail(src)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not re.search(r"SortMergeJoin(?:\(skew=true\))? \[empresa#\d+\], ", plan)

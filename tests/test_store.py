@@ -5,7 +5,7 @@ from conftest import collect, d, data_dir, make_sources
 from ledgerworks.plans import refresh
 from ledgerworks.schemas import PAYROLL_TABLES
 from ledgerworks.sources.ingest import load_tables, read_loaded
-from ledgerworks.sources.store import VersionedTable, add_column
+from ledgerworks.sources.store import VersionedTable, WindowTable, add_column
 from ledgerworks.sources.tables import Sources
 
 
@@ -35,9 +35,9 @@ def test_refresh_replaces_window_and_keeps_older_periods(spark, scratch):
     assert report.window_start == "202407" and report.rows_written == 0
     assert sorted(r.period for r in table.collect()) == ["202406"]
     # a dry run writes nothing
-    before = VersionedTable(spark, target).versions()
+    before = WindowTable(spark, target).refreshes()
     _, report = old(full, target, dry_run=True)
-    assert report.dry_run and VersionedTable(spark, target).versions() == before
+    assert report.dry_run and WindowTable(spark, target).refreshes() == before
 
 
 def test_refresh_twice_equals_once(spark, scratch):
@@ -83,3 +83,22 @@ def test_add_column_reads_null(spark, scratch):
     table.write(spark.createDataFrame([(1, "A")], "codigo int, empresa string"), ["empresa"])
     out = add_column(spark, f"{scratch}/runs", "sac", "boolean", ["empresa"])
     assert [(r.codigo, r.sac) for r in out.collect()] == [(1, None)]
+
+
+def test_window_refresh_leaves_older_periods_where_they_are(spark, scratch):
+    def rows(*pairs):
+        return spark.createDataFrame(list(pairs), "amount int, period string")
+
+    table, schema = WindowTable(spark, f"{scratch}/w"), rows().schema
+    assert table.read(schema).count() == 0
+    table.replace_from("202401", rows((1, "202401"), (1, "202402"), (1, "202403")))
+    table.replace_from("202402", rows((2, "202403"), (2, "202404")))
+    assert collect(table.read(schema)) == [(1, "202401"), (2, "202403"), (2, "202404")]
+    # The second refresh stored its window alone; one that never completed is not read.
+    stored = spark.read.parquet(f"{scratch}/w/refresh=00000002-202402")
+    assert stored.count() == 2
+    rows((3, "202404")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .partitionBy("period").parquet(f"{scratch}/w/refresh=00000003-202404")
+    assert collect(table.read(schema)) == [(1, "202401"), (2, "202403"), (2, "202404")]
+    table.replace_from("202312", rows())
+    assert table.read(schema).count() == 0
