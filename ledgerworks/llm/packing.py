@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import unicodedata
-import zlib
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -83,7 +82,7 @@ class WordTokenizer:
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
                  capacity: int = SEQUENCE_TOKENS, end_id: int = END_OF_DOCUMENT) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32, ids`` of every document.
+    """``doc_id, piece, start, length, ids`` of every document.
 
     A document is its text's ids and ``end_id``. Only one longer than
     ``capacity`` is cut, into pieces of that length and a last shorter one;
@@ -102,7 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
                 ids = tokenizer.ids(value.as_py()) + ending
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
-                    rows.append((key, piece, start // 4, len(own) // 4, zlib.crc32(own), own))
+                    rows.append((key, piece, start // 4, len(own) // 4, own))
                 held += len(ids)
                 if held > 8 << 20:
                     yield _pieces(rows)
@@ -111,12 +110,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
                 yield _pieces(rows)
 
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
-    return source.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary")
+    return source.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def _pieces(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(),
-             "ids_crc32": pa.int64(), "ids": pa.binary()}
+    kinds = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
     return pa.RecordBatch.from_arrays(
         [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.values())], names=list(kinds))
 
@@ -219,14 +217,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Where every piece of every document lies: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    pieces = token_pieces(docs, tokenizer_path, capacity=capacity).drop("ids")
-    return pack(stored(pieces, "pieces"), capacity)
+    """The training sequences: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset, ids``, a row for each piece.
+
+    The ``ids`` of a sequence's pieces, joined by ``offset``, are its tokens;
+    ``ids_crc32`` is their checksum. Only keys and lengths are sorted and
+    numbered; the ids move once, to join their place.
+    """
+    pieces = stored(token_pieces(docs, tokenizer_path, capacity=capacity)
+                    .withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.select("_row", "doc_id", "piece", "length"), capacity).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset", "ids")
 
 
 def packed_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the stored ``documents`` table packed into sequences."""
-    return packed_documents(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer())
+    """Where every row of the stored ``documents`` table lies in the sequences, with checksums of the packed ids."""
+    return packed_documents(spark.read.parquet(f"{folder}/documents.parquet"), default_tokenizer()).drop("ids")
 
 
 def default_tokenizer() -> str:

@@ -257,6 +257,7 @@ def test_packed_pieces_hold_all_tokens(docs):
             own = ids[start:start + 512]
             want[row.doc_id, start // 512, start, len(own), zlib.crc32(np.array(own, "<u4").tobytes())] += 1
     assert Counter(tuple(r)[:5] for r in rows) == want
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in rows)
     sequences = defaultdict(list)
     for row in rows:
         sequences[row.sequence_id].append((row.offset, row.length))
@@ -299,4 +300,5 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, docs, scratch):
             assert rows.columns == docs.columns
         if source is docs:
             assert Counter(r.doc_id for r in rows.collect()) == Counter([0, 2, 8, 9, None])
-        assert corpus_pipeline.pack(spark, rows, scratch).count() >= rows.count()
+        packed = corpus_pipeline.pack(spark, rows, scratch)
+        assert packed.count() >= rows.count() and "ids" in packed.columns
