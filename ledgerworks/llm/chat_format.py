@@ -16,7 +16,7 @@ Template = Callable[[Sequence[Turn]], str]
 
 LEARNED_ROLE = "assistant"
 
-# Turns before the current one that a template may look at.
+# Turns before the current one that a local template is given.
 LOOKBACK = 2
 
 _TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
@@ -35,6 +35,16 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+def local(template: Template) -> Template:
+    """Declares that a template writes a turn from itself and at most ``LOOKBACK`` turns before it.
+
+    What it wrote for older turns must never change.
+    """
+    template.lookback = LOOKBACK
+    return template
+
+
+@local
 def chat_template(turns: Sequence[Turn]) -> str:
     """Each turn between start and end marks, its role on the first line."""
     return "".join(f"<|im_start|>{_role(role)}\n{escape(text)}<|im_end|>\n" for role, text in turns)
@@ -84,21 +94,25 @@ def added_piece(template: Template, before: Sequence[Turn], turn: Turn) -> Piece
 
 
 def format_conversations(chats: DataFrame, template: Template = chat_template, conv_id: str = "conv_id",
-                         turn: str = "turn", role: str = "role", text: str = "text", lookback: int = LOOKBACK) -> DataFrame:
+                         turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
     """``conv_id, place, piece, loss_start, loss_end, rewrites``: one row per turn, in order.
 
-    The pieces of a conversation, joined by ``place``, are its output.
+    The pieces of a conversation, joined by ``place``, are its output, unless
+    one of them rewrites.
     ``loss_start`` and ``loss_end`` bound the text to learn from in a piece;
     both are null for other roles. ``rewrites`` marks turns at which the
     template changed earlier output.
 
-    Each turn is rendered after ``lookback`` turns before it, as far as a
-    template may look back, so a conversation of any length takes time in
-    proportion to it. Rows are read as a stream sorted by turn; only the last
-    turns are held in memory. Null roles and texts count as empty, null turns
+    Each turn is rendered after all turns before it, which are held in memory,
+    so time grows with the square of a conversation's length. A template
+    declared :func:`local` is given only the last turns: then a conversation of
+    any length takes time in proportion to it, and memory for those turns.
+    Rows are read as a stream sorted by turn. Null roles and texts count as empty, null turns
     come first, and repeated turns are ordered by role and text and all stay.
     """
 
+    lookback = getattr(template, "lookback", None)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, place, before = object(), 0, []
         for batch in batches:
@@ -109,7 +123,10 @@ def format_conversations(chats: DataFrame, template: Template = chat_template, c
                 piece = added_piece(template, before, (own_role, own_text))
                 learned = own_role == LEARNED_ROLE
                 rows.append((key, place, piece.text, piece.start if learned else None, piece.end if learned else None, piece.rewrites))
-                before, place = [*before, (own_role, own_text)][-lookback:], place + 1
+                before.append((own_role, own_text))
+                if lookback is not None:
+                    del before[:-lookback]
+                place += 1
             if rows:
                 yield _batch(rows, _PIECES)
 

@@ -177,6 +177,17 @@ def test_template_that_rewrites_history_is_noticed():
     assert not chat_format.added_piece(template, [("user", "h")], ("assistant", "yes")).rewrites
 
 
+def test_late_rewrites_of_the_first_turn_are_noticed(spark):
+    def template(turns):
+        return "".join(f"[{x[:1] if k == 0 and len(turns) > 5 else x}:{k}]" for k, (_, x) in enumerate(turns))
+
+    # Made-up chat turns.
+    rows = [(1, k, "user", f"turn {k}") for k in range(8)]
+    got = chat_format.format_conversations(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"), template).collect()
+    assert [r.place for r in got if r.rewrites] == [5]
+    assert [r.piece for r in got if not r.rewrites] == [f"[turn {k}:{k}]" for k in range(8) if k != 5]
+
+
 def test_language_evidence_is_joined(spark):
     # Made-up languages: one without the letter a, one without e.
     text = {"xa": lambda s: prose(s).replace("a", "o"), "xe": lambda s: prose(s).replace("e", "u")}
