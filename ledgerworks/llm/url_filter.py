@@ -21,7 +21,7 @@ RULES = (
 
 _ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)(\?[^#]*)?"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*?url\s*=\s*([^"'\s>]+)"""
+_REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\bcontent\s*=\s*["'][^"'>]*?url\s*=\s*["']?([^"'\s>]+)"""
 
 
 def _lower(text: Column) -> Column:
@@ -48,21 +48,42 @@ def url_address(url: Column) -> Column:
     return F.when(host != "", F.concat(host, _part(url, 2), _part(url, 3)))
 
 
+def _without_dots(path: Column) -> Column:
+    """The path with its ``.`` and ``..`` segments carried out."""
+    # A last dot segment names a folder, so it leaves a slash behind.
+    parts = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(parts, 2, F.size(parts)), F.array().cast("array<string>"), lambda done, part:
+                       F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+                       .when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    return F.when(path.contains("/."), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The full address that a link ``target`` on the page ``url`` means; null for other schemes such as ``mailto:``."""
+    path, rest = F.regexp_extract(target, r"(?s)^[^?#]*", 0), F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(url_path(url), r"(?s)^/(.*/)?", 1))
+    own = F.when(path.startswith("/"), path).otherwise(F.concat(folder, path))
+    site = F.concat(F.lit("http://"), url_host(url))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(target.startswith("#"), url)
+            .when(target.startswith("?"), F.concat(site, url_path(url), target))
+            .otherwise(F.concat(site, _without_dots(own), rest)))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """``source, target`` addresses that serve the same page.
 
     Pages name their canonical address or refresh to another one in their
     markup, and hosts redirect their ``www.`` and ``m.`` forms to the plain
-    name. Targets without a host are read on the page's own host.
+    name. Relative targets are resolved against the page's own address.
     """
     own = url_address(F.col(url))
     named = F.explode(F.array(F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1)))
     found = pages.select(F.col(url).alias("url"), named.alias("target")).where("target <> ''")
     target = F.replace("target", F.lit("&amp;"), F.lit("&"))
-    absolute = (F.when(F.col("target").contains("://"), target)
-                .when(F.col("target").startswith("//"), F.concat(F.lit("http:"), target))
-                .when(F.col("target").startswith("/"), F.concat(F.lit("http://"), url_host(F.col("url")), target)))
-    marked = found.select(url_address(F.col("url")).alias("source"), url_address(absolute).alias("target"))
+    marked = found.select(url_address(F.col("url")).alias("source"), url_address(resolved(target, F.col("url"))).alias("target"))
     plain = pages.select(own.alias("source"), F.regexp_replace(own, r"^(?:www|m)\.(?=[^/?]*\.)", "").alias("target"))
     return marked.unionByName(plain).where("source <> target")
 

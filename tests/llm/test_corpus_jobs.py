@@ -302,6 +302,22 @@ def test_url_verdicts_reach_aliases(spark):
     assert got[9] == ("com", "/fr/a", "com/fr/", "allow") and got[6] == ("", "", None, "allow") and got[2][:3] == ("other.net", "/x", None)
 
 
+def test_relative_targets_are_resolved(spark):
+    # Made-up addresses.
+    canonical, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0;url=\'{}\'">'
+    page = "http://A.net/x/y/p.html?q=1#top"
+    cases = [("next.html", "a.net/x/y/next.html"), ("../z?k=../1", "a.net/x/z?k=../1"), ("?id=2", "a.net/x/y/p.html?id=2"), ("./", "a.net/x/y/"),
+             ("../../../..", "a.net/"), ("/r/./s/../t", "a.net/r/t"), ("//b.net/c", "b.net/c"), ("go?to=http://b.net/", "a.net/x/y/go?to=http://b.net/"),
+             ("#part", None), ("mailto:x", None)]
+    for markup in (canonical, refresh):
+        for target, want in cases:
+            html = markup.format(target)
+            pages = spark.createDataFrame([(page, html)], "url string, html string")
+            assert [r.target for r in url_filter.page_links(pages).collect()] == [want] * (want is not None), html
+    bare = spark.createDataFrame([("http://a.net", canonical.format("n"))], "url string, html string")
+    assert [r.target for r in url_filter.page_links(bare).collect()] == ["a.net/n"]
+
+
 def test_pipeline_stages_keep_columns_and_clean_rows(spark, docs, scratch):
     spark.createDataFrame([(1, prose(2))], "item_id bigint, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
     for source in (docs, docs.limit(0)):
