@@ -5,12 +5,10 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.components import stored
@@ -20,7 +18,6 @@ from ledgerworks.llm.url_filter import url_host
 
 BUCKET_BITS = 16
 SAMPLE_PER_LANGUAGE = 400
-MAX_LANGUAGES = 200
 
 # Neighbouring n-grams overlap, so a text is worth fewer independent observations.
 TEXT_WEIGHT = 0.1
@@ -30,22 +27,59 @@ PARENT_PAGES = 5.0
 _HIDDEN = re.compile(r"(?is)<(script|style|nav|footer|aside|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
 
 
+def distinct_sample(docs: DataFrame, text: str, language: str, per_language: int) -> DataFrame:
+    """``language, text``: of each language's distinct texts the ``per_language`` first by their hash, or all if fewer.
+
+    About twice as many are taken by a share of the hash range first, so that
+    neither copies nor large languages meet in one task.
+    """
+    known = docs.select(F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")).dropna()
+    shares = known.groupBy("language").agg((F.lit(2.0 * per_language) / F.approx_count_distinct("text")).alias("share"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 52))
+    first = Window.partitionBy("language").orderBy("place", "text")
+    return (known.withColumn("place", place).join(F.broadcast(shares), "language")
+            .where(F.col("place") < F.col("share") * float(1 << 52))
+            .select("language", "place", "text").distinct()
+            .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language)
+            .select("language", "text"))
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of rows with the same label, its n-gram counts added up."""
+
+    def row(label: str, total: np.ndarray) -> pa.RecordBatch:
+        buckets = np.flatnonzero(total)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([label]), pa.array([buckets.astype("<u4").tobytes()], pa.binary()),
+             pa.array([total[buckets].astype("<u8").tobytes()], pa.binary())], names=["label", "buckets", "counts"])
+
+    current, total = None, np.zeros(1 << BUCKET_BITS, np.int64)
+    for batch in batches:
+        for label, buckets, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            if label != current:
+                if current is not None:
+                    yield row(current, total)
+                current, total = label, np.zeros(1 << BUCKET_BITS, np.int64)
+            total[np.frombuffer(buckets, "<u4")] += np.frombuffer(counts, "<u4")
+    if current is not None:
+        yield row(current, total)
+
+
 def train_text_model(docs: DataFrame, text: str = "text", language: str = "lang",
                      per_language: int = SAMPLE_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each n-gram bucket in each of them.
 
-    Learned from at most ``per_language`` texts of each language, chosen by a
-    hash; the most frequent ``MAX_LANGUAGES`` languages count.
+    Learned from at most ``per_language`` distinct texts of each language. Every
+    language counts; each takes half a megabyte.
     """
-    known = docs.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    counted = known.groupBy(language).count().orderBy(F.desc("count"), language).limit(MAX_LANGUAGES).collect()
-    names = sorted(r[0] for r in counted)
-    shares = {r[0]: min(1.0, per_language / r[1]) for r in counted}
-    share = F.coalesce(*(F.when(F.col(language) == n, F.lit(s)) for n, s in shares.items()), F.lit(0.0)) if names else F.lit(0.0)
-    sample = known.where(F.pmod(F.xxhash64(text), F.lit(1 << 20)) < share * (1 << 20))
+    sample = distinct_sample(docs, text, language, per_language)
+    grams = ngram_counts(sample, "language", "text", BUCKET_BITS, words=False)
+    found = list(grams.mapInArrow(_summed, grams.schema).toLocalIterator())
+    names = sorted({r[0] for r in found})
+    place = {name: k for k, name in enumerate(names)}
     counts = np.ones((1 << BUCKET_BITS, len(names)))
-    for row in ngram_counts(sample, language, text, BUCKET_BITS, words=False).toLocalIterator():
-        counts[np.frombuffer(row[1], "<u4"), names.index(row[0])] += np.frombuffer(row[2], "<u4")
+    for label, buckets, own in found:
+        counts[np.frombuffer(buckets, "<u4"), place[label]] += np.frombuffer(own, "<u8")
     return names, np.log(counts / counts.sum(axis=0))
 
 
@@ -55,7 +89,7 @@ def visible_text(markup: str) -> str:
 
 
 def text_evidence(pages: DataFrame, logs: np.ndarray, page_id: str, url: str, markup: str) -> DataFrame:
-    """``page_id, host, declared, evidence``: log-likelihood of the page's text in every language."""
+    """``page_id, host, declared, evidence, believed``: log-likelihood and probability of every language by the page's text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plain = (b.set_column(3, "text", pa.array([visible_text(t) for t in b.column(3).to_pylist()], pa.string())) for b in batches)
@@ -65,19 +99,14 @@ def text_evidence(pages: DataFrame, logs: np.ndarray, page_id: str, url: str, ma
                 for k in range(logs.shape[1]):
                     total[:, k] += row_sums(logs[buckets, k], first, last)
             total = TEXT_WEIGHT * (total - total.max(axis=1, initial=-np.inf, keepdims=True)) if total.size else total
-            yield pa.RecordBatch.from_arrays([*rows.columns[:3], pa.array(list(total), pa.list_(pa.float64()))],
-                                             names=["page_id", "host", "declared", "evidence"])
+            believed = np.exp(total) / np.exp(total).sum(axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays([*rows.columns[:3], *(pa.array(list(x), pa.list_(pa.float64())) for x in (total, believed))],
+                                             names=["page_id", "host", "declared", "evidence", "believed"])
 
     tag = F.regexp_extract(F.col(markup), r"""(?is)<html\b[^>]*?\blang\s*=\s*["']?([a-z]+)""", 1)
     return (pages.select(F.col(page_id).cast("bigint").alias("page_id"), url_host(F.col(url)).alias("host"),
                          F.lower(F.coalesce(tag, F.lit(""))).alias("declared"), text_or_empty(markup).alias("text"))
-            .mapInArrow(run, "page_id bigint, host string, declared string, evidence array<double>"))
-
-
-def _normalized(logs: Column) -> Column:
-    """Probabilities from log-probabilities that are known up to a constant."""
-    raised = F.transform(logs, lambda x: F.exp(x - F.array_max(logs)))
-    return F.transform(raised, lambda x: x / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
+            .mapInArrow(run, "page_id bigint, host string, declared string, evidence array<double>, believed array<double>"))
 
 
 def identify_languages(pages: DataFrame, names: list[str], logs: np.ndarray, page_id: str = "page_id",
@@ -95,19 +124,20 @@ def identify_languages(pages: DataFrame, names: list[str], logs: np.ndarray, pag
     if not names:
         return pages.select(F.col(page_id).cast("bigint").alias("page_id"), url_host(F.col(url)).alias("host"), *(
             F.lit(None).cast(t).alias(n) for n, t in (("declared", "string"), ("language", "string"), ("probability", "double"))))
-    seen = stored(text_evidence(pages, logs, page_id, url, markup).withColumn("believed", _normalized(F.col("evidence")))
+    seen = stored(text_evidence(pages, logs, page_id, url, markup)
                   .withColumn("suffix", F.element_at(F.split("host", r"\."), -1)), "languages")
     count = len(names)
 
     def sums(*keys: str) -> DataFrame:
-        return seen.groupBy(*keys).agg(F.array(*(F.sum(F.col("believed")[k]) for k in range(count))).alias("seen"))
+        return seen.groupBy(*keys).agg(F.array(*(F.sum(F.col("believed")[k]) for k in range(count))).alias("seen"),
+                                       F.count("*").alias("pages"))
 
     def smoothed(own: str, parent: str) -> Column:
-        total = reduce(add, (F.col(own)[k] for k in range(count)))
-        return F.array(*((F.col(own)[k] + PARENT_PAGES * F.col(parent)[k]) / (total + PARENT_PAGES) for k in range(count)))
+        # A page's probabilities add up to 1, so the sums add up to the pages.
+        return F.zip_with(own, parent, lambda a, b: (a + PARENT_PAGES * b) / (F.col("pages") + PARENT_PAGES))
 
     even = F.array(*[F.lit(1.0 / count)] * count)
-    web = sums().select(F.coalesce("seen", F.array(*[F.lit(0.0)] * count)).alias("seen"), even.alias("even")).select(smoothed("seen", "even").alias("web"))
+    web = sums().select(F.coalesce("seen", F.array(*[F.lit(0.0)] * count)).alias("seen"), "pages", even.alias("even")).select(smoothed("seen", "even").alias("web"))
     suffixes = sums("suffix").join(F.broadcast(web)).select("suffix", smoothed("seen", "web").alias("of_suffix"), "web")
     hosts = (sums("host", "suffix").join(suffixes, "suffix").select("host", smoothed("seen", "of_suffix").alias("of_host")))
     # How often pages in a language declare this one, against how often any page does.
@@ -115,10 +145,11 @@ def identify_languages(pages: DataFrame, names: list[str], logs: np.ndarray, pag
         "declared", F.transform(F.arrays_zip(smoothed("seen", "web").alias("a"), F.col("web").alias("b")),
                                 lambda x: F.log(x["a"] / x["b"])).alias("of_declared")))
     joined = seen.join(hosts, "host").join(declared, "declared")
-    fused = F.array(*(F.col("evidence")[k] + F.log(F.col("of_host")[k]) + F.col("of_declared")[k] for k in range(count)))
-    best = F.array_max(F.arrays_zip(F.col("p").alias("p"), F.array(*map(F.lit, names)).alias("name")))
-    return (joined.withColumn("p", _normalized(fused)).withColumn("best", best)
-            .select("page_id", "host", "declared", F.col("best.name").alias("language"), F.col("best.p").alias("probability")))
+    fused = F.zip_with(F.zip_with("evidence", "of_host", lambda a, b: a + F.log(b)), "of_declared", lambda a, b: a + b)
+    best = F.array_max(F.arrays_zip(F.col("fused").alias("log"), F.array(*map(F.lit, names)).alias("name")))
+    others = F.aggregate("fused", F.lit(0.0), lambda total, x: total + F.exp(x - F.col("best.log")))
+    return (joined.withColumn("fused", fused).withColumn("best", best)
+            .select("page_id", "host", "declared", F.col("best.name").alias("language"), (1 / others).alias("probability")))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -205,6 +205,22 @@ def test_language_evidence_is_joined(spark):
     assert language_id.identify_languages(spark.createDataFrame([], "page_id int, url string, html string"), names, logs).count() == 0
 
 
+def test_language_sample_is_distinct_and_bounded(spark):
+    def small(k):
+        return prose(k) + f" {k:03}" * 40
+
+    # Made-up languages: one of many copies, one large, and many small ones.
+    rows = [(prose(k % 3), "copies") for k in range(3000)] + [(prose(k, 9), "large") for k in range(2000)] + [(small(k), f"l{k}") for k in range(230)]
+    known = spark.createDataFrame(rows, "text string, lang string")
+    got = language_id.distinct_sample(known, "text", "lang", 50).collect()
+    assert len(set(got)) == len(got)
+    assert Counter(r.language for r in got) == {"copies": 3, "large": 50} | {f"l{k}": 1 for k in range(230)}
+    names, logs = language_id.train_text_model(known, per_language=50)
+    assert names == sorted({n for _, n in rows}) and (logs.max(axis=0) > logs.min(axis=0)).all()
+    pages = spark.createDataFrame([(1, "http://a.b/", small(99))], "page_id int, url string, html string")
+    assert [r.language for r in language_id.identify_languages(pages, names, logs).collect()] == ["l99"]
+
+
 def test_quality_model_on_held_out_texts(spark):
     def junk(seed):
         return " ".join(w + "%%%" for w in prose(seed).split()) if seed % 2 else " ".join(w for w in prose(seed, 12).split() for _ in range(9))
