@@ -21,6 +21,10 @@ from ledgerworks.llm.texts import text_or_empty
 STRICT_KINDS = ("email", "ip", "card", "phone")
 LEARNED_KINDS = ("contact", "secret", "number")
 
+# Words that follow "password:" and the like without being one.
+PLAIN_WORDS = ("required optional none null true false string missing invalid expired wrong the they a an this your it we you "
+               "how what why when never always enter reset forgotten text value default empty unknown changed").split()
+
 PRECISION = 0.99
 CONTEXT = 40
 
@@ -31,9 +35,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]+")
+_SIGN = re.compile(r"[=:]")
 _NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){7,}")
 _SPELLED = re.compile(r"(?i)(?<![\w.+-])[\w.+-]{1,64} ?[\[({]at[\])}] ?[\w-]{1,64}(?: ?(?:[\[({]dot[\])}]|\.) ?[\w-]{1,64}){1,8}")
 _TELLING = re.compile(r"(?i)token|secret|passw|api.?key|credential|bearer|auth")
+_GIVEN = re.compile(r"[=:]+>?[ \t]{0,8}(?:(?i:bearer|basic)[ \t]+)?(?:\"([^\"\s]+)\"|'([^'\s]+)'|[\"']?([^\s\"'()<>\[\]{},;&]+))")
+# A telling word that ends right before = or :, but not in words such as author, secretary and tokenizer.
+_NAMED = re.compile(r"(?i)(?:token(?!i)|secret(?!ar)|passw|api.?key|credential|bearer|auth(?!or(?!iz)|en))[\w-]{0,24}[\"']?[ \t]{0,8}$")
 _PERSONAL = re.compile(r"(?i)\b(?:phone|tel|call|mobile|fax|card|account|iban|ssn|social security|passport|contact)\b")
 _HARMLESS = re.compile(r"(?i)order|invoice|version|commit|isbn|page|ticket|build|part|serial|total|population|hash|checksum|revision")
 
@@ -78,13 +86,33 @@ def strict_spans(text: str) -> list[Span]:
     return found
 
 
+def named_values(text: str) -> list[Span]:
+    """What stands after a telling word and ``=`` or ``:``, without quotes and closing punctuation."""
+    found, free = [], 0
+    for sign in _SIGN.finditer(text):
+        if sign.start() < free or not _NAMED.search(text, max(0, sign.start() - CONTEXT), sign.start()):
+            continue
+        value = _GIVEN.match(text, sign.start())
+        if value:
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:
+                end = start + len(value[3].rstrip(".:!?"))
+            if start < end:
+                found.append(Span("secret", start, end))
+                free = end
+    return found
+
+
 def candidates(text: str) -> list[Span]:
-    """Spans that may be personal: spelled-out addresses, mixed tokens, long or grouped numbers.
+    """Spans that may be personal: spelled-out addresses, tokens, long or grouped numbers.
 
-    They overlap, and most of them are harmless; the model decides.
+    A token is proposed if it is long and mixed, or whatever it looks like if a
+    telling word and ``=`` or ``:`` stand before it. Candidates overlap, and
+    most of them are harmless; the model decides.
     """
     found = [Span("contact", *m.span()) for m in _SPELLED.finditer(text)] if re.search(r"(?i)[\[({]at[\])}]", text) else []
-    free = 0
+    named, free = named_values(text), 0
+    found += named
     for digits in _DIGITS.finditer(text):
         if digits.start() < free:
             continue
@@ -92,7 +120,7 @@ def candidates(text: str) -> list[Span]:
         while end < len(text) and text[end] in _TOKEN:
             end += 1
         free = end
-        if end - start >= 16 and not text[start:end].isdigit():
+        if end - start >= 16 and not text[start:end].isdigit() and not any(s.start <= start and end <= s.end for s in named):
             found.append(Span("secret", start, end))
     return found + [Span("number", *m.span()) for m in _NUMBER.finditer(text)]
 
@@ -109,21 +137,27 @@ def features(text: str, span: Span) -> list[float]:
             min(map(len, groups), default=0), sum(c in "-_/" for c in own), own.count("."), own.count(" "), "(" in own,
             all(c in string.hexdigits for c in own), before.rstrip(" \"'")[-1:] in ("=", ":"),
             bool(_TELLING.search(before)), bool(_PERSONAL.search(before)), bool(_HARMLESS.search(before)),
-            bool(re.match(r"(?:19|20)[0-9]{2}[-./ ]", own)), after[:1].isalnum()]
+            bool(re.match(r"(?:19|20)[0-9]{2}[-./ ]", own)), after[:1].isalnum(),
+            before[-1:] in ("\"", "'"), sum(c in "aeiouAEIOU" for c in own) / len(own)]
 
 
 def made_examples(count: int, seed: int) -> list[tuple[str, Span, int]]:
     """Made-up texts with one candidate each, and whether it is personal.
 
-    Half of them hold secrets, national phone or account numbers and spelled-out
+    Half of them hold secrets of any length, national phone or account numbers and spelled-out
     addresses; the others hold look-alikes: dates, versions, order numbers,
-    amounts, checksums and compound words.
+    amounts, checksums, compound words and plain words where a secret could stand.
     """
     rnd = random.Random(seed)
     digits = lambda n: "".join(rnd.choices(string.digits, k=n))
     word = lambda: "".join(rnd.choices(string.ascii_lowercase, k=rnd.randint(2, 9)))
     mixed = lambda: "".join(rnd.choices(rnd.choice(["0123456789abcdef", "0123456789ABCDEF", string.ascii_letters + string.digits]), k=rnd.randint(16, 64)))
+    letters = lambda: "".join(rnd.choices(string.ascii_letters, k=rnd.randint(12, 48)))
+    short = lambda: "".join(rnd.sample(word() + word() + digits(rnd.randint(1, 4)) + rnd.choice(["", "!", "#", "X"]), k=6)) + digits(rnd.randint(0, 2)) + word()[:rnd.randint(0, 4)]
+    chosen = lambda: word() + word() + digits(rnd.randint(1, 4)) + rnd.choice(["", word()[:2]])
+    named = lambda value: rnd.choice(["token", "secret", "api_key", "password", "passwd", "db_password", "auth"]) + rnd.choice(["=", " = ", ": ", "=\"", " = \"", ": '"]) + value
     personal: list[Callable[[], str]] = [
+        lambda: named(rnd.choice([letters, short, chosen])()),
         lambda: rnd.choice(["token = \"", "secret: ", "api_key=", "password = '", "TOKEN = \"", "Authorization: Bearer ", "password="]) + mixed(),
         lambda: rnd.choice(["AKIA", "ghp_", "sk-"]) + "".join(rnd.choices(string.ascii_uppercase + string.digits, k=rnd.randint(16, 36))),
         lambda: rnd.choice(["call ", "phone: ", "tel ", "mobile "]) + rnd.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"{digits(3)} {digits(3)} {digits(4)}"]),
@@ -131,6 +165,7 @@ def made_examples(count: int, seed: int) -> list[tuple[str, Span, int]]:
         lambda: f"{word()} {rnd.choice(['(at)', '[at]'])} {word()} {rnd.choice(['(dot)', '[dot]', '.'])} com",
     ]
     harmless: list[Callable[[], str]] = [
+        lambda: rnd.choice(["token", "secret", "password", "api key", "credentials", "auth"]) + rnd.choice(["=", " = ", ": "]) + rnd.choice(PLAIN_WORDS),
         lambda: rnd.choice(["commit ", "checksum ", "hash ", "revision "]) + mixed(),
         lambda: f"{rnd.randint(1900, 2030)}-{rnd.randint(10, 12)}-{rnd.randint(10, 28)} {digits(2)}",
         lambda: rnd.choice(["order ", "invoice ", "ticket ", "isbn ", "total ", "population "]) + digits(rnd.randint(8, 16)),

@@ -141,6 +141,16 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[0].text == "<EMAIL> c@d <EMAIL><EMAIL>" and clean[5].text == PERSONAL[5][0]
 
 
+def test_secrets_of_any_length_are_found_by_their_context():
+    model, limits = personal_data.trained_model()
+    # Made-up secrets.
+    for text, secret in [('set password = "hunter2x" here', "hunter2x"), ("api_key: QwmZkTbvXpLrNcHsYdGf and more", "QwmZkTbvXpLrNcHsYdGf"),
+                         ("token='kQzWbTrPxLmVnHcJ'", "kQzWbTrPxLmVnHcJ"), ("db password=tr0ub4dor.", "tr0ub4dor")]:
+        assert [text[s.start:s.end] for s in personal_data.personal_spans(text, model, limits)] == [secret], text
+    for text in ["the password: required field", "its author: somebody2", "no secret: they said so", "http://x.org/a = b"]:
+        assert not personal_data.personal_spans(text, model, limits), text
+
+
 def test_model_separates_unseen_made_examples():
     model, limits = personal_data.trained_model()
     rows = personal_data.made_examples(1500, seed=77)
