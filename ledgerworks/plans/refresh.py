@@ -1,7 +1,8 @@
 """Refreshing stored tables: the labour-cost window and the termination register.
 
 A refresh either becomes visible whole or not at all, and rerunning it gives the
-same table. The window is written alone; older periods are not copied. Counts are collected with ``observe`` during the write.
+same table. Only the window's pay lines are read and written; older periods are
+not copied. Counts are collected with ``observe`` during the write.
 """
 
 from __future__ import annotations
@@ -57,7 +58,8 @@ def _replace_window(src: Sources, job: Callable[[Sources], DataFrame], target: s
     if dry_run:
         return None, RefreshReport(start, dry_run=True)
     table = WindowTable(src.spark, target)
-    fresh = job(src).where(F.col("period") >= start)
+    recent = src.limited(runs=src.table("pay_runs").where(F.col("periodo") >= start))
+    fresh = job(recent).where(F.col("period") >= start)
     obs = Observation("refreshed_window")
     table.replace_from(start, fresh.observe(obs, F.count(F.lit(1)).alias("rows"),
                                             F.max("period").alias("max_period")))

@@ -335,8 +335,7 @@ def active_matrix(src: Sources, by: str = "center", company: str | None = None,
 def active_employee_cost(src: Sources, query: str = "", company: str | None = None) -> DataFrame:
     """Active employees with their labour cost in the evaluated month, in whole units."""
     act = active_staff(src, company)
-    periods = act.select("period").distinct()
-    cost = (payroll.labor_cost_detail(src).join(F.broadcast(periods), "period", "left_semi")
+    cost = (payroll.labor_cost_detail(src.limited(runs=workforce.latest_complete_runs(src)))
             .groupBy("empresa", "employee_id", "period").agg(F.sum("total_cost").alias("cost")))
     out = act.join(cost, ["empresa", "employee_id", "period"], "left")
     out = out.where(search_any(["employee_name", "cuil", "center_name", "position_name"], query))

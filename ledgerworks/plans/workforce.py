@@ -206,31 +206,45 @@ def monthly_paid(src: Sources) -> DataFrame:
     return src.memo("monthly_paid", build)
 
 
-def active_roster_all(src: Sources) -> DataFrame:
-    """Active employees for every period: paid in a monthly run and not yet terminated.
+def settlement_months(src: Sources) -> DataFrame:
+    """Each terminated employee's ``termination_period``, as in :func:`infer_terminations`.
 
-    Filtering the result on ``period`` reaches the scan of the runs, so asking
-    for one month reads only that month's work.
+    Only the lines of final-settlement items are shuffled.
     """
     def build() -> DataFrame:
-        paid = monthly_paid(src)
-        term = infer_terminations(src).select(
-            F.col("empresa").alias("t_empresa"), F.col("employee_id").alias("t_employee"),
-            "termination_period")
-        active = paid.join(term, (paid.empresa == term.t_empresa)
-                           & (paid.employee_id == term.t_employee)
-                           & (term.termination_period <= paid.period), "left_anti")
-        top = top_contract(src).select("empresa", "employee_id", "contract_no", "start_date",
-                                       "end_date")
-        return (active.join(top, ["empresa", "employee_id"], "left")
-                .select("empresa", "period", "employee_id", "employee_name", "cuil",
-                        "contract_no", "start_date", "end_date"))
-    return src.memo("active_roster_all", build)
+        final = src.table("pay_items").where(F.col("categoria") == C.FINAL_SETTLEMENT_CATEGORY)
+        return (payroll.run_lines(src.limited(items=final))
+                .groupBy("empresa", "employee_id", "run_id", "economic_period").agg(F.sum("amount").alias("settled"))
+                .where("settled > 0").groupBy("empresa", "employee_id")
+                .agg(F.max("economic_period").alias("termination_period")))
+    return src.memo("settlement_months", build)
+
+
+def _still_active(src: Sources, paid: DataFrame) -> DataFrame:
+    """``paid`` less the employees terminated by then, with their highest contract."""
+    term = settlement_months(src).select(
+        F.col("empresa").alias("t_empresa"), F.col("employee_id").alias("t_employee"), "termination_period")
+    active = paid.join(term, (paid.empresa == term.t_empresa) & (paid.employee_id == term.t_employee)
+                       & (term.termination_period <= paid.period), "left_anti")
+    top = top_contract(src).select("empresa", "employee_id", "contract_no", "start_date", "end_date")
+    return (active.join(top, ["empresa", "employee_id"], "left")
+            .select("empresa", "period", "employee_id", "employee_name", "cuil", "contract_no", "start_date", "end_date"))
+
+
+def active_roster_all(src: Sources) -> DataFrame:
+    """Active employees for every period: paid in a monthly run and not yet terminated."""
+    return src.memo("active_roster_all", lambda: _still_active(src, monthly_paid(src)))
+
+
+def active_roster_in(src: Sources, runs: DataFrame) -> DataFrame:
+    """:func:`active_roster_all` for the periods of the given ``pay_runs`` rows, reading their lines alone."""
+    monthly = runs.where(F.col("clase") == C.RUN_CLASS_MONTHLY)
+    return _still_active(src, monthly_paid(src.limited(runs=monthly)))
 
 
 def active_roster(src: Sources, period: str) -> DataFrame:
     """Employees active in ``period`` with their highest contract."""
-    return active_roster_all(src).where(F.col("period") == period)
+    return active_roster_in(src, src.table("pay_runs").where(F.col("periodo") == period))
 
 
 def latest_complete_period(src: Sources, quorum: int = 5) -> DataFrame:
@@ -241,6 +255,12 @@ def latest_complete_period(src: Sources, quorum: int = 5) -> DataFrame:
             .agg(F.max("periodo").alias("period")).where("period IS NOT NULL"))
 
 
+def latest_complete_runs(src: Sources, quorum: int = 5) -> DataFrame:
+    """The pay runs of the latest complete period."""
+    period = latest_complete_period(src, quorum).withColumnRenamed("period", "periodo")
+    return src.table("pay_runs").join(F.broadcast(period), "periodo", "left_semi")
+
+
 def with_assignments(df: DataFrame, src: Sources) -> DataFrame:
     """Add latest site, position, job type and current centre (latest, not as of the row)."""
     return (df.join(latest_position(src), ["empresa", "employee_id"], "left")
@@ -255,8 +275,7 @@ def current_active_roster(src: Sources, quorum: int = 5) -> DataFrame:
     job stays one plan.
     """
     def build() -> DataFrame:
-        period = F.broadcast(latest_complete_period(src, quorum))
-        act = active_roster_all(src).join(period, "period", "left_semi")
+        act = active_roster_in(src, latest_complete_runs(src, quorum))
         return with_assignments(act, src).select(
             "empresa", "period", "employee_id", "employee_name", "cuil", "contract_no",
             "site_code", "position_code", "position_name", "job_type", "center_code",

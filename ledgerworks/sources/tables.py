@@ -78,6 +78,21 @@ class Sources:
             df = df.withColumns({"empresa": F.expr("upper(trim(empresa))")})
         return df
 
+    def limited(self, runs: DataFrame | None = None, items: DataFrame | None = None) -> Sources:
+        """The same inputs with the pay lines of the given ``pay_runs`` or ``pay_items`` rows alone.
+
+        Both catalogs are small, so Spark sends them to the scan of the lines, and
+        lines of other runs and items are never shuffled.
+        """
+        frames, lines = dict(self._frames), self.table("pay_lines")
+        if runs is not None:
+            frames["pay_runs"] = runs
+            lines = lines.join(runs.select("empresa", F.col("codigo").alias("liquidac")), ["empresa", "liquidac"], "left_semi")
+        if items is not None:
+            frames["pay_items"] = items
+            lines = lines.join(items.select(F.col("codigo").alias("concepto")), "concepto", "left_semi")
+        return Sources(self.spark, self.root, {**frames, "pay_lines": lines})
+
     def pin(self, df: DataFrame) -> DataFrame:
         """Store ``df`` once and use the stored copy wherever this object hands it out later.
 

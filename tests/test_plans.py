@@ -1,9 +1,13 @@
 """Plan checks: no Python in the hot path, no cartesian products, filters reach the scan."""
 
+import re
+
 import pytest
 from conftest import data_dir
 
 from ledgerworks import jobs
+from ledgerworks.plans import payroll
+from ledgerworks.sources.tables import Sources
 
 SF = data_dir("sf0.001")
 JOBS = ["labor_cost_detail", "cost_by_center", "cost_center_summary", "stable_headcount",
@@ -30,6 +34,39 @@ def test_pay_lines_are_shuffled_once_for_labor_cost(spark):
     assert plan.count("hashpartitioning(empresa#") >= 1
 
 
+def _unlimited_line_scans(plan: str) -> int:
+    """Scans of the pay lines that reach a shuffle before a small table has thinned them out."""
+    lines, found = plan.splitlines(), 0
+    for at, line in enumerate(lines):
+        if "FileScan" not in line or "pay_lines.parquet" not in line:
+            continue
+        depth = len(re.match(r"[ :+\-]*", line)[0])
+        for above in reversed(lines[:at]):
+            indent = len(re.match(r"[ :+\-]*", above)[0])
+            if indent < depth:
+                depth = indent
+                if "LeftSemi" in above:
+                    break
+                if "Exchange" in above:
+                    found += 1
+                    break
+    return found
+
+
+@pytest.mark.parametrize("name", ["active_roster", "current_active_roster", "active_employee_cost"])
+def test_one_month_shuffles_only_its_own_lines(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, SF))
+    assert "pay_lines.parquet" in plan
+    assert _unlimited_line_scans(plan) == 0
+
+
+def test_refresh_shuffles_only_the_lines_of_its_window(spark):
+    src = Sources(spark, SF)
+    recent = src.limited(runs=src.table("pay_runs").where("periodo >= '202507'"))
+    assert _unlimited_line_scans(_plan(payroll.labor_cost_detail(recent))) == 0
+    assert _unlimited_line_scans(_plan(payroll.labor_cost_detail(src))) > 0
+
+
 def test_period_filter_reaches_the_runs_scan(spark):
     df = jobs.active_roster(spark, SF, "202605")
     text = df._jdf.queryExecution().executedPlan().toString()
