@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerworks import config as C
 from ledgerworks.plans import (fact, full_cost, health, payables, payroll, refresh, reports, sqlapi, treasury,
                                workforce)
 from ledgerworks.sources.store import VersionedTable, add_column
@@ -297,12 +298,27 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return health.schema_drift(health.catalog_from_tables(_src(spark, root)))
 
 
+def load_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return health.load_incidents(_src(spark, root))
+
+
+def load_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Load errors of the last day and since, by table and missing column."""
+    return health.load_error_summary(health.stored_log(_src(spark, root)), C.AS_OF)
+
+
+def missing_column_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Statements that add the columns which those errors name."""
+    src = _src(spark, root)
+    return health.missing_column_repairs(health.stored_log(src), health.catalog_from_tables(src), C.AS_OF)
+
+
 def schema_add_column(spark: SparkSession, root: str, name: str = "observaciones",
                       type_name: str = "string") -> DataFrame:
     """Store the pay runs by company, then add a nullable column to that stored table."""
     target = new_work_dir(spark, "pay_runs")
     VersionedTable(spark, target).write(_src(spark, root).table("pay_runs"), ["empresa"])
-    return add_column(spark, target, name, type_name, ["empresa"])
+    return add_column(spark, target, name, type_name)
 
 
 # ----------------------------------------------------------------- SQL

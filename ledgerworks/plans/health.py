@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks import config as C
@@ -93,6 +93,47 @@ def schema_drift(catalog: DataFrame) -> DataFrame:
             .orderBy(F.col("companies_without").desc(), "table_name", "column_name"))
 
 
+def stored_log(src: Sources) -> DataFrame:
+    """The companies' load log in the columns of :func:`recent_errors`."""
+    return src.table("load_log").selectExpr(
+        "tabla_nombre AS table_name", "fecha_inicio AS started_at", "estado AS status", "mensaje_error AS error_message")
+
+
+def load_incidents(src: Sources) -> DataFrame:
+    """Every time a company table stopped loading: since when, until when, and the columns it lacked.
+
+    An incident is an unbroken series of failed attempts at one table.
+    ``missing_columns`` are the columns its messages name, and ``to_add`` those
+    that the stored table still lacks by the last known list of its columns.
+    Attempts without a start or with another status than OK and ERROR do not
+    count; table and column names are compared ignoring case.
+    """
+    log = src.table("load_log").selectExpr(
+        "codigo AS load_id", "upper(tabla_nombre) AS table_name", "fecha_inicio AS started_at", "upper(estado) AS status",
+        "upper(regexp_extract(mensaje_error, \"(?is)invalid column name[^']*'([^']*)'\", 1)) AS missing",
+        "transform(columnas, c -> upper(c)) AS columns").where("status IN ('OK', 'ERROR') AND started_at IS NOT NULL")
+    times = Window.partitionBy("table_name").orderBy("started_at", "load_id")
+    before, after = times.rowsBetween(Window.unboundedPreceding, -1), times.rowsBetween(1, Window.unboundedFollowing)
+    good = F.when(F.col("status") == "OK", F.col("started_at"))
+    placed = log.withColumns({"good_before": F.coalesce(F.count(good).over(before), F.lit(0)),
+                              "last_good_at": F.last(good, ignorenulls=True).over(before),
+                              "mended_at": F.first(good, ignorenulls=True).over(after)})
+    latest = (log.where("columns IS NOT NULL").groupBy("table_name")
+              .agg(F.max_by("columns", F.struct("started_at", "load_id")).alias("columns")))
+    incidents = placed.where("status = 'ERROR'").groupBy("table_name", "good_before").agg(
+        F.min(F.struct("started_at", "load_id")).alias("first"), F.count("*").alias("attempts"),
+        F.first("last_good_at").alias("last_good_at"), F.first("mended_at").alias("mended_at"),
+        F.array_sort(F.collect_set(F.when(F.col("missing") != "", F.col("missing")))).alias("missing"))
+
+    def listed(names: str) -> str:
+        return f"nullif(array_join({names}, ', '), '')"
+
+    return incidents.join(latest, "table_name", "left").selectExpr(
+        "first.load_id AS first_load_id", "table_name", "first.started_at", "attempts", "last_good_at", "mended_at",
+        f"{listed('missing')} AS missing_columns",
+        f"{listed('array_except(missing, coalesce(columns, array()))')} AS to_add")
+
+
 def recent_errors(log: DataFrame, as_of: str, hours: int = 24) -> DataFrame:
     """ERROR rows of the load log started in the ``hours`` before ``as_of``.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks import config as C
 from ledgerworks.plans import full_cost, payroll, workforce
-from ledgerworks.sources.store import VersionedTable, WindowTable
+from ledgerworks.sources.store import BatchTable, WindowTable
 from ledgerworks.sources.tables import Sources
 
 
@@ -79,13 +79,15 @@ def refresh_terminations(src: Sources, target: str, as_of: str = C.AS_OF,
                          preview: bool = False) -> tuple[DataFrame, RegisterReport | None]:
     """Add detected terminations of employees not yet in the register; never update one.
 
+    The new ones are appended to the stored register, whose files stay as they are.
+
     The range defaults to January to December of ``as_of``'s year. A preview
     returns the candidates labelled ``NUEVA`` or ``EXISTE`` and writes nothing.
     """
     year = as_of[:4]
     period_from = period_from or f"{year}01"
     period_to = period_to or f"{year}12"
-    store = VersionedTable(src.spark, target)
+    store = BatchTable(src.spark, target)
     candidates = workforce.infer_terminations(src, period_from, period_to)
     schema = candidates.schema
     registered = store.read(schema)
@@ -99,7 +101,7 @@ def refresh_terminations(src: Sources, target: str, as_of: str = C.AS_OF,
     counted = labelled.observe(obs, F.count(F.lit(1)).alias("evaluated"),
                                F.count_if(F.col("status") == "NUEVA").alias("inserted"))
     new = counted.where(F.col("status") == "NUEVA").drop("status")
-    store.write(registered.unionByName(new))
+    store.append(store.last() + 1, new)
     m = obs.get
     report = RegisterReport(m["inserted"], m["evaluated"] - m["inserted"], m["evaluated"])
     return store.read(schema), report

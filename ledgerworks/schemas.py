@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, IntegerType,
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DecimalType, IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType)
 
 _MONEY = "decimal(18,2)"
 
 _SIMPLE: dict[str, DataType] = {
     "bigint": LongType(), "int": IntegerType(), "string": StringType(), "date": DateType(),
-    "boolean": BooleanType(), "timestamp_ntz": TimestampNTZType(),
+    "boolean": BooleanType(), "timestamp_ntz": TimestampNTZType(), "array<string>": ArrayType(StringType()),
 }
 
 
@@ -27,7 +27,7 @@ def _type(name: str) -> DataType:
     return _SIMPLE[name]
 
 
-def _schema(ddl: str) -> StructType:
+def schema_of(ddl: str) -> StructType:
     """``"a int, b decimal(18,2)"`` to a StructType (nullable fields), without a session."""
     fields = []
     for part in re.split(r",\s*(?![^()]*\))", ddl.strip()):
@@ -37,43 +37,49 @@ def _schema(ddl: str) -> StructType:
 
 
 SCHEMAS: dict[str, StructType] = {
-    "employees": _schema(
+    "employees": schema_of(
         "codigo bigint, empresa string, nombre string, cuil string, fchnacim date, "
         "fchantig date, fchjubilac date, sexo int, estcivil int, sindicato int, obrasocial int, "
         f"condicion int, modalidad int, basico {_MONEY}"),
-    "contracts": _schema(
+    "contracts": schema_of(
         "empleado bigint, empresa string, contrato int, ingreso date, egreso date, "
         "causabaja string, proporcion decimal(9,4), proporcsac decimal(9,4)"),
-    "center_history": _schema(
+    "center_history": schema_of(
         "empleado bigint, empresa string, ctrocosto int, fecha date"),
-    "position_history": _schema(
+    "position_history": schema_of(
         "empleado bigint, empresa string, establecim int, puesto int, puestonom string, fecha date"),
-    "cost_centers": _schema("empresa string, codigo int, nombre string"),
-    "pay_runs": _schema(
+    "cost_centers": schema_of("empresa string, codigo int, nombre string"),
+    "pay_runs": schema_of(
         "codigo bigint, empresa string, periodo string, clase int, cierre date, fechapago date, "
         "comentario string, cerrada boolean, sac boolean"),
-    "pay_items": _schema(
+    "pay_items": schema_of(
         "codigo int, nombre string, clase1 int, clase2 int, clase3 int, codigoafip string, "
         "remunera1 boolean, categoria string, nombrenormalizado string"),
-    "pay_lines": _schema(
+    "pay_lines": schema_of(
         "liquidac bigint, empleado bigint, empresa string, concepto int, cantidad decimal(18,4), "
         f"vunitario {_MONEY}, valortotal {_MONEY}"),
-    "declarations": _schema(
+    "declarations": schema_of(
         f"empresa string, periodo string, ss_contrib {_MONEY}, os_contrib {_MONEY}, "
         f"renatre_co {_MONEY}, lrt_apagar {_MONEY}, scvo_apag {_MONEY}"),
-    "union_costs": _schema(
+    "union_costs": schema_of(
         f"empresa string, periodo string, sindicato int, empleados int, total {_MONEY}"),
-    "purchases": _schema(
+    "purchases": schema_of(
         "codigo bigint, empresa string, proveedor int, razonsocial string, cuit string, "
         "comprob int, ptoemisor int, numero bigint, fecha date, vence date, "
         f"total {_MONEY}, ctacte {_MONEY}, moneda int, tipocambio decimal(18,6), "
         "periodo string, comentario string"),
-    "payment_links": _schema("compra bigint, empresa string, fondo string"),
-    "fund_entries": _schema(
+    "payment_links": schema_of("compra bigint, empresa string, fondo string"),
+    "fund_entries": schema_of(
         "lbrfondos bigint, empresa string, cbte_fecha date, cheque_fec date, cheque_pag date, "
         "cheque_num bigint, cheque_ord string, nombre string, cuit string, cuenta_cod int, "
         "cuenta_nom string, cbte_nombr string, cbte_ptoem int, cbte_numer bigint, "
         f"importe {_MONEY}, conciliado date, comentario string, _fecha_carga timestamp_ntz"),
+    "payslips": schema_of(
+        f"liquidac bigint, empleado bigint, empresa string, periodo string, sueldobrto {_MONEY}, "
+        f"descuentos {_MONEY}, retengcias {_MONEY}, sueldoneto {_MONEY}, montocontr {_MONEY}"),
+    "load_log": schema_of(
+        "codigo bigint, tabla_nombre string, fecha_inicio timestamp_ntz, fecha_fin timestamp_ntz, "
+        "estado string, mensaje_error string, filas bigint, columnas array<string>"),
 }
 
 # Columns a row must have for it to be loaded at all.

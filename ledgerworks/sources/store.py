@@ -71,10 +71,16 @@ class VersionedTable:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+            return self.spark.read.schema(schema).parquet(path)
+        stored = self.spark.read.parquet(path)
+        present = {c.lower() for c in stored.columns}
+        return stored.withColumns({r.name: F.lit(None).cast(r.type) for r in self.added_columns().orderBy("place").collect()
+                                   if r.name.lower() not in present})
+
+    def added_columns(self) -> DataFrame:
+        """``place, name, type`` of the columns added since the table was first written."""
+        return BatchTable(self.spark, f"{self.root}/columns").read(StructType.fromDDL("place int, name string, type string"))
 
     def write(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write ``df`` as the next version; it becomes current when the job commits."""
@@ -110,6 +116,10 @@ class BatchTable:
     def holds(self, batch: int) -> bool:
         return bool(self._complete(f"{batch:010d}-*"))
 
+    def last(self) -> int:
+        """The number of the latest complete batch, 0 if there is none."""
+        return max((int(re.search(r"batch=(\d+)-[^/]*$", p)[1]) for p in self._complete()), default=0)
+
     def append(self, batch: int, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         path = f"{self.root}/batch={batch:010d}-{uuid.uuid4().hex[:12]}"
         df.write.partitionBy(*partition_by).parquet(path)
@@ -167,12 +177,11 @@ class WindowTable:
         df.write.partitionBy("period").parquet(f"{self.root}/refresh={number:08d}-{start}")
 
 
-def add_column(spark: SparkSession, root: str, name: str, type_name: str,
-               partition_by: Sequence[str] = ()) -> DataFrame:
+def add_column(spark: SparkSession, root: str, name: str, type_name: str) -> DataFrame:
     """Add a nullable column to a stored table; every existing row reads null in it.
 
-    Written as a new version of the table, so readers switch at once and a
-    failed change leaves the table as it was.
+    The column is noted beside the data, and no data file is written. Versions
+    written later hold it like any other column.
     """
     table = VersionedTable(spark, root)
     current = table.read()
@@ -180,5 +189,7 @@ def add_column(spark: SparkSession, root: str, name: str, type_name: str,
         raise FileNotFoundError(f"no committed version under {root}")
     if name.lower() in (c.lower() for c in current.columns):
         return current
-    table.write(current.withColumn(name, F.lit(None).cast(type_name)), partition_by)
+    journal = BatchTable(spark, f"{table.root}/columns")
+    place = journal.last() + 1
+    journal.append(place, spark.createDataFrame([(place, name, type_name)], "place int, name string, type string").coalesce(1))
     return table.read()

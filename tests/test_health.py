@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import collect
+from conftest import collect, make_sources
 
 from ledgerworks.plans import health
 
@@ -59,3 +59,20 @@ def test_missing_column_repairs_suggest_the_most_frequent_type(spark):
                     "ALTER TABLE pay_runs ADD COLUMNS (cierre2 STRING)"),
                    ("pay_runs", "sac", "int", "catalog",
                     "ALTER TABLE pay_runs ADD COLUMNS (sac INT)")]
+
+
+def test_load_incidents_span_the_failed_attempts(spark):
+    def at(hour):
+        return dt.datetime(2026, 6, 1, hour)
+
+    rows = [  # made-up load messages
+        (1, "a.RUNS", at(1), "OK", None, ["CODIGO"]), (2, "A.runs", at(2), "ERROR", "No file 'x'", None),
+        (3, "A.RUNS", at(3), "error", "In 'z': INVALID column name 'sac'. Invalid column name 'b'", ["codigo", "Old"]),
+        (4, "A.RUNS", at(3), "ERROR", "Invalid column name 'Old'.", None), (5, "A.RUNS", at(4), "ok", None, None),
+        (6, "A.RUNS", at(5), "ERROR", "Invalid column name ''", None), (7, "A.RUNS", None, "OK", None, None),
+        (8, "A.RUNS", at(6), "SKIPPED", None, ["SAC"]), (9, "B.RUNS", at(1), "ERROR", "Invalid column name 'q'", None)]
+    log = [dict(zip(("codigo", "tabla_nombre", "fecha_inicio", "estado", "mensaje_error", "columnas"), r)) for r in rows]
+    got = collect(health.load_incidents(make_sources(spark, load_log=log)))
+    assert got == [
+        (2, "A.RUNS", at(2), 3, at(1), at(4), "OLD, SAC", "SAC"), (6, "A.RUNS", at(5), 1, at(4), None, None, None),
+        (9, "B.RUNS", at(1), 1, None, None, "Q", "Q")]

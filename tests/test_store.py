@@ -1,4 +1,5 @@
 from decimal import Decimal
+from pathlib import Path
 
 from conftest import collect, d, data_dir, make_sources
 
@@ -81,7 +82,7 @@ def test_loader_counts_on_sample_tables(spark, scratch):
 def test_add_column_reads_null(spark, scratch):
     table = VersionedTable(spark, f"{scratch}/runs")
     table.write(spark.createDataFrame([(1, "A")], "codigo int, empresa string"), ["empresa"])
-    out = add_column(spark, f"{scratch}/runs", "sac", "boolean", ["empresa"])
+    out = add_column(spark, f"{scratch}/runs", "sac", "boolean")
     assert [(r.codigo, r.sac) for r in out.collect()] == [(1, None)]
 
 
@@ -102,3 +103,25 @@ def test_window_refresh_leaves_older_periods_where_they_are(spark, scratch):
     assert collect(table.read(schema)) == [(1, "202401"), (2, "202403"), (2, "202404")]
     table.replace_from("202312", rows())
     assert table.read(schema).count() == 0
+
+
+def test_added_columns_write_no_data(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/runs")
+    table.write(spark.createDataFrame([(1, "A")], "codigo int, empresa string"), ["empresa"])
+    before = sorted(Path(scratch).rglob("v0*/**/*.parquet"))
+    add_column(spark, f"{scratch}/runs", "sac", "boolean")
+    out = add_column(spark, f"{scratch}/runs", "cierre", "date")
+    assert add_column(spark, f"{scratch}/runs", "SAC", "int").dtypes == out.dtypes
+    assert out.dtypes[2:] == [("sac", "boolean"), ("cierre", "date")]
+    assert collect(out) == [(1, "A", None, None)]
+    assert sorted(Path(scratch).rglob("v0*/**/*.parquet")) == before
+
+
+def test_the_register_keeps_its_files(spark, scratch):
+    src = Sources(spark, data_dir("sf0.001"))
+    first, report = refresh.refresh_terminations(src, f"{scratch}/r", period_to="202603")
+    stored = {p: p.stat().st_mtime_ns for p in Path(f"{scratch}/r").rglob("*.parquet")}
+    known = set(collect(first))
+    whole, more = refresh.refresh_terminations(src, f"{scratch}/r")
+    assert known <= set(collect(whole)) and report.inserted + more.inserted == whole.count()
+    assert all(p.stat().st_mtime_ns == at for p, at in stored.items())
