@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerworks import config as C
-from ledgerworks.plans import (fact, full_cost, health, payables, payroll, refresh, reports, sqlapi, treasury,
-                               workforce)
+from ledgerworks.plans import (fact, full_cost, health, payables, payroll, payslips, people, refresh, reports, sqlapi,
+                               treasury, workforce)
 from ledgerworks.sources.store import VersionedTable, add_column
 from ledgerworks.streaming import cash_ledger
 from ledgerworks.schemas import FINANCE_TABLES, PAYROLL_TABLES
 from ledgerworks.sources.ingest import load_tables
 from ledgerworks.session import new_work_dir
+from ledgerworks.sources.sinks import export_csv, export_json
 from ledgerworks.sources.tables import Sources
 
 
@@ -56,6 +57,18 @@ def employer_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return full_cost.employer_cost_reconciliation(_src(spark, root))
 
 
+def labor_cost_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return full_cost.labor_cost_bridge(_src(spark, root))
+
+
+def payslip_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return payslips.payslip_reconciliation(_src(spark, root))
+
+
+def site_payroll_cost(spark: SparkSession, root: str) -> DataFrame:
+    return payslips.site_payroll_cost(_src(spark, root))
+
+
 def labor_cost_fact(spark: SparkSession, root: str) -> DataFrame:
     return fact.labor_cost_fact(_src(spark, root))
 
@@ -114,6 +127,18 @@ def stable_headcount(spark: SparkSession, root: str) -> DataFrame:
     return workforce.stable_headcount(_src(spark, root))
 
 
+def distinct_people(spark: SparkSession, root: str) -> DataFrame:
+    """Different people per span and choice, from a summary stored below the work folder."""
+    return people.distinct_people(people.stored_people_summary(_src(spark, root)))
+
+
+def staff_directory(spark: SparkSession, root: str) -> DataFrame:
+    """The staff list, also written as JSON Lines below the work folder."""
+    staff = people.staff_directory(_src(spark, root))
+    export_json(staff, new_work_dir(spark, "staff_directory"))
+    return staff
+
+
 def headcount_by_center(spark: SparkSession, root: str) -> DataFrame:
     return workforce.headcount_by_center(_src(spark, root))
 
@@ -125,7 +150,6 @@ def approx_headcount_by_period(spark: SparkSession, root: str) -> DataFrame:
 def employees_without_center(spark: SparkSession, root: str, period_from: str = "202604",
                              period_to: str = "202605") -> DataFrame:
     """The list, also written as a fully quoted CSV file below the work folder."""
-    from ledgerworks.sources.sinks import export_csv
     df = workforce.employees_without_center(_src(spark, root), period_from, period_to)
     export_csv(df, new_work_dir(spark, "employees_without_center"))
     return df

@@ -8,7 +8,7 @@ a cost never add rounding errors to its total.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerworks import config as C
@@ -108,6 +108,39 @@ def employer_cost_reconciliation(src: Sources) -> DataFrame:
         "union_charged", f"CAST(union_declared - union_charged AS {MONEY}) AS union_gap")
 
 
+def labor_cost_bridge(src: Sources) -> DataFrame:
+    """Why each company's labour cost changed since its month before: joiners, leavers, pay and employer charges.
+
+    The month before is the company's latest earlier one with cost. Every
+    employee's cost of a month is set beside that of the month before by moving
+    it to the next month, so no table is joined with itself.
+    """
+    per_employee = (labor_cost_with_union(src).groupBy("empresa", "period", "employee_id")
+                    .agg(F.sum(F.col("gross_rem") + F.col("gross_nonrem")).alias("pay"), F.sum("total_cost").alias("cost")))
+    months = Window.partitionBy("empresa").orderBy("period")
+    calendar = per_employee.select("empresa", "period").distinct().withColumns(
+        {"previous_period": F.lag("period").over(months), "next_period": F.lead("period").over(months)})
+    before = (per_employee.join(calendar, ["empresa", "period"]).where("next_period IS NOT NULL")
+              .selectExpr("empresa", "next_period AS period", "employee_id", "pay AS old_pay", "cost AS old_cost"))
+    both = (per_employee.unionByName(before, allowMissingColumns=True).groupBy("empresa", "period", "employee_id")
+            .agg(*(F.sum(c).alias(c) for c in ("pay", "cost", "old_pay", "old_cost"))))
+    joined, left, stayed = "old_cost IS NULL", "cost IS NULL", "cost IS NOT NULL AND old_cost IS NOT NULL"
+
+    def total(test: str, amount: str) -> Column:
+        return F.expr(f"CAST(coalesce(sum(CASE WHEN {test} THEN {amount} END), 0) AS {MONEY})")
+
+    bridge = both.groupBy("empresa", "period").agg(
+        total("true", "old_cost").alias("previous_cost"),
+        *(F.count_if(F.expr(test)).alias(f"{name}_people") for name, test in (("joined", joined), ("left", left), ("stayed", stayed))),
+        total(joined, "cost").alias("joined_cost"), total(left, "-old_cost").alias("left_cost"),
+        total(stayed, "pay - old_pay").alias("pay_change"),
+        total(stayed, "cost - pay - old_cost + old_pay").alias("charges_change"), total("true", "cost").alias("cost"))
+    return (bridge.join(calendar.where("previous_period IS NOT NULL"), ["empresa", "period"])
+            .select("empresa", "period", "previous_period", "previous_cost", "joined_people", "left_people", "stayed_people",
+                    "joined_cost", "left_cost", "pay_change", "charges_change",
+                    F.expr(f"CAST(cost - previous_cost AS {MONEY})").alias("change"), "cost"))
+
+
 def with_people(src: Sources, rows: DataFrame, as_of: str = C.AS_OF) -> DataFrame:
     """``rows`` (with company and employee) plus the person's name, gender, position and contract."""
     gender = decode_labels("sexo", GENDER_LABELS, "'No especificado'")
