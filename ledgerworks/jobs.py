@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerworks import config as C
 from ledgerworks.plans import (fact, full_cost, health, payables, payroll, payslips, people, refresh, reports, sqlapi,
-                               treasury, workforce)
+                               suppliers, treasury, workforce)
 from ledgerworks.sources.store import VersionedTable, add_column
 from ledgerworks.streaming import cash_ledger
 from ledgerworks.schemas import FINANCE_TABLES, PAYROLL_TABLES
@@ -99,6 +99,10 @@ def roster(spark: SparkSession, root: str) -> DataFrame:
     return workforce.roster(_src(spark, root))
 
 
+def employment_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return workforce.employment_timeline(_src(spark, root))
+
+
 def job_types(spark: SparkSession, root: str) -> DataFrame:
     return workforce.job_types(_src(spark, root))
 
@@ -224,6 +228,10 @@ def payroll_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- payables
 
+def supplier_master(spark: SparkSession, root: str) -> DataFrame:
+    return suppliers.supplier_master(_src(spark, root))
+
+
 def open_invoices(spark: SparkSession, root: str) -> DataFrame:
     return payables.open_invoices(_src(spark, root))
 

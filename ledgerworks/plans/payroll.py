@@ -141,7 +141,7 @@ def paid_months(src: Sources) -> DataFrame:
         "empresa", "employee_id", "period").distinct())
 
 
-def _center_intervals(src: Sources) -> DataFrame:
+def center_intervals(src: Sources) -> DataFrame:
     """Each employee's cost-centre assignments as intervals with the centres starting together.
 
     Codes missing from the catalog keep their place, so that no older assignment
@@ -156,6 +156,11 @@ def _center_intervals(src: Sources) -> DataFrame:
     return src.memo("center_intervals", build)
 
 
+def known_centers() -> Column:
+    """The (code, name) pairs of ``assigned`` that the catalog knows."""
+    return F.expr("transform(filter(coalesce(assigned, array()), c -> c._in_catalog), c -> named_struct('code', c.code, 'name', c.name))")
+
+
 def with_month_end_centers(src: Sources, rows: DataFrame) -> DataFrame:
     """``rows`` (with company, employee and period) plus ``centers`` in force at month end.
 
@@ -166,10 +171,8 @@ def with_month_end_centers(src: Sources, rows: DataFrame) -> DataFrame:
     keyed on company and employee.
     """
     probe = rows.withColumn("_month_end", period_end("period"))
-    hit = asof_join(probe, _center_intervals(src), ["empresa", "employee_id"], "_month_end")
-    centers = F.expr("transform(filter(coalesce(assigned, array()), c -> c._in_catalog), "
-                     "c -> named_struct('code', c.code, 'name', c.name))")
-    return hit.withColumn("centers", centers).drop("_month_end", "valid_from", "assigned")
+    hit = asof_join(probe, center_intervals(src), ["empresa", "employee_id"], "_month_end")
+    return hit.withColumn("centers", known_centers()).drop("_month_end", "valid_from", "assigned")
 
 
 def centers_in_force(src: Sources) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerworks import config as C
 from ledgerworks.functions.text import classify
+from ledgerworks.operators.asof import asof_join
 from ledgerworks.operators.core import latest_per_key
 from ledgerworks.plans import payroll
 from ledgerworks.sources.tables import Sources
@@ -98,6 +99,42 @@ def roster(src: Sources, as_of: str = C.AS_OF) -> DataFrame:
         " AS contract_days")
 
 
+def employment_timeline(src: Sources) -> DataFrame:
+    """Unbroken stretches in which an employee kept contract, cost centres, position and site.
+
+    Covers the days on which a contract is in force, from its start to the day
+    before its end; the highest-numbered one counts. Centres are those of
+    :func:`payroll.center_at_month_end` on that day, position and site those of
+    the latest dated assignment. ``valid_to`` is null while the stretch goes on.
+
+    All dates on which anything may change cut an employee's time into pieces;
+    neighbouring pieces with equal values are then joined again.
+    """
+    key = ["empresa", "employee_id"]
+    signed = contracts(src).where("end_date IS NULL OR end_date > start_date").join(payroll.employees(src), key, "left_semi")
+    centers = payroll.center_intervals(src)
+    places = (src.table("position_history").where("fecha IS NOT NULL").groupBy("empresa", F.col("empleado").alias("employee_id"), F.col("fecha").alias("valid_from"))
+              .agg(F.max(F.struct("puesto", "establecim")).alias("place"))
+              .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from"))))
+    dates = (signed.select(*key, F.explode(F.array("start_date", "end_date")).alias("day"))
+             .unionByName(centers.select(*key, F.col("valid_from").alias("day"))).unionByName(places.select(*key, F.col("valid_from").alias("day")))
+             .where("day IS NOT NULL").distinct())
+    order = Window.partitionBy(*key).orderBy("day")
+    pieces = dates.withColumn("next_day", F.lead("day").over(order)).alias("p")
+    held = (pieces.join(signed.alias("c"), (F.col("p.empresa") == F.col("c.empresa")) & (F.col("p.employee_id") == F.col("c.employee_id"))
+                        & (F.col("c.start_date") <= F.col("p.day")) & (F.col("c.end_date").isNull() | (F.col("p.day") < F.col("c.end_date"))))
+            .groupBy("p.empresa", "p.employee_id", "p.day", "p.next_day").agg(F.max("contract_no").alias("contract_no")))
+    placed = asof_join(asof_join(held, centers, key, "day").drop("valid_from"), places, key, "day")
+    codes, _, _ = payroll.center_labels("centers")
+    valued = placed.withColumn("centers", payroll.known_centers()).withColumn(
+        "held", F.struct("contract_no", codes.alias("center_codes"), "place.puesto", "place.establecim"))
+    goes_on = F.lag("held").over(order).eqNullSafe(F.col("held")) & (F.lag("next_day").over(order) == F.col("day"))
+    numbered = valued.withColumn("begins", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)).withColumn("stretch", F.sum("begins").over(order))
+    return (numbered.groupBy(*key, "stretch", "held").agg(F.min("day").alias("valid_from"), F.max(F.struct("day", "next_day")).alias("last"))
+            .select(*key, "valid_from", F.date_sub("last.next_day", 1).alias("valid_to"), "held.contract_no", "held.center_codes",
+                    F.col("held.puesto").alias("position_code"), F.col("held.establecim").alias("site_code")))
+
+
 def job_types(src: Sources) -> DataFrame:
     """Every distinct position name (case and blanks kept) with its job type."""
     names = (src.table("position_history").where("puestonom IS NOT NULL")
