@@ -16,7 +16,7 @@ from ledgerworks.plans import (fact, full_cost, health, payables, payroll, paysl
                                suppliers, treasury, workforce)
 from ledgerworks.sources.store import VersionedTable, add_column
 from ledgerworks.streaming import cash_ledger
-from ledgerworks.schemas import FINANCE_TABLES, PAYROLL_TABLES
+from ledgerworks.schemas import COMPANY_TABLES, FINANCE_TABLES, PAYROLL_TABLES
 from ledgerworks.sources.ingest import load_tables
 from ledgerworks.session import new_work_dir
 from ledgerworks.sources.sinks import export_csv, export_json
@@ -326,8 +326,11 @@ def empty_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Drift among the companies' copies of each table, from the data itself."""
-    return health.schema_drift(health.catalog_from_tables(_src(spark, root)))
+    """Drift among the companies' copies of each table, loaded below the work folder and read from its footers."""
+    target = new_work_dir(spark, "company_copies")
+    load_tables(spark, root, target, COMPANY_TABLES)
+    folders = {t: VersionedTable(spark, f"{target}/{t}").current_path() for t in COMPANY_TABLES}
+    return health.schema_drift(health.catalog_from_footers(spark, folders))
 
 
 def load_incidents(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ledgerworks import config as C
 from ledgerworks.functions.money import div_round, from_units
 from ledgerworks.functions.text import decode_labels
 from ledgerworks.plans import payroll, workforce
-from ledgerworks.plans.full_cost import GENDER_LABELS, center_parts
+from ledgerworks.plans.full_cost import GENDER_LABELS, center_parts, cost_amounts, cost_fractions, labor_cost_with_union
 from ledgerworks.sources.tables import Sources
 
 MONEY = "decimal(18,2)"
@@ -64,8 +64,11 @@ def _split(c: str, scale: int = 2) -> Column:
 
 def labor_cost_fact(src: Sources, loaded_at: str = C.AS_OF) -> DataFrame:
     """One row per run, employee and slash-separated centre token with the fact's measures."""
-    cost = payroll.labor_cost_rows(src)
-    contrib = payroll.contribution_breakdown(src).drop("period", "gross_rem", "gross_nonrem")
+    amounts = cost_amounts()
+    charged = F.when(F.col("base_c") > 0, div_round(F.col("gr_c") * F.lit(10 ** 8), F.col("base_c"))).otherwise(F.lit(0))
+    cost = cost_fractions(src).select(
+        "empresa", "period", "run_id", "employee_id", "cuil", "centers", from_units(charged, 8).alias("pct_share"),
+        *(amounts[c].alias(c) for c in ("gross_rem", "gross_nonrem", *CONTRIB[:3])), amounts["union_cost"].alias("contrib_union"))
     runs = payroll.runs(src).select("empresa", "run_id", "run_class", "pay_date")
     emp = payroll.employees(src).select("empresa", "employee_id", "employee_name", "fchantig",
                                         "sexo", "sindicato")
@@ -73,7 +76,7 @@ def labor_cost_fact(src: Sources, loaded_at: str = C.AS_OF) -> DataFrame:
                                                 "position_code", "position_name")
     top = workforce.current_contract(src).select("empresa", "employee_id", "contract_no")
     keys = ["empresa", "run_id", "employee_id"]
-    rows = (cost.join(contrib, keys, "left").join(_payslip_sums(src), keys, "left")
+    rows = (cost.join(_payslip_sums(src), keys, "left")
             .join(runs, ["empresa", "run_id"], "left")
             .join(emp, ["empresa", "employee_id"], "left")
             .join(pos, ["empresa", "employee_id"], "left")
@@ -110,11 +113,11 @@ def employer_contribution_lines(src: Sources) -> DataFrame:
     """Per-employee employer contributions of each run, ``(empresa, run_id, employee_id, amount)``.
 
     The companies' declared contributions prorated to each employee by
-    contributory gross (``contrib_total`` of the contribution breakdown); runs
-    with no share give no line.
+    contributory gross, and the union's cost per head; runs with neither give no
+    line.
     """
-    return (payroll.contribution_breakdown(src).where(F.col("contrib_total") != 0)
-            .select("empresa", "run_id", "employee_id", F.col("contrib_total").alias("amount")))
+    amount = F.col("social_cost") + F.col("union_cost")
+    return labor_cost_with_union(src).where(amount != 0).select("empresa", "run_id", "employee_id", amount.alias("amount"))
 
 
 def recurring_employer_cost(src: Sources, contributions: DataFrame | None = None) -> DataFrame:

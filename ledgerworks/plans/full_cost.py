@@ -64,7 +64,7 @@ def _part(numerator: str, denominator: str = "1") -> Column:
     return from_units(div_round(F.expr(numerator), F.expr(denominator)), 2)
 
 
-def _amounts(shares: str = "1") -> dict[str, Column]:
+def cost_amounts(shares: str = "1") -> dict[str, Column]:
     """The amounts of :func:`cost_fractions`, each divided by ``shares`` before it is rounded."""
     return {
         "gross_rem": _part("gr_c", shares), "gross_nonrem": _part("gn_c", shares),
@@ -83,7 +83,7 @@ def labor_cost_with_union(src: Sources) -> DataFrame:
     An employee without a union, or whose union has no heads declared for the
     month, bears none; one with two runs in a month bears it twice.
     """
-    amounts = _amounts()
+    amounts = cost_amounts()
     codes, names, _ = payroll.center_labels("centers")
     return cost_fractions(src).select(
         "empresa", "period", "run_id", "employee_id", "cuil",
@@ -202,7 +202,7 @@ def center_parts(centers: str = "centers") -> Column:
 
 def wide_cost(src: Sources, as_of: str = C.AS_OF) -> DataFrame:
     """Labour cost with people and pay items, shared equally over the parts of the centres' names."""
-    amounts = _amounts("shares")
+    amounts = cost_amounts("shares")
     rows = cost_fractions(src).drop("union_code").withColumn("parts", center_parts())
     rows = with_people(src, rows.join(_item_cents(src), KEYS, "left"), as_of)
     spread = (rows.withColumn("shares", F.size("parts").cast("decimal(38,0)"))

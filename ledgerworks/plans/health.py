@@ -10,9 +10,9 @@ companies, never by row counts.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks import config as C
@@ -42,6 +42,31 @@ def catalog_from_tables(src: Sources, tables: Sequence[str] = COMPANY_TABLES) ->
     return out
 
 
+def filled_columns(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """``empresa, table_name, column_name, data_type, filled, rows`` of tables stored in one folder per company.
+
+    ``folders`` maps table names to their folders. Row and value counts come from
+    the Parquet footers, read in parallel by Spark, and no column is read. The
+    result has one row for each company and column.
+    """
+    # The setting that answers counts from footers holds for this reader alone.
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.sources.useV1SourceList", "")
+    reader.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    found = []
+    for table, folder in folders.items():
+        stored = reader.read.parquet(folder)
+        types = {c: t for c, t in stored.dtypes if c != "empresa"}
+        for row in stored.groupBy("empresa").agg(F.count("*").alias("_rows"), *(F.count(c).alias(c) for c in types)).collect():
+            found += [(row.empresa, table, c, t, row[c], row["_rows"]) for c, t in types.items()]
+    return spark.createDataFrame(found, "empresa string, table_name string, column_name string, data_type string, filled bigint, rows bigint")
+
+
+def catalog_from_footers(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """:func:`catalog_from_tables` for tables stored in one folder per company."""
+    return filled_columns(spark, folders).where("filled > 0").drop("filled", "rows")
+
+
 def empty_tables(src: Sources) -> DataFrame:
     """Company tables with no rows for a company that has other data.
 

@@ -38,8 +38,9 @@ def start_incremental_load(spark: SparkSession, source: str, target: str, availa
         if not lines.holds(number):
             arrived = (batch.withColumn("empresa", F.expr("upper(trim(empresa))"))
                        .withColumn("load_month", F.trunc("_fecha_carga", "month")).select(*_STORED.names))
-            months = arrived.select("load_month").distinct()
-            known = lines.read(_STORED).join(months, "load_month", "left_semi").select(*_STORED.names)
+            # As many months as the calendar has; Spark lists and reads only their folders.
+            months = [r.load_month for r in arrived.select("load_month").distinct().collect()]
+            known = lines.read(_STORED).where(F.col("load_month").isin(months)).select(*_STORED.names)
             lines.append(number, arrived.subtract(known).hint("rebalance", "load_month"), ["load_month"])
         if not daily.holds(number):
             daily.append(number, daily_totals(lines.read(_STORED, number)))

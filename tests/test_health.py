@@ -2,9 +2,10 @@
 
 import datetime as dt
 
-from conftest import collect, make_sources
+from conftest import collect, data_dir, make_sources
 
 from ledgerworks.plans import health
+from ledgerworks.sources.tables import Sources
 
 CATALOG = [  # (company, table, column, type)
     ("EMPR0001", "pay_runs", "codigo", "bigint"), ("EMPR0001", "pay_runs", "sac", "boolean"),
@@ -76,3 +77,13 @@ def test_load_incidents_span_the_failed_attempts(spark):
     assert got == [
         (2, "A.RUNS", at(2), 3, at(1), at(4), "OLD, SAC", "SAC"), (6, "A.RUNS", at(5), 1, at(4), None, None, None),
         (9, "B.RUNS", at(1), 1, None, None, "Q", "Q")]
+
+
+def test_footers_tell_the_same_as_a_full_scan(spark, scratch):
+    src, tables = Sources(spark, data_dir("sf0.001")), ("pay_runs", "employees", "purchases")
+    for table in tables:
+        src.table(table).write.partitionBy("empresa").parquet(f"{scratch}/{table}")
+    folders = {t: f"{scratch}/{t}" for t in tables}
+    assert collect(health.catalog_from_footers(spark, folders)) == collect(health.catalog_from_tables(src, tables))
+    counts = {(r.empresa, r.table_name): r.rows for r in health.filled_columns(spark, folders).collect()}
+    assert counts == {(r.empresa, t): r["count"] for t in tables for r in src.table(t).groupBy("empresa").count().collect()}
