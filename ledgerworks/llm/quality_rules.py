@@ -16,6 +16,8 @@ WINDOW_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 500
+REPEATS = 50
+SEED = 7
 
 
 class Rule(NamedTuple):
@@ -38,8 +40,8 @@ RULES = (
 def _window_codes() -> Column:
     """One number for each three-word window of ``words``: its hash, with its position in the low bits.
 
-    Sorted, equal windows are neighbours, and their positions, sorted again,
-    tell how many words they cover together.
+    Sorted, equal windows are neighbours. The longer the text, the fewer bits
+    are left of the hash, so neighbours are only candidates.
     """
     return F.when(F.size("words") < WINDOW_WORDS, F.array().cast("array<bigint>")).otherwise(F.transform(
         F.sequence(F.lit(0), F.size("words") - WINDOW_WORDS),
@@ -60,10 +62,16 @@ def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
     split = rows.withColumn("words", F.array_remove(F.split("text", WORD_BREAK), ""))
     sized = split.withColumn("low", F.expr("shiftleft(1L, length(bin(size(words)))) - 1"))
     coded = sized.withColumn("windows", F.sort_array(_window_codes()))
-    same = "(x ^ get(windows, i {} 1)) & ~low = 0"
-    found = coded.withColumn("places", F.expr(
-        f"array_sort(transform(filter(windows, (x, i) -> coalesce({same.format('+')}, false)"
-        f" or coalesce({same.format('-')}, false)), x -> x & low))"))
+    near = "(x ^ get(windows, i {} 1)) & ~low = 0"
+    maybe = coded.withColumn("maybe", F.expr(
+        f"filter(windows, (x, i) -> coalesce({near.format('+')}, false) or coalesce({near.format('-')}, false))"))
+    # The candidates' words decide; they are few in most texts.
+    window = ", ".join(f"get(words, cast(x & low as int) + {k}) as w{k}" for k in range(WINDOW_WORDS))
+    spelled = maybe.withColumn("spelled", F.expr(f"sort_array(transform(maybe, x -> struct({window}, x & low as at)))"))
+    same = " and ".join(f"x.w{k} = get(spelled, i {{0}} 1).w{k}" for k in range(WINDOW_WORDS))
+    found = spelled.withColumn("places", F.expr(
+        f"array_sort(transform(filter(spelled, (x, i) -> coalesce({same.format('+')}, false)"
+        f" or coalesce({same.format('-')}, false)), x -> x.at))"))
     lines = found.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     # A generated column: filters on the metrics stay above it, or the optimizer would
     # copy the whole computation into each of them.
@@ -82,16 +90,25 @@ def order_rules(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RUL
                 sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by texts rejected per second of work, best first.
 
-    Both are measured on the first ``sample_rows`` rows that Spark can read; the
-    order changes the work, never the verdict.
+    Both are measured on a random sample of about ``sample_rows`` rows, which
+    stays on the executors. A rule is tried ``REPEATS`` times on every row, and
+    the time that a rule without work takes is not counted. The order changes
+    the work, never the verdict.
     """
-    first = docs.select(text_or_empty(text).alias("text")).take(sample_rows)
-    sample = stored(text_metrics(docs.sparkSession.createDataFrame(first, "text string")).drop("row"), "rule-sample")
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(text_metrics(docs.select(text_or_empty(text).alias("text")).sample(share, SEED)).drop("row"), "rule-sample")
+    often = sample.withColumn("time", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def tried(rejects: str) -> tuple[int, float]:
+        began = time.monotonic()
+        return often.agg(F.count_if(F.expr(rejects))).first()[0], time.monotonic() - began
+
+    tried("n_words < 0")
+    idle = min(tried("n_words < 0")[1] for _ in range(2))
     gains = []
     for rule in rules:
-        began = time.monotonic()
-        rejected = sample.agg(F.count_if(F.expr(rule.rejects))).first()[0]
-        gains.append((rejected / max(time.monotonic() - began, 1e-6), rule))
+        rejected, seconds = tried(rule.rejects)
+        gains.append((rejected / max(seconds - idle, 1e-3), rule))
     return [rule for _, rule in sorted(gains, key=lambda x: -x[0])]
 
 

@@ -146,12 +146,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows alone has a null ``component_id``. Repeated rows stay repeated.
     """
     prints = stored(fingerprints(docs, doc_id, text, shingle_words), "fingerprints")
-    # Copies share a fingerprint, so the search sees each group of them once.
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("docs")), "prints")
+    # Copies share a fingerprint, so the search sees each group of them once. Fingerprints
+    # name themselves in the links, so documents without an id link others too.
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("docs"))
+                      .withColumn("node", F.col("fingerprint")), "prints")
     groups = connected_components(similar_fingerprints(distinct, max_distance))
-    named = (distinct.join(groups.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-             .select(F.col("fingerprint").alias("_print"), F.coalesce("component", "node").alias("component_id")))
-    return (prints.join(named, F.col("fingerprint") == F.col("_print"))
+    named = (distinct.select("node", "first").join(groups, "node", "left")
+             .select(F.col("node").alias("_print"), "first", F.coalesce("component", "node").alias("component")))
+    least = named.groupBy("component").agg(F.min("first").alias("component_id"))
+    return (prints.join(named.join(least, "component").select("_print", "component_id"), F.col("fingerprint") == F.col("_print"))
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

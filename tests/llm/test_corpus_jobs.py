@@ -13,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -355,3 +356,26 @@ def test_pipeline_stages_keep_columns_and_clean_rows(spark, docs, scratch):
             assert Counter(r.doc_id for r in rows.collect()) == Counter([0, 2, 8, 9, None])
         packed = corpus_pipeline.pack(spark, rows, scratch)
         assert packed.count() >= rows.count() and "ids" in packed.columns
+
+
+def test_documents_without_an_id_link_their_neighbours(spark):
+    found, rnd = {}, random.Random(2)
+    while len(found) < 3:  # made-up texts whose fingerprints lie 3 bits apart in a row, the ends further
+        texts = [" ".join(rnd.choices(WORDS, k=400))]
+        for _ in range(60):
+            words = texts[-1].split()
+            words[rnd.randrange(400)] = rnd.choice(WORDS)
+            texts.append(" ".join(words))
+        prints = [_print(t) for t in texts]
+        for a, b, c in combinations(range(len(texts)), 3):
+            near = [(prints[x] ^ prints[y]).bit_count() for x, y in ((a, b), (b, c), (a, c))]
+            if 0 < near[0] <= 3 and 0 < near[1] <= 3 < near[2]:
+                found = {1: texts[a], None: texts[b], 2: texts[c]}
+                break
+    rows = spark.createDataFrame(list(found.items()), "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in simhash.near_duplicates(rows).collect()} == {1: 1, None: 1, 2: 1}
+
+
+def test_long_texts_without_repeats_have_none(spark):
+    rows = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(1_999_999)), lambda i: i.cast("string")), " ").alias("text"))
+    assert quality_rules.text_metrics(rows).select("n_words", "n_repeat_words").first() == (2_000_000, 0)
