@@ -194,8 +194,9 @@ def test_wide_cost_pairs_each_name_part_with_its_centre_and_takes_the_running_co
                   "union_cost", "total_cost")
     amounts = (3, Decimal("30.00"), Decimal("5.00"), Decimal("35.00"))
     assert got == [("1", "Bar", *amounts), ("1", "Deck", *amounts), ("2", "Hall", *amounts)]
-    codes = collect(fact.labor_cost_fact(src), "center_code", "center_token", "contract_no")
-    assert codes == [("1", "Bar", 3), ("1", "Deck", 3), ("2", "Hall", 3)]
+    codes = collect(fact.labor_cost_fact(src), "center_code", "center_token", "contract_no", "contrib_union", "total_cost")
+    shares = (3, Decimal("5.00"), Decimal("35.00"))
+    assert codes == [("1", "Bar", *shares), ("1", "Deck", *shares), ("2", "Hall", *shares)]
 
 
 def test_month_end_centres_are_joined_on_the_employee_not_the_company_alone(spark):
