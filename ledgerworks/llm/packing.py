@@ -23,9 +23,9 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER = "word_bpe_49k.json"
 
-# Words that one Python worker remembers with their ids (about 200 bytes each),
-# and how many new ones go to the tokenizer at once.
-CACHED_WORDS = 1_000_000
+# How much memory the words that one Python worker remembers may take with their
+# ids, and how many new ones go to the tokenizer at once.
+CACHED_BYTES = 200 << 20
 WORDS_PER_CALL = 2000
 
 # Where the tokenizer cuts a text before it looks words up.
@@ -41,7 +41,8 @@ class WordTokenizer:
     Texts repeat their words, so each word is tokenized once and looked up
     afterwards; a new word is cut where the tokenizer cuts it, and only parts
     not seen before are encoded. The result equals encoding the text in one
-    piece; texts that may hold special tokens are encoded so.
+    piece; texts that may hold special tokens are encoded so, and words with
+    characters too new for Python's tables are left to the tokenizer.
     """
 
     def __init__(self, path: str):
@@ -54,9 +55,12 @@ class WordTokenizer:
         self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._ids: dict[str, bytes] = {"": b""}
+        self._held = 0
 
     def _learn(self, words: set[str]) -> None:
-        cut = {w: _PARTS.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in words}
+        recent = {w for w in words if not w.isascii() and any(unicodedata.category(c) == "Cn" for c in w)}
+        self._ids.update((w, np.array(self._whole.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in recent)
+        cut = {w: _PARTS.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in words - recent}
         new = list(set(chain.from_iterable(cut.values())).difference(self._ids))
         for first in range(0, len(new), WORDS_PER_CALL):
             some = new[first:first + WORDS_PER_CALL]
@@ -65,6 +69,8 @@ class WordTokenizer:
             self._ids.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
         for word, parts in cut.items():
             self._ids[word] = b"".join(map(self._ids.__getitem__, parts))
+        # A string and its ids take about 150 bytes and at most 8 for each character.
+        self._held += sum(150 + 8 * len(w) for w in chain(words, new))
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
@@ -73,8 +79,8 @@ class WordTokenizer:
         words = text.replace("\n", " ").split(" ")
         new = set(words).difference(self._ids)
         if new:
-            if len(self._ids) > CACHED_WORDS:
-                self._ids = {"": b""}
+            if self._held > CACHED_BYTES:
+                self._ids, self._held = {"": b""}, 0
                 new = set(words) - {""}
             self._learn(new)
         return b"".join(map(self._ids.__getitem__, words))

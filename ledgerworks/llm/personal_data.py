@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
@@ -209,18 +210,29 @@ def personal_spans(text: str, model: BoostedTrees, limits: dict[str, float]) ->
     proposed = candidates(text)
     if proposed:
         scores = model.predict(np.array([features(text, s) for s in proposed], float))
-        taken = sorted((s.start, s.end) for s in found)
+        starts, ends = _merged(found)
         for k in np.argsort(-scores, kind="stable"):
             span = proposed[k]
-            if scores[k] >= limits[span.kind] and not _overlaps(taken, span):
-                taken = sorted([*taken, (span.start, span.end)])
+            place = bisect_left(starts, span.end)
+            if scores[k] >= limits[span.kind] and not (place and ends[place - 1] > span.start):
+                starts.insert(place, span.start)
+                ends.insert(place, span.end)
                 found.append(span)
     order = (*STRICT_KINDS, *LEARNED_KINDS)
     return sorted(found, key=lambda s: (order.index(s.kind), s.start))
 
 
-def _overlaps(taken: list[tuple[int, int]], span: Span) -> bool:
-    return any(a < span.end and span.start < b for a, b in taken)
+def _merged(spans: list[Span]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover, in order and without overlaps."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for span in sorted(spans, key=lambda s: s.start):
+        if ends and span.start < ends[-1]:
+            ends[-1] = max(ends[-1], span.end)
+        else:
+            starts.append(span.start)
+            ends.append(span.end)
+    return starts, ends
 
 
 def span_lists(text: Column) -> Column:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -379,3 +380,19 @@ def test_documents_without_an_id_link_their_neighbours(spark):
 def test_long_texts_without_repeats_have_none(spark):
     rows = spark.range(1).select(F.array_join(F.transform(F.sequence(F.lit(0), F.lit(1_999_999)), lambda i: i.cast("string")), " ").alias("text"))
     assert quality_rules.text_metrics(rows).select("n_words", "n_repeat_words").first() == (2_000_000, 0)
+
+
+def test_recent_characters_get_the_tokenizers_own_ids():
+    path = packing.default_tokenizer()
+    words, whole = packing.WordTokenizer(path), Tokenizer.from_file(path)
+    for text in ("a࢏b", "x Ɤ1 y", "\U00016d40\U00016d41 z࢏'s"):
+        assert words.ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_thousands_of_personal_spans_take_time_in_proportion():
+    model, limits = personal_data.trained_model()
+    text = " ".join(f"call ({k % 900 + 100}) 555-{k % 9000 + 1000}," for k in range(20_000))  # made-up numbers
+    began = time.process_time()
+    found = personal_data.personal_spans(text, model, limits)
+    assert time.process_time() - began < 30
+    assert all(a.end <= b.start for a, b in zip(found, found[1:]) if a.kind == b.kind)
