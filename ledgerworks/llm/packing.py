@@ -114,6 +114,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
                     rows, held = [], 0
             if rows:
                 yield _pieces(rows)
+        # The worker stays for other tasks and would keep the memory.
+        pa.default_memory_pool().release_unused()
 
     source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), text_or_empty(text).alias("text"))
     return source.mapInArrow(run, "doc_id bigint, piece int, start bigint, length bigint, ids binary")

@@ -16,7 +16,7 @@ WINDOW_WORDS = 3
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_ROWS = 500
-REPEATS = 50
+REPEATS = 20
 SEED = 7
 
 
@@ -65,12 +65,12 @@ def text_metrics(docs: DataFrame, text: str = "text") -> DataFrame:
     near = "(x ^ get(windows, i {} 1)) & ~low = 0"
     maybe = coded.withColumn("maybe", F.expr(
         f"filter(windows, (x, i) -> coalesce({near.format('+')}, false) or coalesce({near.format('-')}, false))"))
-    # The candidates' words decide; they are few in most texts.
-    window = ", ".join(f"get(words, cast(x & low as int) + {k}) as w{k}" for k in range(WINDOW_WORDS))
-    spelled = maybe.withColumn("spelled", F.expr(f"sort_array(transform(maybe, x -> struct({window}, x & low as at)))"))
-    same = " and ".join(f"x.w{k} = get(spelled, i {{0}} 1).w{k}" for k in range(WINDOW_WORDS))
-    found = spelled.withColumn("places", F.expr(
-        f"array_sort(transform(filter(spelled, (x, i) -> coalesce({same.format('+')}, false)"
+    # The candidates' whole hashes decide; they are few in most texts.
+    window = ", ".join(f"get(words, cast(x & low as int) + {k})" for k in range(WINDOW_WORDS))
+    whole = maybe.withColumn("whole", F.expr(f"sort_array(transform(maybe, x -> struct(xxhash64({window}) as code, x & low as at)))"))
+    same = "x.code = get(whole, i {} 1).code"
+    found = whole.withColumn("places", F.expr(
+        f"array_sort(transform(filter(whole, (x, i) -> coalesce({same.format('+')}, false)"
         f" or coalesce({same.format('-')}, false)), x -> x.at))"))
     lines = found.withColumn("lines", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")))
     # A generated column: filters on the metrics stay above it, or the optimizer would
