@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import html
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerworks.llm.components import stored
+from ledgerworks.llm.markup import read_page
 from ledgerworks.llm.ngrams import hashed_ngrams, ngram_counts, row_sums
 from ledgerworks.llm.texts import text_blocks, text_or_empty
 from ledgerworks.llm.url_filter import url_host
@@ -24,7 +23,8 @@ TEXT_WEIGHT = 0.1
 # Pages that a level's parent counts for in its prior.
 PARENT_PAGES = 5.0
 
-_HIDDEN = re.compile(r"(?is)<(script|style|nav|footer|aside|noscript)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
+# Elements around the article whose words may be in another language.
+_FRAMES = frozenset({"nav", "footer", "aside"})
 
 
 def distinct_sample(docs: DataFrame, text: str, language: str, per_language: int) -> DataFrame:
@@ -84,8 +84,16 @@ def train_text_model(docs: DataFrame, text: str = "text", language: str = "lang"
 
 
 def visible_text(markup: str) -> str:
-    """The text between tags, without scripts, styles, comments and what frames the article."""
-    return html.unescape(_HIDDEN.sub(" ", markup))
+    """The blocks of text on the page, without scripts, styles, comments and what frames the article."""
+    page, blocks = read_page(markup)
+    seen, open_ = [], [page]
+    while open_:
+        for child in open_.pop().children:
+            if isinstance(child, int):
+                seen.append(child)
+            elif child.tag not in _FRAMES:
+                open_.append(child)
+    return "\n".join(blocks[k] for k in sorted(seen))
 
 
 def text_evidence(pages: DataFrame, logs: np.ndarray, page_id: str, url: str, markup: str) -> DataFrame:

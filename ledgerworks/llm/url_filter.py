@@ -97,9 +97,11 @@ def rule_table(spark: SparkSession, rules: Sequence[tuple[str, str]] = RULES) ->
 
 def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """``host, path, best`` for the places that a rule fits; the longest rule wins, allow before block."""
+    # No more of a host's endings are written out than the longest rule has labels.
+    longest = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest))),
+                           lambda i: F.array_join(F.slice(labels, -i, i), "."))
     return (places.select("host", "path").distinct()
             .select("host", "path", F.explode(suffixes).alias("rule_host"))
             .join(rules, "rule_host").where(F.col("path").startswith(F.col("rule_path")))

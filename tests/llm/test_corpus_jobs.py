@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -396,3 +397,86 @@ def test_thousands_of_personal_spans_take_time_in_proportion():
     found = personal_data.personal_spans(text, model, limits)
     assert time.process_time() - began < 30
     assert all(a.end <= b.start for a, b in zip(found, found[1:]) if a.kind == b.kind)
+
+
+def test_pipeline_drops_copies_and_leaks_without_an_id(spark, scratch):
+    spark.createDataFrame([(1, prose(41, 30))], "item_id bigint, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+    rows = [(None, prose(42)), (None, prose(42)), (None, prose(43)), (7, prose(43)), (None, f"{prose(44)} {prose(41, 30)}"), (None, prose(45))]
+    table = stored(spark.createDataFrame(rows, "doc_id bigint, text string"), "test-docs")
+    kept = stored(corpus_pipeline.drop_near_copies(spark, table, scratch), "test-docs")
+    left = corpus_pipeline.drop_leaked(spark, kept, scratch).collect()
+    assert Counter(map(tuple, left)) == Counter([(None, prose(42)), (7, prose(43)), (None, prose(45))])
+
+
+def _edits_inside(passage: str, text: str) -> int:
+    """Fewest edits that turn the passage into any stretch of the text."""
+    row = [0] * (len(text) + 1)
+    for k, char in enumerate(passage, 1):
+        before, row = row, [k]
+        for j, other in enumerate(text):
+            row.append(min(before[j] + (char != other), before[j + 1] + 1, row[j] + 1))
+    return min(row)
+
+
+@pytest.mark.parametrize("letters", ["abcdefgh ", "的一是不了人我在有他这中", "ab", "жяéÉ- "])
+def test_passages_equal_a_search_of_every_stretch(letters):
+    rnd = random.Random(letters)
+
+    def made(length):  # made-up text
+        return "".join(rnd.choices(letters, k=length))
+
+    passages = [made(rnd.choice([3, 7, 8, 20, 45, 90])) for _ in range(12)]
+    texts = ["", made(3)]
+    for _ in range(60):
+        chars = list(rnd.choice(passages))
+        for _ in range(rnd.randint(0, len(chars) // 8)):
+            chars[rnd.randrange(len(chars))] = rnd.choice([*letters, "", "xy"])
+        texts.append(made(rnd.randint(0, 60)) + "".join(chars) + made(rnd.randint(0, 60)))
+
+    def plain(text):
+        return re.sub(r"[\x20\x09-\x0D]+", " ", text.lower())
+
+    index = decontamination.build_index(list(enumerate(passages)))
+    got = {(row, index.ids[item]) for row, item, *_ in decontamination._matches([decontamination.characters(t.encode()) for t in texts], index)}
+    want = set()
+    for key, passage in enumerate(plain(p.strip()) for p in passages):
+        if not passage:
+            continue
+        budget = min(len(passage) // 10, (len(passage) + 1) // 8 - 1)
+        for row, text in enumerate(map(plain, texts)):
+            if len(passage) < 8:
+                edge = [r"(?<![a-z0-9])" if passage[0].isascii() and passage[0].isalnum() else "", r"(?![a-z0-9])" if passage[-1].isascii() and passage[-1].isalnum() else ""]
+                found = re.search(edge[0] + re.escape(passage) + edge[1], text)
+            else:
+                found = _edits_inside(passage, text) <= budget
+            if found:
+                want.add((row, key))
+    assert got == want
+
+
+def test_ruled_lines_are_searched_in_bounded_memory():
+    passage = prose(50, 30) + "-" * 300 + prose(51, 30)
+    index = decontamination.build_index([(1, passage), (2, "=" * 200), (3, "-=" * 100)])
+    text = "-" * 500_000 + passage + "=" * 500 + "-=" * 20_000
+    tracemalloc.start()
+    began = time.process_time()
+    found = decontamination._matches([decontamination.characters(text.encode())], index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert time.process_time() - began < 60 and peak < 600 << 20
+    assert [m[2:] for m in found if index.ids[m[1]] == 1] == [(500_000, 500_000 + len(passage), 0)]
+    assert {index.ids[m[1]] for m in found} >= {1, 2, 3}
+
+
+def test_unclosed_tags_and_long_hosts_take_time_in_proportion(spark):
+    began = time.process_time()
+    for markup in ("<" * 2_000_000, "<nav>" * 200_000, "<script " * 200_000, "<!--" * 200_000):
+        language_id.visible_text(markup)
+    assert time.process_time() - began < 30
+    assert language_id.visible_text("<nav>menu</nav><p>a &amp; b<div>c<aside>no</aside></div><script>x</script>d") == "a & b\nc\nd"
+    # Made-up addresses.
+    rows = [(1, "http://" + "a." * 60_000 + "example.org/es/x", ""), (2, "http://org/", ""), (3, "http://", "")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    links = spark.createDataFrame([], "source string, target string")
+    got = {r.page_id: r.rule for r in url_filter.judge_urls(pages, url_filter.rule_table(spark), links).collect()}
+    assert got == {1: "example.org/es/", 2: "org/", 3: None}
