@@ -6,6 +6,8 @@ before it kept. All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,16 @@ from ledgerworks.llm.components import stored
 from ledgerworks.llm.texts import text_or_empty
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``dropped``; rows with a null id stay."""
-    ids = dropped.select(F.col("doc_id").alias("id")).distinct().alias("dropped")
-    return docs.alias("docs").join(ids, F.col("docs.doc_id") == F.col("dropped.id"), "left_anti")
+def _without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows whose ``doc_id`` is in what ``dropped`` returns for their ``doc_id, text``.
+
+    Rows without an id are told apart by numbers above all ids. These follow the
+    rows' places in the input files, so ``docs`` should be a stored table.
+    """
+    number = F.lit((1 << 63) - 1) - F.monotonically_increasing_id()
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("bigint"), number).alias("id"))
+    ids = dropped(rows.select(F.col("id").alias("doc_id"), "row.text")).select(F.col("doc_id").alias("id")).distinct()
+    return rows.join(ids, "id", "left_anti").select("row.*")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -28,15 +36,16 @@ def filter_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies.
 
-    A row repeated under one id is one document, and its rows stay.
+    A row repeated under one id is one document, and its rows stay. Rows without
+    an id are documents of their own, and give way to those with one.
     """
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    return _without(docs, lambda rows: simhash.near_duplicates(rows).where("doc_id <> component_id"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the stored benchmark."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, stored(decontamination.contaminated(docs, benchmark), "leaks"))
+    return _without(docs, lambda rows: stored(decontamination.contaminated(rows, benchmark), "leaks"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
