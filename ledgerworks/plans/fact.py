@@ -43,23 +43,25 @@ CONTRIB = ("contrib_ss", "contrib_work_risk", "contrib_life", "contrib_union")
 
 
 def _payslip_sums(src: Sources) -> DataFrame:
-    """Per run and employee: the 22 item sums and the payslip totals (all signs)."""
-    aggs = [F.expr(f"coalesce(sum(CASE WHEN item_norm = '{name}' THEN amount END), 0)")
-            .alias(col) for col, name in FACT_ITEMS]
-    aggs += [
-        F.expr("coalesce(sum(CASE WHEN item_class1 IN (1, 2, 4) THEN amount END), 0)")
-        .alias("payslip_gross"),
-        F.expr("coalesce(sum(CASE WHEN item_class1 = 3 THEN amount END), 0)").alias("deductions"),
-        F.expr(f"coalesce(sum(CASE WHEN item_norm = '{INCOME_TAX_ITEM}' THEN amount END), 0)")
-        .alias("income_tax")]
-    out = payroll.run_lines(src).groupBy("empresa", "employee_id", "run_id").agg(*aggs)
+    """Per run and employee, in cents: the 22 item sums and the payslip totals (all signs).
+
+    Every line touches every sum, so the sums are 64-bit integers.
+    """
+    def total(test: str) -> Column:
+        return F.expr(f"coalesce(sum(CASE WHEN {test} THEN cents END), 0)")
+
+    aggs = [total(f"item_norm = '{name}'").alias(col) for col, name in FACT_ITEMS]
+    aggs += [total("item_class1 IN (1, 2, 4)").alias("payslip_gross"), total("item_class1 = 3").alias("deductions"),
+             total(f"item_norm = '{INCOME_TAX_ITEM}'").alias("income_tax")]
+    lines = payroll.run_lines(src).withColumn("cents", F.expr("CAST(amount * 100 AS BIGINT)"))
+    out = lines.groupBy("empresa", "employee_id", "run_id").agg(*aggs)
     return out.withColumn("net_pay", F.col("payslip_gross") - F.col("deductions"))
 
 
 def _split(c: str, scale: int = 2) -> Column:
-    """``round(c / n_tokens, scale)`` half away from zero, exactly."""
-    units = div_round(F.expr(f"CAST({c} * {10 ** scale} AS DECIMAL(38,0))"), F.col("n_tokens"))
-    return from_units(units, scale)
+    """``c / n_tokens`` rounded half away from zero, for ``c`` in integer units of ``10**-scale``."""
+    share = f"(2 * abs({c}) + n_tokens) div (2 * n_tokens)"
+    return from_units(F.expr(f"CASE WHEN {c} < 0 THEN -({share}) ELSE {share} END"), scale)
 
 
 def labor_cost_fact(src: Sources, loaded_at: str = C.AS_OF) -> DataFrame:
@@ -85,8 +87,9 @@ def labor_cost_fact(src: Sources, loaded_at: str = C.AS_OF) -> DataFrame:
     rows = rows.withColumn("part", F.explode("parts"))
     money_cols = ([c for c, _ in FACT_ITEMS] + list(PAYSLIP) + ["gross_rem", "gross_nonrem"]
                   + list(CONTRIB))
-    filled = rows.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in money_cols
-                               + ["pct_share"]})
+    units = {"pct_share": 10 ** 8, **dict.fromkeys(["gross_rem", "gross_nonrem", *CONTRIB], 100)}
+    filled = rows.withColumns({c: F.expr(f"coalesce(CAST({c} * {units.get(c, 1)} AS BIGINT), 0)")
+                               for c in money_cols + ["pct_share"]})
     filled = filled.withColumns({
         "contrib_total_exact": F.expr(" + ".join(CONTRIB)),
         "total_exact": F.expr("payslip_gross + " + " + ".join(CONTRIB))})

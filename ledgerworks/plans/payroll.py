@@ -95,11 +95,21 @@ def lines(src: Sources) -> DataFrame:
     return src.memo("lines", build)
 
 
+def per_employee(df: DataFrame) -> DataFrame:
+    """``df``, a table that grows with the staff, to be joined partition by partition.
+
+    Spark would judge it by its compressed file and gather up to ten times as much
+    in the driver to broadcast it, for several joins at once. The lines are
+    partitioned by company and employee already and need no sort for a hash join.
+    """
+    return df.hint("shuffle_hash")
+
+
 def employees(src: Sources) -> DataFrame:
     """Employee records keyed by company and id."""
-    return src.memo("employees", lambda: src.table("employees").selectExpr(
+    return src.memo("employees", lambda: per_employee(src.table("employees").selectExpr(
         "empresa", "codigo AS employee_id", "nombre AS employee_name", "cuil", "fchantig",
-        "sexo", "sindicato"))
+        "sexo", "sindicato")))
 
 
 def items(src: Sources) -> DataFrame:
@@ -151,8 +161,8 @@ def center_intervals(src: Sources) -> DataFrame:
         history = src.table("center_history").selectExpr(
             "empresa", "empleado AS employee_id", "ctrocosto AS code", "fecha")
         named = history.join(_center_catalog(src), ["empresa", "code"], "left")
-        return asof_intervals(named, ["empresa", "employee_id"], "fecha",
-                              ["code", "name", "_in_catalog"], out="assigned")
+        return per_employee(asof_intervals(named, ["empresa", "employee_id"], "fecha",
+                                           ["code", "name", "_in_catalog"], out="assigned"))
     return src.memo("center_intervals", build)
 
 

@@ -30,9 +30,9 @@ def job_type_expr(position_name: str) -> Column:
 def latest_position(src: Sources) -> DataFrame:
     """Each employee's latest site and position (future dates count, null dates last)."""
     def build() -> DataFrame:
-        ph = src.table("position_history").selectExpr(
+        ph = payroll.per_employee(src.table("position_history").selectExpr(
             "empresa", "empleado AS employee_id", "establecim AS site_code",
-            "puesto AS position_code", "puestonom AS position_name", "fecha")
+            "puesto AS position_code", "puestonom AS position_name", "fecha"))
         return latest_per_key(ph, ["empresa", "employee_id"],
                               [F.col("fecha").desc_nulls_last(), F.col("position_code").desc(),
                                F.col("site_code").desc(), F.col("position_name").desc()]
@@ -50,15 +50,15 @@ def latest_center(src: Sources) -> DataFrame:
                              ).drop("fecha")
         cat = (src.table("cost_centers").dropDuplicates(["empresa", "codigo"])
                .selectExpr("empresa", "codigo AS center_code", "nombre AS center_name"))
-        return top.join(cat, ["empresa", "center_code"], "left")
+        return payroll.per_employee(top.join(cat, ["empresa", "center_code"], "left"))
     return src.memo("latest_center", build)
 
 
 def contracts(src: Sources) -> DataFrame:
     """Distinct contract rows."""
-    return src.memo("contracts", lambda: src.table("contracts").distinct().selectExpr(
+    return src.memo("contracts", lambda: payroll.per_employee(src.table("contracts").distinct().selectExpr(
         "empresa", "empleado AS employee_id", "contrato AS contract_no", "ingreso AS start_date",
-        "egreso AS end_date", "causabaja AS end_cause"))
+        "egreso AS end_date", "causabaja AS end_cause")))
 
 
 def top_contract(src: Sources) -> DataFrame:

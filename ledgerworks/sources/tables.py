@@ -101,13 +101,14 @@ class Sources:
         folder (shared storage, so a lost executor does not lose it) and read
         back; frames built afterwards start from it instead of recomputing its
         lineage. Writing through the DataFrame writer keeps the adaptive plan of
-        the computation, unlike an RDD checkpoint.
+        the computation, unlike an RDD checkpoint. Stored results compress so well
+        that their file size says little; they are merge-joined, never broadcast.
         """
         from ledgerworks.session import new_work_dir
 
         path = new_work_dir(self.spark, "pinned")
         df.write.mode("errorifexists").parquet(path)
-        kept = self.spark.read.schema(df.schema).parquet(path)
+        kept = self.spark.read.schema(df.schema).parquet(path).hint("merge")
         for key, value in list(self._memo.items()):
             if value is df:
                 self._memo[key] = kept
