@@ -6,7 +6,7 @@ import pytest
 from conftest import data_dir
 
 from ledgerworks import jobs
-from ledgerworks.plans import payroll
+from ledgerworks.plans import payroll, workforce
 from ledgerworks.sources.tables import Sources
 
 SF = data_dir("sf0.001")
@@ -67,6 +67,17 @@ def test_refresh_shuffles_only_the_lines_of_its_window(spark):
     assert _unlimited_line_scans(_plan(payroll.labor_cost_detail(src))) > 0
 
 
+def test_tables_that_grow_with_the_staff_are_not_gathered_in_the_driver(spark):
+    src = Sources(spark, SF)
+    keys = ["empresa", "employee_id"]
+    paid = payroll.run_employee_gross(src).select(*keys, "period")
+    for staff in (payroll.employees(src), payroll.center_intervals(src), workforce.contracts(src)):
+        joined = _plan(paid.join(staff, keys, "left"))
+        assert "ShuffledHashJoin [empresa#" in joined
+    stored = src.pin(payroll.employees(src))
+    assert "SortMergeJoin [empresa#" in _plan(paid.join(stored, keys))
+
+
 def test_period_filter_reaches_the_runs_scan(spark):
     df = jobs.active_roster(spark, SF, "202605")
     text = df._jdf.queryExecution().executedPlan().toString()
