@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WIDE = "decimal(38,0)"
+LONG_BOUND = 2 ** 61
 
 
 def _c(c: str | Column) -> Column:
@@ -42,14 +43,19 @@ def div_round(n: Column, d: Column) -> Column:
     """``round(n / d)`` half away from zero, for integer-valued ``n`` and ``d > 0``.
 
     ``floor((2|n| + d) / 2d)`` rounds ``|n| / d`` half up; the sign is put back
-    with ``when`` so that negative halves round away from zero.
+    with ``when`` so that negative halves round away from zero. Up to
+    ``LONG_BOUND`` no step leaves 64 bits, where the same division is much faster.
     """
     n = n.cast(WIDE)
     d = d.cast(WIDE)
     two_d = d * F.lit(2)
     pos = _exact_quotient(n * F.lit(2) + d, two_d)
     neg = -_exact_quotient(-n * F.lit(2) + d, two_d)
-    return F.when(n >= 0, pos).otherwise(neg).cast(WIDE)
+    long_n, long_d = n.cast("bigint"), d.cast("bigint")
+    size = F.call_function("div", F.abs(long_n) * 2 + long_d, long_d * 2)
+    fits = n.between(-LONG_BOUND, LONG_BOUND) & (d <= LONG_BOUND)
+    return (F.when(fits, F.when(long_n < 0, -size).otherwise(size).cast(WIDE))
+            .otherwise(F.when(n >= 0, pos).otherwise(neg).cast(WIDE)))
 
 
 def from_units(c: Column, scale: int, precision: int = 18) -> Column:

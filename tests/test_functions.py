@@ -15,6 +15,17 @@ def test_div_round_half_away_from_zero(spark):
     assert [int(x) for x in got] == [4, -4, 2, -2, 0, 33333333333333333333]
 
 
+def test_div_round_is_exact_around_the_64_bit_bound(spark):
+    edge = 2 ** 61
+    pairs = [(sign * (edge + step), d) for step in (-1, 0, 1) for sign in (1, -1) for d in (1, 2, 7, edge - 1, edge, edge + 1)]
+    df = spark.createDataFrame([(str(n), str(d)) for n, d in pairs], "n string, d string").selectExpr(
+        "CAST(n AS DECIMAL(38,0)) n", "CAST(d AS DECIMAL(38,0)) d")
+    got = df.select("n", "d", div_round(F.col("n"), F.col("d")).alias("q")).collect()
+    assert len(got) == len(pairs)
+    for n, d, q in ((int(r.n), int(r.d), int(r.q)) for r in got):
+        assert q == (2 * abs(n) + d) // (2 * d) * (1 if n >= 0 else -1)
+
+
 def test_from_units_keeps_every_fractional_digit(spark):
     df = spark.range(1).select(
         from_units(F.lit(4174083).cast("decimal(38,0)"), 8).alias("pct"),
