@@ -27,6 +27,7 @@ Options: ``path`` (file, folder or comma-separated list), ``columns``
 from __future__ import annotations
 
 import datetime as dt
+import re
 import struct
 from dataclasses import dataclass
 from decimal import Decimal, InvalidOperation
@@ -65,8 +66,14 @@ class Header:
 
 # ----------------------------------------------------------------------------- files
 
-def _filesystem(path: str):
+def filesystem(path: str):
+    """The file system that a path or URI names, and the path in it.
+
+    A local URI is taken as Hadoop writes it: with one slash or three, and unescaped.
+    """
     from pyarrow import fs as pafs
+    if local := re.match(r"file:(//[^/]*)?(?=/)", path):
+        return pafs.LocalFileSystem(), path[local.end():]
     if "://" in path:
         return pafs.FileSystem.from_uri(path)
     return pafs.LocalFileSystem(), path
@@ -79,7 +86,7 @@ def list_files(paths: str) -> list[str]:
     for raw in (p.strip() for p in paths.split(",")):
         if not raw:
             continue
-        fs, path = _filesystem(raw)
+        fs, path = filesystem(raw)
         info = fs.get_file_info(path)
         prefix = raw[: len(raw) - len(path)] if raw.endswith(path) else ""
         if info.type == pafs.FileType.Directory:
@@ -92,7 +99,7 @@ def list_files(paths: str) -> list[str]:
 
 
 def _read_range(path: str, offset: int, length: int) -> bytes:
-    fs, p = _filesystem(path)
+    fs, p = filesystem(path)
     with fs.open_input_file(p) as f:
         f.seek(offset)
         return f.read(length)
