@@ -192,9 +192,9 @@ def infer_terminations(src: Sources, period_from: str | None = None,
 
 def termination_closing(src: Sources) -> DataFrame:
     """All-period terminations with the closing date of the termination run."""
-    return src.memo("termination_closing", lambda: infer_terminations(src).join(
+    return src.memo("termination_closing", lambda: payroll.per_employee(infer_terminations(src).join(
         payroll.runs(src).select("empresa", "run_id", "closing_date"), ["empresa", "run_id"],
-        "left"))
+        "left")))
 
 
 # --------------------------------------------------------------------------- hires

@@ -78,6 +78,14 @@ def test_tables_that_grow_with_the_staff_are_not_gathered_in_the_driver(spark):
     assert "SortMergeJoin [empresa#" in _plan(paid.join(stored, keys))
 
 
+def test_terminations_are_not_gathered_in_the_driver(spark):
+    src = Sources(spark, SF)
+    keys = ["empresa", "employee_id"]
+    months = payroll.run_employee_gross(src).select(*keys, "period")
+    plan = _plan(months.join(workforce.termination_closing(src), keys, "left"))
+    assert re.search(r"\w+Join", plan)[0] == "ShuffledHashJoin"
+
+
 def test_period_filter_reaches_the_runs_scan(spark):
     df = jobs.active_roster(spark, SF, "202605")
     text = df._jdf.queryExecution().executedPlan().toString()
