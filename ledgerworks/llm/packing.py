@@ -4,29 +4,31 @@ from __future__ import annotations
 
 import os
 import unicodedata
+from array import array
+from codecs import charmap_decode
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer
 
 from ledgerworks.llm.components import stored
 from ledgerworks.llm.numbering import number_in_groups
-from ledgerworks.llm.texts import text_or_empty
+from ledgerworks.llm.texts import text_blocks, text_or_empty
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKENIZER = "word_bpe_49k.json"
 
-# How much memory the words that one Python worker remembers may take with their
-# ids, and how many new ones go to the tokenizer at once.
+# How much memory the words that one task remembers may take with their ids.
 CACHED_BYTES = 200 << 20
-WORDS_PER_CALL = 2000
 
 # Where the tokenizer cuts a text before it looks words up.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -34,6 +36,14 @@ _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}
 # A piece is found by its length and its number among pieces of that length.
 _NUMBER_BITS = 48
 
+# Byte-level vocabularies write each byte as a visible character: itself if it is one, else the next from U+0100 on.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+_HIDDEN = [byte for byte in range(256) if byte not in _VISIBLE]
+_BYTE_CHARACTERS = "".join(chr(byte if byte in _VISIBLE else 0x100 + _HIDDEN.index(byte)) for byte in range(256))
+
+# A Python process loads a tokenizer once, whatever number of tasks it runs.
+_loaded = cache(Tokenizer.from_file)
+
 
 class WordTokenizer:
     """Ids of whole texts for a lower-casing tokenizer that never merges across white space.
@@ -46,44 +56,51 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
-        self._whole = Tokenizer.from_file(path)
-        self._parts = Tokenizer.from_file(path)
-        self._parts.normalizer = normalizers.Sequence([])
-        self._parts.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        vocabulary = self._whole.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._whole = _loaded(path)
         self._ids: dict[str, bytes] = {"": b""}
         self._held = 0
 
-    def _learn(self, words: set[str]) -> None:
-        recent = {w for w in words if not w.isascii() and any(unicodedata.category(c) == "Cn" for c in w)}
-        self._ids.update((w, np.array(self._whole.encode(w, add_special_tokens=False).ids, "<u4").tobytes()) for w in recent)
-        cut = {w: _PARTS.findall(unicodedata.normalize("NFC", w).replace("\u03a3", "\u03c3").lower()) for w in words - recent}
-        new = list(set(chain.from_iterable(cut.values())).difference(self._ids))
-        for first in range(0, len(new), WORDS_PER_CALL):
-            some = new[first:first + WORDS_PER_CALL]
-            ids = np.array(self._parts.encode(" ".join(some), add_special_tokens=False).ids, "<u4")
-            ends = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
-            self._ids.update(zip(some, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
-        for word, parts in cut.items():
-            self._ids[word] = b"".join(map(self._ids.__getitem__, parts))
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        text = " ".join(words)
+        if recent := {c for c in set(text) if unicodedata.category(c) == "Cn"}:
+            self._ids.update((w, self._encoded(w)) for w in words if not recent.isdisjoint(w))
+            words = [w for w in words if recent.isdisjoint(w)]
+            text = " ".join(words)
+        lowered = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower().split(" ")
+        plain = {word for word, low in zip(words, lowered) if word == low and word.isalpha()}
+        cut = [(word, _PARTS.findall(low)) for word, low in zip(words, lowered) if word not in plain]
+        new = plain.union(chain.from_iterable(parts for _, parts in cut)).difference(self._ids)
+        tokenize = self._whole.model.tokenize
+        for part in new:
+            visible = charmap_decode(part.encode(), "strict", _BYTE_CHARACTERS)[0]
+            self._ids[part] = array("I", [token.id for token in tokenize(visible)]).tobytes()
+        self._ids.update([(word, b"".join(map(self._ids.__getitem__, parts))) for word, parts in cut])
         # A string and its ids take about 150 bytes and at most 8 for each character.
-        self._held += sum(150 + 8 * len(w) for w in chain(words, new))
+        self._held += 150 * (len(cut) + len(new)) + 16 * len(text)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers."""
+        special = pc.match_substring(texts, "<|")
+        split = pc.ascii_split_whitespace(pc.if_else(special, "", texts))
+        words = split.flatten().dictionary_encode()
+        names = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self._held > CACHED_BYTES:
+            self._ids, self._held = {"": b""}, 0
+        if new := [w for w in names if w not in self._ids]:
+            self._learn(new)
+        ids = pa.array([self._ids[w] for w in names], pa.large_binary()).take(words.indices)
+        _, starts, data = ids.buffers()
+        at = np.frombuffer(starts, np.int64, len(ids) + 1)[split.offsets].tolist()
+        data = memoryview(data or b"")
+        return [self._encoded(texts[i].as_py()) if whole else bytes(data[at[i]:at[i + 1]])
+                for i, whole in enumerate(special.to_pylist())]
 
     def ids(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        if "<|" in text:
-            return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        words = text.replace("\n", " ").split(" ")
-        new = set(words).difference(self._ids)
-        if new:
-            if self._held > CACHED_BYTES:
-                self._ids, self._held = {"": b""}, 0
-                new = set(words) - {""}
-            self._learn(new)
-        return b"".join(map(self._ids.__getitem__, words))
+        """The ids of one text."""
+        return self.encode(pa.array([text], pa.large_string()))[0]
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
@@ -100,11 +117,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(tokenizer_path)
-        for batch in batches:
+        for block, _, _ in text_blocks(batches, "text", 8 << 20):
             rows: list[tuple] = []
             held = 0
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = tokenizer.ids(value.as_py()) + ending
+            for key, ids in zip(block.column("doc_id").to_pylist(), tokenizer.encode(block.column("text"))):
+                ids += ending
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[start:start + 4 * capacity]
                     rows.append((key, piece, start // 4, len(own) // 4, own))

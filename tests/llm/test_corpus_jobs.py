@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -318,6 +319,16 @@ def test_word_wise_ids_equal_whole_texts():
         assert words.ids(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
+def test_texts_encoded_together_share_one_tokenizer():
+    path = packing.default_tokenizer()
+    plain, first, second = Tokenizer.from_file(path), packing.WordTokenizer(path), packing.WordTokenizer(path)
+    texts = ["cut off", "Don't stop, stop!\n\nDON'T", "", "a <|endoftext|> b stop", " \u00c9t\u00e9 \t stop,", "\u088f x"]
+    block = pa.array(texts).slice(1)
+    want = [np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts[1:]]
+    assert first.encode(block) == want and second.encode(block) == want and first.encode(block[:0]) == []
+    assert first._whole is second._whole
+
+
 def test_url_verdicts_reach_aliases(spark):
     # Made-up addresses.
     html = '<link href="{}" rel="canonical">'
